@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from clickpath import config
 from clickpath.functions.attributes import decode_attributes_json
 from clickpath.operators import metrics, projection, sessions
+from clickpath.plans import jobs
+from clickpath.session import fresh_path
 from clickpath.sources import readers
 
 
@@ -167,3 +169,72 @@ def decode_attributes_json(spark: SparkSession, data_dir: str) -> DataFrame:
         "userId", "eventId", "eventType", "attributes",
         decode_attributes_json("attributes").alias("attributes_map"),
     )
+
+
+# --- jobs (each run writes to fresh locations under the session's work folder) --
+
+
+def _inputs(data_dir: str) -> tuple[str, str]:
+    return table_path(data_dir, config.APP_EVENTS), table_path(data_dir, config.PURCHASE_RECORDS)
+
+
+def projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the session-level projection job into a fresh location and return the stored rows."""
+    clicks, purchases = _inputs(data_dir)
+    return jobs.projection_job(spark, clicks, purchases, fresh_path(spark, "projection"))
+
+
+def projection_job_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the user-level projection job into a fresh location and return the stored rows."""
+    clicks, purchases = _inputs(data_dir)
+    return jobs.projection_job(spark, clicks, purchases, fresh_path(spark, "projection-by-user"), rule="user")
+
+
+def top_campaigns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the stored projection's campaigns into a fresh location; rows in rank order."""
+    stored = table_path(data_dir, config.ATTRIBUTED_PURCHASES)
+    return jobs.top_campaigns_job(spark, stored, fresh_path(spark, "top-campaigns"))
+
+
+def top_channels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the stored projection's leading channels (ties kept) into a fresh location."""
+    stored = table_path(data_dir, config.ATTRIBUTED_PURCHASES)
+    return jobs.top_channels_job(spark, stored, fresh_path(spark, "top-channels"))
+
+
+def attribution_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows to projection, top campaigns and leading channels; returns the ranking."""
+    clicks, purchases = _inputs(data_dir)
+    run = fresh_path(spark, "reports")
+    return jobs.attribution_reports_run(
+        spark, clicks, purchases, f"{run}/projection", f"{run}/top_campaigns", f"{run}/top_channels"
+    )
+
+
+def projection_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stored projection into few files per day with one schema."""
+    stored = table_path(data_dir, config.ATTRIBUTED_PURCHASES)
+    return jobs.compact_projection(spark, stored, fresh_path(spark, "compacted"))
+
+
+def _ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    run = fresh_path(spark, "ingest")
+    return jobs.ingest_clickstream(
+        spark, table_path(data_dir, config.APP_EVENTS), f"{run}/events", f"{run}/quarantine"
+    )
+
+
+def clickstream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, de-duplicated clickstream table written partitioned by event day."""
+    return _ingest(spark, data_dir)[0]
+
+
+def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw clickstream rows rejected by ingestion, with their reason."""
+    return _ingest(spark, data_dir)[1]
+
+
+def purchase_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing rows merged into one current row per purchase id, stored as a keyed table."""
+    batch = raw_purchases(spark, data_dir)
+    return jobs.upsert_purchases(spark, None, batch, fresh_path(spark, "purchases-current"))
