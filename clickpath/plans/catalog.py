@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath import config
-from clickpath.functions.attributes import decode_attributes_json
-from clickpath.operators import metrics, projection, sessions
+from clickpath.functions import attributes as attribute_functions
+from clickpath.operators import metrics, projection, reports, sessions
 from clickpath.plans import jobs
 from clickpath.session import fresh_path
 from clickpath.sources import readers
@@ -167,7 +167,7 @@ def decode_attributes_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clickstream row with its attribute text decoded as lenient JSON."""
     return raw_clicks(spark, data_dir).select(
         "userId", "eventId", "eventType", "attributes",
-        decode_attributes_json("attributes").alias("attributes_map"),
+        attribute_functions.decode_attributes_json("attributes").alias("attributes_map"),
     )
 
 
@@ -238,3 +238,116 @@ def purchase_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing rows merged into one current row per purchase id, stored as a keyed table."""
     batch = raw_purchases(spark, data_dir)
     return jobs.upsert_purchases(spark, None, batch, fresh_path(spark, "purchases-current"))
+
+
+# --- reports -------------------------------------------------------------------
+
+
+def daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_channel_revenue(stored_projection(spark, data_dir))
+
+
+def top_campaigns_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_campaigns_per_day(stored_projection(spark, data_dir))
+
+
+def campaign_channel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.campaign_channel_rollup(stored_projection(spark, data_dir))
+
+
+def channel_revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.channel_revenue_pivot(stored_projection(spark, data_dir))
+
+
+def projection_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.projection_partition_summary(stored_projection(spark, data_dir))
+
+
+def weekly_channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_channel_share(stored_projection(spark, data_dir))
+
+
+def hourly_purchase_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_purchase_heatmap(stored_projection(spark, data_dir))
+
+
+def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_anomalies(stored_projection(spark, data_dir))
+
+
+def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_cost_quantiles(stored_projection(spark, data_dir))
+
+
+def campaign_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.campaign_activity_span(raw_clicks(spark, data_dir))
+
+
+def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.campaign_reach(raw_clicks(spark, data_dir))
+
+
+def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_campaign_reach(raw_clicks(spark, data_dir))
+
+
+def cross_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cross_channel_overlap(raw_clicks(spark, data_dir))
+
+
+def heavy_user_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.heavy_user_detection(spark, raw_clicks(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_arrival_report(raw_clicks(spark, data_dir))
+
+
+def attribute_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.attribute_key_profile(raw_clicks(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.session_summary(raw_clicks(spark, data_dir))
+
+
+def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.campaign_funnel(raw_clicks(spark, data_dir))
+
+
+def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.time_to_purchase(raw_clicks(spark, data_dir))
+
+
+def orphan_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.orphan_purchase_report(raw_clicks(spark, data_dir))
+
+
+def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.inactivity_sessions(raw_clicks(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cohort_retention(raw_clicks(spark, data_dir))
+
+
+def user_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_rfm(raw_clicks(spark, data_dir), readers.type_purchases(raw_purchases(spark, data_dir)))
+
+
+def unmatched_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.unmatched_purchase_report(raw_clicks(spark, data_dir), raw_purchases(spark, data_dir))
+
+
+def duplicate_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_purchase_report(raw_purchases(spark, data_dir))
+
+
+def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.first_touch_attribution(
+        raw_clicks(spark, data_dir), readers.type_purchases(raw_purchases(spark, data_dir))
+    )
+
+
+def user_journey_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_journey_paths(raw_clicks(spark, data_dir))

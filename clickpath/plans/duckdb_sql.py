@@ -293,3 +293,239 @@ FROM proj WHERE isConfirmed GROUP BY campaignId
 ORDER BY revenue DESC, campaignId ASC NULLS LAST LIMIT 10
 """
 )
+
+# --- reports over the stored projection -----------------------------------------
+
+_CONFIRMED_SUM = "CAST(SUM(CASE WHEN isConfirmed THEN CAST(coalesce(billingCost, 0) AS DECIMAL(20,6)) ELSE 0 END) AS DOUBLE)"
+
+DAILY_CHANNEL_REVENUE = (
+    _STORED
+    + f"""
+SELECT CAST(purchaseTime AS DATE) AS day, channelId, COUNT(*) AS purchases,
+       COUNT(*) FILTER (WHERE isConfirmed) AS confirmed_purchases,
+       {_CONFIRMED_SUM} AS confirmed_revenue
+FROM stored WHERE purchaseTime IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+TOP_CAMPAIGNS_PER_DAY = (
+    _STORED
+    + """
+SELECT day, CAST(rn AS INTEGER) AS rank, campaignId, revenue FROM (
+  SELECT day, campaignId, revenue,
+         ROW_NUMBER() OVER (PARTITION BY day ORDER BY revenue DESC, campaignId ASC NULLS LAST) AS rn
+  FROM (SELECT CAST(purchaseTime AS DATE) AS day, campaignId,
+               CAST(SUM(CAST(coalesce(billingCost, 0) AS DECIMAL(20,6))) AS DOUBLE) AS revenue
+        FROM stored WHERE purchaseTime IS NOT NULL AND isConfirmed GROUP BY 1, 2))
+WHERE rn <= 3
+"""
+)
+
+CAMPAIGN_CHANNEL_ROLLUP = (
+    _STORED
+    + """, c AS (SELECT * FROM stored WHERE isConfirmed)
+SELECT 'campaign_channel' AS level, campaignId, channelId,
+       CAST(SUM(CAST(coalesce(billingCost, 0) AS DECIMAL(20,6))) AS DOUBLE) AS revenue, COUNT(*) AS purchases
+FROM c GROUP BY campaignId, channelId
+UNION ALL
+SELECT 'campaign', campaignId, NULL, CAST(SUM(CAST(coalesce(billingCost, 0) AS DECIMAL(20,6))) AS DOUBLE), COUNT(*)
+FROM c GROUP BY campaignId
+UNION ALL
+SELECT 'total', NULL, NULL, CAST(SUM(CAST(coalesce(billingCost, 0) AS DECIMAL(20,6))) AS DOUBLE), COUNT(*) FROM c
+"""
+)
+
+
+def _pivot_sum(channel_condition: str) -> str:
+    return (
+        "coalesce(CAST(SUM(CASE WHEN isConfirmed AND "
+        + channel_condition
+        + " THEN CAST(coalesce(billingCost, 0) AS DECIMAL(20,6)) END) AS DOUBLE), 0.0)"
+    )
+
+
+CHANNEL_REVENUE_PIVOT = (
+    _STORED
+    + "\nSELECT campaignId, "
+    + ", ".join(
+        f"{_pivot_sum(f'channelId = {chr(39)}{v}{chr(39)}')} AS {k}"
+        for k, v in [
+            ("search_ads", "SearchAds"),
+            ("social_ads", "SocialAds"),
+            ("video_ads", "VideoAds"),
+            ("display_network", "DisplayNetwork"),
+            ("email_digest", "EmailDigest"),
+            ("affiliate_links", "AffiliateLinks"),
+            ("push_notice", "PushNotice"),
+            ("cafe_partners", "CaféPartners"),
+        ]
+    )
+    + ", "
+    + _pivot_sum(
+        "(channelId IS NULL OR channelId NOT IN ('SearchAds', 'SocialAds', 'VideoAds', "
+        "'DisplayNetwork', 'EmailDigest', 'AffiliateLinks', 'PushNotice', 'CaféPartners'))"
+    )
+    + " AS other_channels\nFROM stored GROUP BY campaignId\n"
+)
+
+PROJECTION_PARTITION_SUMMARY = (
+    _STORED
+    + f"""
+SELECT year, month, date, COUNT(*) AS rows, COUNT(DISTINCT purchaseId) AS purchases,
+       {_CONFIRMED_SUM} AS confirmed_revenue
+FROM stored GROUP BY year, month, date
+"""
+)
+
+WEEKLY_CHANNEL_SHARE = (
+    _STORED
+    + """, w AS (
+  SELECT CAST(date_trunc('week', purchaseTime) AS DATE) AS week, channelId, COUNT(*) AS sessions
+  FROM (SELECT DISTINCT date_trunc('week', purchaseTime) AS purchaseTime, channelId, sessionId
+        FROM stored WHERE purchaseTime IS NOT NULL)
+  GROUP BY 1, 2)
+SELECT week, channelId, sessions, sessions / SUM(sessions) OVER (PARTITION BY week) AS share FROM w
+"""
+)
+
+HOURLY_PURCHASE_HEATMAP = (
+    _STORED
+    + f"""
+SELECT CAST(isodow(purchaseTime) AS INTEGER) AS weekday, CAST(hour(purchaseTime) AS INTEGER) AS hour,
+       COUNT(*) AS purchases, {_CONFIRMED_SUM} AS confirmed_revenue
+FROM stored WHERE purchaseTime IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+# --- reports over the clickstream -----------------------------------------------
+
+_OPENS = (
+    "WITH opens_raw AS (\n"
+    "  SELECT userId, eventId, attributes, "
+    + parse_time("eventTime")
+    + " AS ts FROM app_events\n"
+    "  WHERE userId IS NOT NULL AND eventType = 'app_open'\n"
+    "), "
+    + decode_cte("(SELECT * FROM opens_raw WHERE ts IS NOT NULL)", "opens_dec")
+    + ", opens AS (SELECT userId, eventId, ts, "
+    + lookup("campaign_id")
+    + " AS campaignId, "
+    + lookup("channel_id")
+    + " AS channelId FROM opens_dec)"
+)
+
+CAMPAIGN_ACTIVITY_SPAN = (
+    _OPENS
+    + """
+SELECT campaignId, MIN(ts) AS first_open, MAX(ts) AS last_open,
+       COUNT(DISTINCT CAST(ts AS DATE)) AS active_days, COUNT(*) AS opens
+FROM opens GROUP BY campaignId
+"""
+)
+
+CAMPAIGN_REACH = (
+    _OPENS
+    + "\nSELECT campaignId, COUNT(DISTINCT userId) AS users, COUNT(*) AS opens FROM opens GROUP BY campaignId\n"
+)
+
+CROSS_CHANNEL_OVERLAP = (
+    _OPENS
+    + """, uc AS (SELECT DISTINCT userId, channelId FROM opens WHERE channelId IS NOT NULL)
+SELECT a.channelId AS channel_a, b.channelId AS channel_b, COUNT(*) AS users
+FROM uc a JOIN uc b ON a.userId = b.userId AND a.channelId < b.channelId
+GROUP BY 1, 2
+"""
+)
+
+HEAVY_USER_DETECTION = """
+WITH u AS (SELECT userId, COUNT(*) AS events FROM app_events WHERE userId IS NOT NULL GROUP BY userId),
+     t AS (SELECT COUNT(*) AS total FROM app_events WHERE userId IS NOT NULL)
+SELECT userId, events, events / total AS share FROM u, t WHERE events >= 0.01 * total
+"""
+
+LATE_ARRIVAL_REPORT = (
+    "WITH r AS (SELECT "
+    + parse_time("eventTime")
+    + """ AS t, arrived_at FROM app_events),
+l AS (SELECT CAST(t AS DATE) AS event_date,
+             (epoch_us(arrived_at) - epoch_us(t)) / 1e6 AS lateness FROM r WHERE t IS NOT NULL)
+SELECT event_date, COUNT(*) AS rows, COUNT(*) FILTER (WHERE lateness > 7200) AS late_rows,
+       MAX(lateness) AS max_lateness_s
+FROM l GROUP BY event_date
+"""
+)
+
+DUPLICATE_PURCHASE_REPORT = """
+SELECT purchaseId, COUNT(*) AS copies, COUNT(DISTINCT isConfirmed) AS confirmed_states,
+       COUNT(DISTINCT billingCost) AS costs, MIN(arrived_at) AS first_arrived_at,
+       MAX(arrived_at) AS last_arrived_at
+FROM purchase_records WHERE purchaseId IS NOT NULL GROUP BY purchaseId HAVING COUNT(*) >= 2
+"""
+
+ORPHAN_PURCHASE_REPORT = (
+    _USED
+    + """
+SELECT userId, COUNT(*) AS orphan_purchases, MIN(ts) AS first_orphan_time
+FROM numbered WHERE rk = 1 AND seq = 0 GROUP BY userId
+"""
+)
+
+UNMATCHED_PURCHASE_REPORT = (
+    _USED
+    + """, ev AS (
+  SELECT purchase_id AS purchaseId, COUNT(*) AS n FROM used
+  WHERE rk = 1 AND purchase_id IS NOT NULL AND purchase_id <> '' GROUP BY 1
+), rec AS (
+  SELECT purchaseId, COUNT(*) AS n FROM purchase_records WHERE purchaseId IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(ev.purchaseId, rec.purchaseId) AS purchaseId,
+       CASE WHEN rec.n IS NULL THEN 'event_only' ELSE 'record_only' END AS side,
+       coalesce(ev.n, rec.n) AS rows
+FROM ev FULL OUTER JOIN rec ON ev.purchaseId = rec.purchaseId
+WHERE ev.n IS NULL OR rec.n IS NULL
+"""
+)
+
+USER_RFM = (
+    _USED
+    + """, conv AS (
+  SELECT u.userId, u.ts, b.billingCost FROM used u JOIN billing b ON b.purchaseId = u.purchase_id
+  WHERE u.rk = 1 AND b.isConfirmed
+)
+SELECT userId, MAX(ts) AS last_purchase_time,
+       CAST(DATE '2024-01-01' - CAST(MAX(ts) AS DATE) AS INTEGER) AS recency_days,
+       COUNT(*) AS frequency,
+       CAST(SUM(CAST(coalesce(billingCost, 0) AS DECIMAL(20,6))) AS DOUBLE) AS monetary
+FROM conv GROUP BY userId
+"""
+)
+
+TIME_TO_PURCHASE = (
+    _USED
+    + """, d AS (
+  SELECT o.campaign_id AS campaignId, epoch(p.ts) - epoch(o.open_ts) AS delay
+  FROM numbered p JOIN opens o ON o.userId = p.userId AND o.seq = p.seq
+  WHERE p.rk = 1 AND p.seq > 0
+), r AS (
+  SELECT campaignId, delay, ROW_NUMBER() OVER (PARTITION BY campaignId ORDER BY delay) AS i,
+         COUNT(*) OVER (PARTITION BY campaignId) AS n,
+         AVG(delay) OVER (PARTITION BY campaignId) AS mean_delay_s
+  FROM d
+)
+SELECT campaignId, n AS purchase_events, mean_delay_s, CAST(delay AS BIGINT) AS median_delay_s
+FROM r WHERE i = CAST(ceil(n / 2.0) AS BIGINT)
+"""
+)
+
+FIRST_TOUCH_ATTRIBUTION = (
+    _USED
+    + """, firsts AS (
+  SELECT userId, campaign_id, channel_id, ts FROM numbered WHERE rk = 0 AND seq = 1
+)
+SELECT b.purchaseId, b.billingCost, b.isConfirmed, f.campaign_id AS campaignId,
+       f.channel_id AS channelId, f.ts AS first_open_time
+FROM numbered p JOIN firsts f ON f.userId = p.userId
+JOIN billing b ON b.purchaseId = p.purchase_id
+WHERE p.rk = 1 AND p.seq > 0
+"""
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -35,6 +36,8 @@ def _cell(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, int) and not isinstance(v, bool):
         return int(v)
     if hasattr(v, "item"):
