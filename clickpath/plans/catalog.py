@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickpath import config
 from clickpath.functions import attributes as attribute_functions
-from clickpath.operators import metrics, projection, reports, sessions
+from clickpath.operators import metrics, multitouch, projection, reports, sessions
 from clickpath.plans import jobs
 from clickpath.session import fresh_path
 from clickpath.sources import readers
@@ -351,3 +351,30 @@ def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_journey_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.user_journey_paths(raw_clicks(spark, data_dir))
+
+
+# --- multi-touch attribution -----------------------------------------------------
+
+
+def _billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readers.type_purchases(raw_purchases(spark, data_dir))
+
+
+def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return multitouch.linear_attribution(raw_clicks(spark, data_dir), _billing(spark, data_dir))
+
+
+def position_based_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return multitouch.position_based_attribution(raw_clicks(spark, data_dir), _billing(spark, data_dir))
+
+
+def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return multitouch.time_decay_attribution(spark, raw_clicks(spark, data_dir), _billing(spark, data_dir))
+
+
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return multitouch.markov_channel_attribution(spark, raw_clicks(spark, data_dir))
+
+
+def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return multitouch.shapley_channel_attribution(raw_clicks(spark, data_dir))
