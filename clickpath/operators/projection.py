@@ -36,10 +36,14 @@ from clickpath.sources.schemas import PROJECTION_COLUMNS
 ORPHAN_RULES = ("drop", "keep", "first_as_open")
 
 
-def join_purchases(attributions: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Join attribution rows (purchaseId, sessionId, campaignId, channelId) to typed purchases."""
+def join_purchases(attributions: DataFrame, purchases: DataFrame, keep_user: bool = False) -> DataFrame:
+    """Join attribution rows (purchaseId, sessionId, campaignId, channelId) to typed purchases.
+
+    With ``keep_user`` the attribution rows' ``userId`` is kept as a last column.
+    """
     billing = purchases.select("purchaseId", "purchaseTime", "billingCost", "isConfirmed")
-    return attributions.join(billing, on="purchaseId", how="inner").select(*PROJECTION_COLUMNS)
+    extra = ["userId"] if keep_user else []
+    return attributions.join(billing, on="purchaseId", how="inner").select(*PROJECTION_COLUMNS, *extra)
 
 
 def session_attributions(
@@ -64,6 +68,7 @@ def session_attributions(
     sessions = assign_sessions(events, chunk_seconds, with_position=orphans == "first_as_open")
     purchases = with_attributes(sessions.where(~F.col("isOpen")))
     attributed = with_open_attributes(purchases.where(F.col("seq") > 0)).select(
+        "userId",
         "purchaseId",
         "sessionId",
         F.col("openCampaignId").alias("campaignId"),
@@ -75,6 +80,7 @@ def session_attributions(
     if orphans == "keep":
         return attributed.unionByName(
             early.select(
+                "userId",
                 "purchaseId",
                 F.lit(None).cast("string").alias("sessionId"),
                 F.lit(None).cast("string").alias("campaignId"),
@@ -93,6 +99,7 @@ def session_attributions(
         early.where(F.col("position") > 1)
         .join(head, on="userId", how="inner")
         .select(
+            "userId",
             "purchaseId",
             F.lit("").alias("sessionId"),
             F.col("headCampaignId").alias("campaignId"),
@@ -107,15 +114,17 @@ def purchase_projection(
     raw_purchases: DataFrame,
     orphans: str = "drop",
     chunk_seconds: int = config.DEFAULT_CHUNK_SECONDS,
+    keep_user: bool = False,
 ) -> DataFrame:
     """Session-level attribution projection from raw clickstream and billing rows.
 
     One row per purchase event and billing row with equal purchase ids.
     ``purchaseTime`` is the billing row's parsed time.  See
-    :func:`session_attributions` for ``orphans``.
+    :func:`session_attributions` for ``orphans``.  With ``keep_user`` the
+    purchasing user is kept as a last column.
     """
     attributions = session_attributions(raw_clicks, orphans, chunk_seconds)
-    return join_purchases(attributions, type_purchases(raw_purchases))
+    return join_purchases(attributions, type_purchases(raw_purchases), keep_user)
 
 
 def merged_user_attributes(events: DataFrame) -> DataFrame:
@@ -149,6 +158,7 @@ def user_attributions(raw_clicks: DataFrame) -> DataFrame:
     """
     merged = merged_user_attributes(with_attributes(used_events(raw_clicks)))
     return merged.where(F.col("purchaseId").isNotNull()).select(
+        "userId",
         "purchaseId",
         session_id("userId", F.lit("all")).alias("sessionId"),
         "campaignId",
