@@ -335,6 +335,7 @@ def session_activity(raw_clicks: DataFrame, chunk_seconds: int = config.DEFAULT_
     sessions = assign_sessions(_valid_events(raw_clicks), chunk_seconds).where(F.col("seq") > 0)
     per_session = sessions.groupBy("sessionId").agg(
         F.first("userId").alias("userId"),
+        F.max("seq").alias("seq"),
         F.max("open").alias("open"),
         F.max("eventTime").alias("last_event_at"),
         F.count(F.lit(1)).alias("events"),
@@ -353,6 +354,7 @@ def session_activity(raw_clicks: DataFrame, chunk_seconds: int = config.DEFAULT_
         "purchase_events",
         "searches",
         "views",
+        "seq",
     )
 
 

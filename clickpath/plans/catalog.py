@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickpath import config
 from clickpath.functions import attributes as attribute_functions
-from clickpath.operators import metrics, multitouch, projection, reports, sessions
+from clickpath.operators import metrics, models, multitouch, projection, reports, sessions, sketches
 from clickpath.plans import jobs
 from clickpath.session import fresh_path
 from clickpath.sources import readers
@@ -378,3 +378,28 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return multitouch.shapley_channel_attribution(raw_clicks(spark, data_dir))
+
+
+# --- sketches and models ---------------------------------------------------------
+
+
+def approx_campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_campaign_overlap(raw_clicks(spark, data_dir))
+
+
+def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on sessions before the cut, save the model, score later sessions."""
+    return models.purchase_propensity(raw_clicks(spark, data_dir), fresh_path(spark, "model-propensity"))
+
+
+def confirmation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on purchases before the cut, save the model, score later purchases."""
+    return models.confirmation_risk(raw_purchases(spark, data_dir), fresh_path(spark, "model-confirmation"))
+
+
+def user_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.user_segments(raw_clicks(spark, data_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_revenue_forecast(stored_projection(spark, data_dir))
