@@ -424,31 +424,31 @@ def orphan_purchase_report(raw_clicks: DataFrame) -> DataFrame:
 def inactivity_sessions(raw_clicks: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Engagement sessions split after more than ``gap_seconds`` without an event.
 
-    Two chunked scans: the first finds each row's previous time, the second
-    carries the start time of the session each row belongs to.
+    Rows are first reduced to one row per user and distinct time (with a
+    count), which makes each user's order strict.  Two chunked scans follow:
+    the first finds each time's previous time, the second carries the start
+    of the session each time belongs to.
     """
-    rows = raw_clicks.where(F.col("userId").isNotNull()).select(
-        "userId", "eventId", parse_event_time("eventTime").alias("eventTime"), "attributes"
-    ).where(F.col("eventTime").isNotNull())
-    order = [F.col("eventTime"), F.col("eventId"), F.col("attributes")]
-    chunk = time_chunk("eventTime", config.DEFAULT_CHUNK_SECONDS)
-    with_prev = ordered_scan(
-        rows, ["userId"], order, chunk, lasts_before={"previous": F.col("eventTime")}
+    times = (
+        raw_clicks.where(F.col("userId").isNotNull())
+        .select("userId", parse_event_time("eventTime").alias("eventTime"))
+        .where(F.col("eventTime").isNotNull())
+        .groupBy("userId", "eventTime")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    order = [F.col("eventTime")]
+    chunk = time_chunk("eventTime", config.DEFAULT_CHUNK_SECONDS)
+    with_prev = ordered_scan(times, ["userId"], order, chunk, lasts_before={"previous": F.col("eventTime")})
     starts = with_prev.withColumn(
         "starts",
         F.col("previous").isNull()
         | ((epoch_seconds("eventTime") - epoch_seconds("previous")) > gap_seconds),
     )
     carried = ordered_scan(
-        starts,
-        ["userId"],
-        order,
-        chunk,
-        lasts={"session_start": F.when(F.col("starts"), F.col("eventTime"))},
+        starts, ["userId"], order, chunk, lasts={"session_start": F.when(F.col("starts"), F.col("eventTime"))}
     )
     return carried.groupBy("userId", "session_start").agg(
-        F.max("eventTime").alias("session_end"), F.count(F.lit(1)).alias("events")
+        F.max("eventTime").alias("session_end"), F.sum("n").alias("events")
     )
 
 

@@ -529,3 +529,186 @@ JOIN billing b ON b.purchaseId = p.purchase_id
 WHERE p.rk = 1 AND p.seq > 0
 """
 )
+
+# --- jobs -----------------------------------------------------------------------
+
+_CALENDAR = (
+    ", CAST(year(purchaseTime) AS INTEGER) AS year, CAST(month(purchaseTime) AS INTEGER) AS month,"
+    " CAST(day(purchaseTime) AS INTEGER) AS date"
+)
+
+PROJECTION_JOB = _USED + ", proj AS (" + _PROJECTION_SELECT + ")\nSELECT *" + _CALENDAR + " FROM proj\n"
+
+PROJECTION_JOB_BY_USER = (
+    _BY_USER
+    + """, proj AS (
+SELECT b.purchaseId, b.purchaseTime, b.billingCost, b.isConfirmed,
+       m.userId || '#all' AS sessionId, m.campaign_id AS campaignId, m.channel_id AS channelId
+FROM merged m JOIN billing b ON b.purchaseId = m.purchase_id)
+SELECT *"""
+    + _CALENDAR
+    + " FROM proj\n"
+)
+
+TOP_CAMPAIGNS_JOB = TOP_CAMPAIGNS
+TOP_CHANNELS_JOB = TOP_CHANNELS_WITH_TIES
+PROJECTION_COMPACTION = SCAN_PROJECTION
+
+ATTRIBUTION_REPORTS_RUN = (
+    _USED
+    + ", proj AS ("
+    + _PROJECTION_SELECT
+    + """)
+SELECT campaignId, CAST(SUM(CAST(coalesce(billingCost, 0) AS DECIMAL(20,6))) AS DOUBLE) AS revenue
+FROM proj WHERE isConfirmed GROUP BY campaignId
+ORDER BY revenue DESC, campaignId ASC NULLS LAST LIMIT 10
+"""
+)
+
+PURCHASE_STATUS_UPSERT = (
+    """WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY purchaseId
+    ORDER BY arrived_at DESC,
+             CASE WHEN isConfirmed THEN 0 WHEN NOT isConfirmed THEN 1 ELSE 2 END,
+             billingCost DESC NULLS LAST, purchaseTime ASC NULLS LAST) AS rn
+  FROM purchase_records WHERE purchaseId IS NOT NULL)
+SELECT purchaseId, """
+    + parse_time("purchaseTime")
+    + """ AS purchaseTime, billingCost, isConfirmed, arrived_at FROM ranked WHERE rn = 1
+"""
+)
+
+EVENT_QUARANTINE = (
+    "WITH r AS (SELECT *, CASE WHEN userId IS NULL THEN 'null_user' WHEN "
+    + parse_time("eventTime")
+    + """ IS NULL THEN 'bad_time'
+  WHEN eventType IS NULL OR eventType NOT IN ('app_open', 'search_product', 'view_product_details',
+                                               'purchase', 'app_close') THEN 'unknown_type' END AS reason
+  FROM app_events)
+SELECT userId, eventId, eventType, eventTime, attributes, arrived_at, reason FROM r WHERE reason IS NOT NULL
+"""
+)
+
+# --- sessions over all five event types -------------------------------------------
+
+_ALL_SESSIONS = (
+    "WITH all_raw AS (\n"
+    "  SELECT userId, eventId, eventType, attributes, "
+    + parse_time("eventTime")
+    + """ AS ts FROM app_events
+  WHERE userId IS NOT NULL AND eventType IN ('app_open', 'search_product', 'view_product_details',
+                                             'purchase', 'app_close')
+), """
+    + decode_cte("(SELECT * FROM all_raw WHERE ts IS NOT NULL)", "all_dec")
+    + """, all_numbered AS (
+  SELECT *, """
+    + lookup("campaign_id")
+    + " AS campaign_id, "
+    + lookup("channel_id")
+    + """ AS channel_id,
+    SUM(CASE WHEN eventType = 'app_open' THEN 1 ELSE 0 END) OVER (
+      PARTITION BY userId ORDER BY ts, CASE WHEN eventType = 'app_open' THEN 0 ELSE 1 END,
+               eventId, attributes NULLS FIRST
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seq
+  FROM all_dec
+), per_session AS (
+  SELECT e.userId, e.seq, e.userId || '#' || CAST(e.seq AS VARCHAR) AS sessionId,
+         MAX(o.campaign_id) AS campaignId, MAX(o.channel_id) AS channelId, MAX(o.ts) AS opened_at,
+         MAX(e.ts) AS last_event_at, COUNT(*) AS events,
+         COUNT(*) FILTER (WHERE e.eventType = 'purchase') AS purchase_events,
+         COUNT(*) FILTER (WHERE e.eventType = 'search_product') AS searches,
+         COUNT(*) FILTER (WHERE e.eventType = 'view_product_details') AS views
+  FROM all_numbered e
+  JOIN (SELECT userId, seq, campaign_id, channel_id, ts FROM all_numbered WHERE eventType = 'app_open') o
+    ON o.userId = e.userId AND o.seq = e.seq
+  WHERE e.seq > 0
+  GROUP BY e.userId, e.seq
+)"""
+)
+
+SESSION_SUMMARY = (
+    _ALL_SESSIONS
+    + """
+SELECT sessionId, userId, campaignId, channelId, opened_at, last_event_at, events, purchase_events
+FROM per_session
+"""
+)
+
+CAMPAIGN_FUNNEL = (
+    _ALL_SESSIONS
+    + """
+SELECT campaignId, COUNT(*) AS sessions, COUNT(*) FILTER (WHERE searches > 0) AS with_search,
+       COUNT(*) FILTER (WHERE views > 0) AS with_view,
+       COUNT(*) FILTER (WHERE purchase_events > 0) AS with_purchase,
+       (COUNT(*) FILTER (WHERE purchase_events > 0)) / COUNT(*) AS conversion_rate
+FROM per_session GROUP BY campaignId
+"""
+)
+
+COHORT_RETENTION = (
+    "WITH a AS (SELECT DISTINCT userId, CAST(date_trunc('week', "
+    + parse_time("eventTime")
+    + """) AS DATE) AS week
+  FROM app_events WHERE userId IS NOT NULL), w AS (SELECT * FROM a WHERE week IS NOT NULL),
+c AS (SELECT userId, MIN(week) AS cohort_week FROM w GROUP BY userId),
+s AS (SELECT cohort_week, COUNT(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset,
+       COUNT(*) AS active_users, s.cohort_size
+FROM w JOIN c USING (userId) JOIN s USING (cohort_week)
+GROUP BY c.cohort_week, week_offset, s.cohort_size
+"""
+)
+
+INACTIVITY_SESSIONS = (
+    "WITH r AS (SELECT userId, "
+    + parse_time("eventTime")
+    + """ AS t FROM app_events WHERE userId IS NOT NULL),
+v AS (SELECT * FROM r WHERE t IS NOT NULL),
+g AS (SELECT *, CASE WHEN LAG(t) OVER (PARTITION BY userId ORDER BY t) IS NULL
+                      OR epoch(t) - epoch(LAG(t) OVER (PARTITION BY userId ORDER BY t)) > 1800
+                     THEN 1 ELSE 0 END AS starts FROM v),
+n AS (SELECT *, SUM(starts) OVER (PARTITION BY userId ORDER BY t, starts DESC
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k FROM g)
+SELECT userId, MIN(t) AS session_start, MAX(t) AS session_end, COUNT(*) AS events
+FROM n GROUP BY userId, k
+"""
+)
+
+REVENUE_ANOMALIES = (
+    _STORED
+    + """, d AS (
+  SELECT campaignId, CAST(purchaseTime AS DATE) AS day,
+         CAST(SUM(CASE WHEN isConfirmed THEN CAST(coalesce(billingCost, 0) AS DECIMAL(20,6)) ELSE 0 END) AS DOUBLE) AS revenue
+  FROM stored WHERE campaignId IS NOT NULL AND purchaseTime IS NOT NULL GROUP BY 1, 2
+), spans AS (SELECT campaignId, MIN(day) AS f, MAX(day) AS l FROM d GROUP BY 1),
+cal AS (SELECT campaignId, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS day FROM spans),
+filled AS (SELECT cal.campaignId, cal.day, coalesce(d.revenue, 0.0) AS revenue
+           FROM cal LEFT JOIN d ON d.campaignId = cal.campaignId AND d.day = cal.day),
+scored AS (
+  SELECT *, COUNT(*) OVER w AS n, AVG(revenue) OVER w AS baseline_mean,
+         STDDEV_POP(revenue) OVER w AS baseline_std
+  FROM filled
+  WINDOW w AS (PARTITION BY campaignId ORDER BY day ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING))
+SELECT campaignId, day, revenue, baseline_mean, baseline_std FROM scored
+WHERE n = 14 AND baseline_std > 0 AND revenue > baseline_mean + 3 * baseline_std
+"""
+)
+
+ATTRIBUTION_RULE_DIFF = (
+    _BY_USER
+    + ", proj AS ("
+    + _PROJECTION_SELECT
+    + """), s AS (
+  SELECT purchaseId, list_sort(list_distinct(list(campaignId) FILTER (WHERE campaignId IS NOT NULL))) AS sc
+  FROM proj GROUP BY purchaseId
+), u AS (
+  SELECT b.purchaseId, MAX(m.campaign_id) AS uc
+  FROM merged m JOIN billing b ON b.purchaseId = m.purchase_id GROUP BY b.purchaseId
+)
+SELECT coalesce(s.purchaseId, u.purchaseId) AS purchaseId, coalesce(s.sc, []::VARCHAR[]) AS session_campaigns,
+       u.uc AS user_campaign
+FROM s FULL OUTER JOIN u ON s.purchaseId = u.purchaseId
+WHERE NOT (u.uc IS NOT NULL AND coalesce(s.sc, []::VARCHAR[]) = [u.uc])
+"""
+)
