@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 # Leading date-time accepted by the loaders: year, month, day, hour, minute,
 # second, where all but the year may have one digit.
 DATETIME_PREFIX = r"^(\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2})"
-DATETIME_PATTERN = "yyyy-M-d H:m:s"
 
 
 def parse_event_time(text: Column | str) -> Column:
     """Parse raw time text to a timestamp with whole seconds; null when unreadable.
 
     Impossible dates such as ``2023-11-31`` and text without a leading
-    date-time (``n/a``, epoch numbers, ISO ``T`` forms) give null.
+    date-time (``n/a``, epoch numbers, ISO ``T`` forms) give null.  The
+    leading date-time is cut out with a regular expression and converted
+    with Spark's built-in string-to-timestamp cast, which accepts one- or
+    two-digit fields and checks the calendar; it is several times cheaper
+    than a pattern-based formatter.
     """
     text = F.col(text) if isinstance(text, str) else text
     prefix = F.regexp_extract(text, DATETIME_PREFIX, 1)
-    return F.try_to_timestamp(prefix, F.lit(DATETIME_PATTERN))
+    return prefix.try_cast("timestamp")
 
 
 def truncate_to_second(ts: Column | str) -> Column:

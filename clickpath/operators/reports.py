@@ -603,3 +603,33 @@ def user_journey_paths(raw_clicks: DataFrame) -> DataFrame:
         F.size(F.coalesce("path", F.array().cast("array<string>"))).cast("long").alias("touches"),
     )
 
+
+
+def attribution_coverage(raw_clicks: DataFrame, raw_purchases: DataFrame) -> DataFrame:
+    """Per day of purchase event time: how purchase events fare through attribution.
+
+    purchase_events counts used purchase events; attributed_events those
+    following an open; orphan_events those before the user's first open;
+    billed_events those whose purchase id has a billing row; projected_events
+    those both attributed and billed (each gives at least one projection row).
+    Billing ids are reduced to distinct ids before the join.
+    """
+    sessions = with_attributes(assign_sessions(used_events(raw_clicks)).where(~F.col("isOpen")))
+    billed_ids = (
+        raw_purchases.where(F.col("purchaseId").isNotNull())
+        .select("purchaseId")
+        .distinct()
+        .withColumn("billed", F.lit(True))
+    )
+    flagged = sessions.join(billed_ids, "purchaseId", "left").select(
+        F.to_date("eventTime").alias("day"),
+        (F.col("seq") > 0).alias("attributed"),
+        F.coalesce(F.col("billed"), F.lit(False)).alias("billed"),
+    )
+    return flagged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("purchase_events"),
+        F.count_if("attributed").alias("attributed_events"),
+        F.count_if(~F.col("attributed")).alias("orphan_events"),
+        F.count_if("billed").alias("billed_events"),
+        F.count_if(F.col("attributed") & F.col("billed")).alias("projected_events"),
+    )

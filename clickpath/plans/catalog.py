@@ -403,3 +403,8 @@ def user_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.daily_revenue_forecast(stored_projection(spark, data_dir))
+
+
+def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: purchase events attributed, made before any open, billed, projected."""
+    return reports.attribution_coverage(raw_clicks(spark, data_dir), raw_purchases(spark, data_dir))

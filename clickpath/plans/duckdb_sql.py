@@ -712,3 +712,15 @@ FROM s FULL OUTER JOIN u ON s.purchaseId = u.purchaseId
 WHERE NOT (u.uc IS NOT NULL AND coalesce(s.sc, []::VARCHAR[]) = [u.uc])
 """
 )
+
+ATTRIBUTION_COVERAGE = (
+    _USED
+    + """, ids AS (SELECT DISTINCT purchaseId FROM purchase_records WHERE purchaseId IS NOT NULL),
+f AS (SELECT CAST(p.ts AS DATE) AS day, p.seq > 0 AS attributed, i.purchaseId IS NOT NULL AS billed
+      FROM numbered p LEFT JOIN ids i ON i.purchaseId = p.purchase_id WHERE p.rk = 1)
+SELECT day, COUNT(*) AS purchase_events, COUNT(*) FILTER (WHERE attributed) AS attributed_events,
+       COUNT(*) FILTER (WHERE NOT attributed) AS orphan_events, COUNT(*) FILTER (WHERE billed) AS billed_events,
+       COUNT(*) FILTER (WHERE attributed AND billed) AS projected_events
+FROM f GROUP BY day
+"""
+)
