@@ -80,14 +80,16 @@ def clean_events(raw_clicks: DataFrame) -> DataFrame:
     return typed.withColumn("event_date", F.to_date("eventTime"))
 
 
-def current_purchases(raw_purchases: DataFrame) -> DataFrame:
-    """One current row per purchase id, later loads replacing earlier ones.
+PURCHASE_COLUMNS = ("purchaseId", "purchaseTime", "billingCost", "isConfirmed", "arrived_at")
+
+
+def current_raw_purchases(raw_purchases: DataFrame) -> DataFrame:
+    """The winning raw billing row per purchase id (raw time text kept).
 
     The latest ``arrived_at`` wins; on a tie a confirmed row beats an
     unconfirmed one, which beats a null flag, then the larger cost (nulls
     last), then the smaller purchase time text (nulls last).  Applying the
     same rows again, or in another order, gives the same result.
-    Columns: purchaseId, purchaseTime (parsed), billingCost, isConfirmed, arrived_at.
     """
     rank_flag = F.when(F.col("isConfirmed"), 2).when(~F.col("isConfirmed"), 1).otherwise(0)
     preference = F.struct(
@@ -95,21 +97,26 @@ def current_purchases(raw_purchases: DataFrame) -> DataFrame:
         (-rank_flag).alias("confirmed_first"),
         F.coalesce(-F.col("billingCost"), F.lit(float("inf"))).alias("costly_first"),
         F.col("purchaseTime").isNull().alias("time_missing"),
-        F.col("purchaseTime").alias("time_text"),
-        F.col("billingCost").alias("billingCost"),
-        F.col("isConfirmed").alias("isConfirmed"),
-        F.col("arrived_at").alias("arrived_at"),
+        *[F.col(c) for c in PURCHASE_COLUMNS],
     )
     best = (
         raw_purchases.where(F.col("purchaseId").isNotNull())
         .groupBy("purchaseId")
         .agg(F.min(preference).alias("row"))
     )
-    return best.select(
+    return best.select(*[F.col(f"row.{c}").alias(c) for c in PURCHASE_COLUMNS])
+
+
+def current_purchases(raw_purchases: DataFrame) -> DataFrame:
+    """One current row per purchase id, later loads replacing earlier ones.
+
+    See :func:`current_raw_purchases` for the rule.
+    Columns: purchaseId, purchaseTime (parsed), billingCost, isConfirmed, arrived_at.
+    """
+    return current_raw_purchases(raw_purchases).select(
         "purchaseId",
-        parse_event_time(F.col("row.time_text")).alias("purchaseTime"),
-        F.col("row.billingCost").alias("billingCost"),
-        F.col("row.isConfirmed").alias("isConfirmed"),
-        F.col("row.arrived_at").alias("arrived_at"),
+        parse_event_time("purchaseTime").alias("purchaseTime"),
+        "billingCost",
+        "isConfirmed",
+        "arrived_at",
     )
-

@@ -51,7 +51,7 @@ def purchase_projection_keep_orphans(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def purchase_projection_reference_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_projection_historical_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session-level attribution with the historical handling of early purchases."""
     return projection.purchase_projection(
         raw_clicks(spark, data_dir), raw_purchases(spark, data_dir), orphans="first_as_open"

@@ -121,7 +121,7 @@ WHERE p.rk = 1
 """
 )
 
-PURCHASE_PROJECTION_REFERENCE_ORPHANS = (
+PURCHASE_PROJECTION_HISTORICAL_ORPHANS = (
     _USED
     + """, heads AS (
   SELECT userId, campaign_id, channel_id FROM numbered WHERE pos = 1 AND seq = 0

@@ -234,20 +234,7 @@ def upsert_purchases(
     rows = batch.select(*schemas.RAW_PURCHASES.fieldNames())
     if table_path is not None:
         rows = spark.read.schema(schemas.RAW_PURCHASES).parquet(table_path).unionByName(rows)
-    current_raw = _current_raw_rows(rows)
+    current_raw = quality.current_raw_purchases(rows)
     writers.write_atomically(spark, output_path, lambda loc: writers.write_parquet(current_raw, loc))
     return quality.current_purchases(spark.read.schema(schemas.RAW_PURCHASES).parquet(output_path))
 
-
-def _current_raw_rows(raw: DataFrame) -> DataFrame:
-    """The winning raw row per purchase id (raw time text kept for later merges)."""
-    rank_flag = F.when(F.col("isConfirmed"), 2).when(~F.col("isConfirmed"), 1).otherwise(0)
-    preference = F.struct(
-        (-F.unix_micros("arrived_at")).alias("k1"),
-        (-rank_flag).alias("k2"),
-        F.coalesce(-F.col("billingCost"), F.lit(float("inf"))).alias("k3"),
-        F.col("purchaseTime").isNull().alias("k4"),
-        *[F.col(c) for c in schemas.RAW_PURCHASES.fieldNames()],
-    )
-    best = raw.where(F.col("purchaseId").isNotNull()).groupBy("purchaseId").agg(F.min(preference).alias("r"))
-    return best.select(*[F.col(f"r.{c}").alias(c) for c in schemas.RAW_PURCHASES.fieldNames()])

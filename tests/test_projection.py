@@ -1,4 +1,4 @@
-"""Attribution projection: the reference's fixtures and the edge decisions."""
+"""Attribution projection: documented attribution cases and the edge decisions."""
 
 from __future__ import annotations
 
@@ -88,8 +88,8 @@ def test_orphan_rules(spark):
     assert _attributed(spark, rows) == []
     keep = _attributed(spark, rows, orphans="keep")
     assert keep == [("333", None, None, None), ("444", None, None, None)]
-    reference = _attributed(spark, rows, orphans="first_as_open")
-    assert reference == [("444", None, None, "")]
+    historical = _attributed(spark, rows, orphans="first_as_open")
+    assert historical == [("444", None, None, "")]
     assert _by_user(spark, rows) == [("444", "9", "GoogleAds")]
 
 
@@ -123,9 +123,9 @@ def test_repeated_ids_multiply_and_unmatched_drop(spark):
 @pytest.mark.parametrize("chunk_seconds", [1, 60, 86400, 10**9])
 def test_sessions_do_not_depend_on_chunking_or_partitions(spark, small_dir, chunk_seconds):
     raw = spark.read.parquet(f"{small_dir}/app_events.parquet")
-    reference = assign_sessions(used_events(raw), 3600).select("userId", "eventId", "seq").collect()
+    baseline = assign_sessions(used_events(raw), 3600).select("userId", "eventId", "seq").collect()
     other = assign_sessions(used_events(raw.repartition(5)), chunk_seconds).select("userId", "eventId", "seq")
-    assert sorted(map(tuple, other.collect())) == sorted(map(tuple, reference))
+    assert sorted(map(tuple, other.collect())) == sorted(map(tuple, baseline))
 
 
 def test_projection_plan_has_no_python_and_pushes_filters(spark, small_dir):

@@ -12,6 +12,8 @@ T1 = dt.datetime(2023, 10, 1, 12, 0, 0)
 
 
 def test_quarantine_reasons_and_first_arrival(spark):
+    # Made-up raw rows: copies of one event, a null user, an impossible date,
+    # a misspelt type and an empty attribute map.
     rows = [
         ("u1", "e1", "app_open", "2023-10-01 09:00:00", "{'campaign_id': 1}", T1),
         ("u1", "e1", "app_open", "2023-10-01 09:00:00", "{'campaign_id': 1}", T0),
@@ -31,6 +33,7 @@ def test_quarantine_reasons_and_first_arrival(spark):
 
 
 def test_current_purchase_rule_and_idempotence(spark):
+    # Made-up billing rows: status updates, ties on arrival and a null id.
     rows = [
         ("p1", "2023-10-01 10:00:00", 10.0, False, T0),
         ("p1", "2023-10-01 10:00:00", 10.0, True, T1),
