@@ -10,15 +10,17 @@ that task would hold a large share of the data.
 :func:`ordered_scan` computes the same columns in two levels:
 
 1. Each key's rows are cut into chunks by a column that never decreases
-   along the order (a time bucket).  A window partitioned by
-   ``(key, chunk)`` computes running values inside each chunk, in parallel.
-2. The last row of each chunk carries the chunk's totals; these rows form a
-   small table with one row per ``(key, chunk)``.  A window over it gives
-   each chunk the totals of all earlier chunks of its key, and an equi-join
-   on ``(key, chunk)`` adds them to the rows.
-
-Both uses of the chunk window read the same shuffle (Spark reuses the
-exchange), so the input is scanned and shuffled once.  Results are exact and do
+   along the order (a time bucket).  A grouped aggregate gives one row per
+   ``(key, chunk)`` with the chunk's totals and last values; it is
+   pre-aggregated in every task, so it moves one row per chunk and task.
+2. A window over that small table gives each chunk the totals of all earlier
+   chunks of its key, and an equi-join on ``(key, chunk)`` attaches them to
+   the rows.
+3. A window partitioned by ``(key, chunk)`` computes running values inside
+   each chunk, in parallel, and adds the carried totals.
+
+The rows are shuffled once, by ``(key, chunk)``, for both the join and the
+window.  Results are exact and do
 not depend on the chunk width, which only bounds the work of one task.
 """
 
@@ -74,25 +76,22 @@ def ordered_scan(
         staged = staged.withColumn(f"__v_{name}", value)
 
     parts = [*key, ck]
-    ordered = Window.partitionBy(*parts).orderBy(*order)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    local = staged.withColumn("__is_last", F.lead(F.lit(1)).over(ordered).isNull())
-    for name in sums:
-        local = local.withColumn(f"__l_{name}", F.sum(f"__v_{name}").over(upto))
-    for name in {**lasts, **lasts_before}:
-        local = local.withColumn(f"__l_{name}", F.last(f"__v_{name}", ignorenulls=True).over(upto))
-    for name in lasts_before:
-        local = local.withColumn(
-            f"__b_{name}", F.last(f"__v_{name}", ignorenulls=True).over(before)
-        )
-
-    # One row per (key, chunk): the running values at the chunk's last row are
-    # the chunk's totals.  Taken from the same window output, so the input is
-    # scanned and shuffled once.
-    summary = local.where(F.col("__is_last")).select(
-        *parts, *[F.col(f"__l_{n}").alias(f"__t_{n}") for n in {**sums, **lasts, **lasts_before}]
+    order_key = F.struct(*order)
+
+    # One row per (key, chunk): the chunk's totals and its last non-null
+    # values.  Grouped aggregates, so each task sends one row per chunk it
+    # holds and the rows themselves are not shuffled for it.  Sums use hash
+    # aggregation over all rows; last values only read the rows that have a
+    # value (for sessions: the opens).
+    summary = staged.groupBy(*parts).agg(
+        F.count(F.lit(1)).alias("__rows"), *[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in sums]
     )
+    for n in {**lasts, **lasts_before}:
+        v = F.col(f"__v_{n}")
+        last_values = staged.where(v.isNotNull()).groupBy(*parts).agg(
+            F.max_by(v, order_key).alias(f"__t_{n}")
+        )
+        summary = summary.join(last_values, on=parts, how="left")
     earlier = Window.partitionBy(*key).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         *parts,
@@ -103,15 +102,27 @@ def ordered_scan(
         ],
     )
 
-    joined = local.join(carried, on=parts, how="inner")
+    # The carried values join the rows before the chunk window, so the rows
+    # are shuffled once, by (key, chunk), for both the join and the window.
+    # A shuffled hash join (the small carried table is the build side) keeps
+    # the rows' shuffle independent of the summary, so both run at once, and
+    # the window then sorts each partition once.
+    joined = staged.join(carried.hint("shuffle_hash"), on=parts, how="inner")
+    ordered = Window.partitionBy(*parts).orderBy(*order)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     outputs = {}
     for n, value in sums.items():
         zero = F.lit(0).cast(value_type(df, value))
-        outputs[n] = F.col(f"__l_{n}") + F.coalesce(F.col(f"__o_{n}"), zero)
+        outputs[n] = F.sum(f"__v_{n}").over(upto) + F.coalesce(F.col(f"__o_{n}"), zero)
     for n in lasts:
-        outputs[n] = F.coalesce(F.col(f"__l_{n}"), F.col(f"__o_{n}"))
+        outputs[n] = F.coalesce(
+            F.last(f"__v_{n}", ignorenulls=True).over(upto), F.col(f"__o_{n}")
+        )
     for n in lasts_before:
-        outputs[n] = F.coalesce(F.col(f"__b_{n}"), F.col(f"__o_{n}"))
+        outputs[n] = F.coalesce(
+            F.last(f"__v_{n}", ignorenulls=True).over(before), F.col(f"__o_{n}")
+        )
     result = joined.withColumns(outputs)
     internal = [c for c in result.columns if c.startswith("__")]
     return result.drop(*internal)
