@@ -65,3 +65,30 @@ def test_purchase_changes_give_current_rows_and_hourly_revenue(spark, small_dir)
     assert set(hourly) == {r.h for r in batch}
     for r in batch:
         assert hourly[r.h][0] == r.n and abs(hourly[r.h][1] - r.v) < 1e-6
+
+
+def test_maintained_projection_survives_restart(spark, small_dir):
+    from clickpath.plans import jobs as batch_jobs
+    from clickpath.sources import readers
+
+    work = tempfile.mkdtemp(prefix="clickpath-stream-")
+    clicks, purchases = f"{small_dir}/app_events.parquet", f"{small_dir}/purchase_records.parquet"
+    _land(spark, clicks, f"{work}/events", 4)
+    _land(spark, purchases, f"{work}/purchases", 4)
+    state = f"{work}/state"
+    # First run sees only the early arrivals, then stops.
+    query, _ = jobs.session_attribution(
+        spark, f"{work}/events/arrival=00[0-1]", f"{work}/purchases/arrival=00[0-1]",
+        state, f"{state}/table", f"{state}/checkpoint",
+    )
+    query.awaitTermination()
+    # Restart on the same checkpoint once everything has arrived.
+    query, maintainer = jobs.session_attribution(
+        spark, f"{work}/events/*", f"{work}/purchases/*", state, f"{state}/table", f"{state}/checkpoint",
+    )
+    query.awaitTermination()
+    got = maintainer.read_table()
+    expected = batch_jobs.build_projection(
+        readers.read_raw_clickstream(spark, clicks), readers.read_raw_purchases(spark, purchases)
+    )
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
