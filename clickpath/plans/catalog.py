@@ -408,3 +408,125 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: purchase events attributed, made before any open, billed, projected."""
     return reports.attribution_coverage(raw_clicks(spark, data_dir), raw_purchases(spark, data_dir))
+
+
+# --- building blocks, each over the tables ------------------------------------------
+
+
+def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored projection read as plain Parquet (all stored columns)."""
+    return readers.read_parquet(spark, table_path(data_dir, config.ATTRIBUTED_PURCHASES))
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored projection bound to the projection schema (extra columns dropped)."""
+    return readers.conform_projection(scan_parquet(spark, data_dir))
+
+
+def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign revenue written as Parquet to a fresh location (refusing an existing one), read back."""
+    target = fresh_path(spark, "campaign-revenue")
+    from clickpath.sources import writers
+
+    writers.write_parquet(campaign_revenue(spark, data_dir), target)
+    return spark.read.parquet(target)
+
+
+def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored projection rewritten partitioned by year, month and date, read back."""
+    from clickpath.functions.calendar import PARTITION_COLUMNS
+    from clickpath.sources import schemas, writers
+
+    target = fresh_path(spark, "partitioned")
+    writers.write_partitioned(stored_projection(spark, data_dir), target, PARTITION_COLUMNS)
+    return spark.read.schema(schemas.STORED_PROJECTION).parquet(target)
+
+
+def filter_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Used opens and purchases: known user, readable time, exact type."""
+    return sessions.used_events(raw_clicks(spark, data_dir)).select(
+        "userId", "eventId", "eventType", "eventTime", "attributesText"
+    )
+
+
+def filter_confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored projection rows of confirmed purchases."""
+    return metrics.confirmed(stored_projection(spark, data_dir))
+
+
+def project_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign and amount of every confirmed row, a missing amount as 0."""
+    return metrics.confirmed(stored_projection(spark, data_dir)).select(
+        "campaignId", F.coalesce("billingCost", F.lit(0.0)).alias("revenue")
+    )
+
+
+def user_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-level attribution rows before joining billing."""
+    return projection.user_attributions(raw_clicks(spark, data_dir)).select(
+        "purchaseId", "sessionId", "campaignId", "channelId"
+    )
+
+
+def merge_user_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the last value of each attribution key over the user's events."""
+    return projection.merged_user_attributes(
+        sessions.with_attributes(sessions.used_events(raw_clicks(spark, data_dir)))
+    )
+
+
+def join_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session attribution rows joined to typed billing rows on the purchase id."""
+    return projection.join_purchases(
+        projection.session_attributions(raw_clicks(spark, data_dir)).drop("userId"),
+        readers.type_purchases(raw_purchases(spark, data_dir)),
+    )
+
+
+def distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (campaign, channel, session) triples of the stored projection."""
+    return metrics.distinct_sessions(stored_projection(spark, data_dir))
+
+
+def order_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every used event with its 1-based position in its user's order."""
+    events = sessions.used_events(raw_clicks(spark, data_dir))
+    ordered = sessions.assign_sessions(events, with_position=True)
+    return ordered.select("userId", "eventId", "eventType", "eventTime", "position")
+
+
+def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw clickstream time text next to its parsed timestamp."""
+    from clickpath.functions.times import parse_event_time
+
+    return raw_clicks(spark, data_dir).select(
+        "eventId", F.col("eventTime").alias("eventTimeText"), parse_event_time("eventTime").alias("eventTime")
+    )
+
+
+def decode_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw attribute text next to its decoded map."""
+    return raw_clicks(spark, data_dir).select(
+        "eventId", "attributes", attribute_functions.decode_attributes("attributes").alias("attributes_map")
+    )
+
+
+def lookup_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign, channel and purchase id looked up in every event's decoded attributes."""
+    decoded = raw_clicks(spark, data_dir).select(
+        "eventId", "eventType", attribute_functions.decode_attributes("attributes").alias("m")
+    )
+    return decoded.select(
+        "eventId",
+        "eventType",
+        attribute_functions.attribute("m", config.CAMPAIGN_ID).alias("campaignId"),
+        attribute_functions.attribute("m", config.CHANNEL_ID).alias("channelId"),
+        attribute_functions.attribute("m", config.PURCHASE_ID).alias("purchaseId"),
+    )
+
+
+def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session-level projection with year, month and day of month of the purchase time."""
+    from clickpath.functions.calendar import with_calendar_columns
+
+    return with_calendar_columns(purchase_projection(spark, data_dir))

@@ -724,3 +724,43 @@ SELECT day, COUNT(*) AS purchase_events, COUNT(*) FILTER (WHERE attributed) AS a
 FROM f GROUP BY day
 """
 )
+
+# --- building blocks ------------------------------------------------------------
+
+CONFORM_SCHEMA = SCAN_PROJECTION
+SINK_PARTITIONED = SCAN_PROJECTION
+SINK_PARQUET = CAMPAIGN_REVENUE
+JOIN_PURCHASES = PURCHASE_PROJECTION
+CALENDAR_COLUMNS = PROJECTION_JOB
+
+FILTER_CONFIRMED = _STORED + "\nSELECT * FROM stored WHERE isConfirmed\n"
+
+PROJECT_REVENUE = _STORED + "\nSELECT campaignId, coalesce(billingCost, 0.0) AS revenue FROM stored WHERE isConfirmed\n"
+
+DISTINCT_SESSIONS = _STORED + "\nSELECT DISTINCT campaignId, channelId, sessionId FROM stored\n"
+
+FILTER_EVENT_TYPES = (
+    _USED + "\nSELECT userId, eventId, eventType, ts AS eventTime, attributes AS attributesText FROM used\n"
+)
+
+ORDER_USER_EVENTS = (
+    _USED + "\nSELECT userId, eventId, eventType, ts AS eventTime, pos AS position FROM numbered\n"
+)
+
+PARSE_TIMESTAMPS = (
+    "SELECT eventId, eventTime AS eventTimeText, " + parse_time("eventTime") + " AS eventTime FROM app_events\n"
+)
+
+USER_ATTRIBUTIONS = (
+    _BY_USER
+    + """
+SELECT purchase_id AS purchaseId, userId || '#all' AS sessionId, campaign_id AS campaignId,
+       channel_id AS channelId
+FROM merged WHERE purchase_id IS NOT NULL
+"""
+)
+
+MERGE_USER_ATTRIBUTES = (
+    _BY_USER
+    + "\nSELECT userId, purchase_id AS purchaseId, campaign_id AS campaignId, channel_id AS channelId FROM merged\n"
+)
