@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.operators.reports import used_opens
+from clickpath.session import work_dir
 
 
 def minhash_signatures(members: DataFrame, key: str, item: str, num_hashes: int = 512) -> DataFrame:
@@ -26,17 +27,16 @@ def minhash_signatures(members: DataFrame, key: str, item: str, num_hashes: int
 
 
 def similar_pairs(
-    signatures: DataFrame, key: str, rows_per_band: int = 2, min_estimate: float = 0.225
+    signatures: DataFrame, key: str, size: int, rows_per_band: int = 2, min_estimate: float = 0.225
 ) -> DataFrame:
     """Pairs of keys whose estimated Jaccard similarity is at least ``min_estimate``.
 
-    Columns: ``{key}_a``, ``{key}_b`` (a < b as text) and ``jaccard``.
+    ``size`` is the signature length.  Columns: ``{key}_a``, ``{key}_b``
+    (a < b as text) and ``jaccard``.
     """
-    size = signatures.select(F.size("sig")).first()[0]
     bands = size // rows_per_band
     banded = signatures.select(
         key,
-        "sig",
         F.posexplode(
             F.transform(
                 F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -45,6 +45,8 @@ def similar_pairs(
         ).alias("band", "bucket"),
     )
     a, b = banded.alias("a"), banded.alias("b")
+    # Candidates are found on band hashes alone; signatures are attached only
+    # to the distinct candidate pairs.
     candidates = (
         a.join(
             b,
@@ -52,20 +54,18 @@ def similar_pairs(
             & (F.col("a.bucket") == F.col("b.bucket"))
             & (F.col(f"a.{key}") < F.col(f"b.{key}")),
         )
-        .select(
-            F.col(f"a.{key}").alias(f"{key}_a"),
-            F.col(f"b.{key}").alias(f"{key}_b"),
-            F.col("a.sig").alias("sig_a"),
-            F.col("b.sig").alias("sig_b"),
-        )
-        .dropDuplicates([f"{key}_a", f"{key}_b"])
+        .select(F.col(f"a.{key}").alias(f"{key}_a"), F.col(f"b.{key}").alias(f"{key}_b"))
+        .distinct()
     )
+    sig_a = signatures.select(F.col(key).alias(f"{key}_a"), F.col("sig").alias("sig_a"))
+    sig_b = signatures.select(F.col(key).alias(f"{key}_b"), F.col("sig").alias("sig_b"))
+    with_sigs = candidates.join(sig_a, f"{key}_a").join(sig_b, f"{key}_b")
     equal = F.aggregate(
         F.zip_with("sig_a", "sig_b", lambda x, y: F.when(x == y, 1).otherwise(0)),
         F.lit(0),
         lambda acc, v: acc + v,
     )
-    return candidates.select(
+    return with_sigs.select(
         f"{key}_a", f"{key}_b", (equal / F.lit(float(size))).alias("jaccard")
     ).where(F.col("jaccard") >= min_estimate)
 
@@ -78,8 +78,11 @@ def approx_campaign_overlap(raw_clicks: DataFrame, num_hashes: int = 512) -> Dat
     with 512 hashes is about 0.02).
     """
     opens = used_opens(raw_clicks).where(F.col("campaignId").isNotNull())
-    signatures = minhash_signatures(opens, "campaignId", "userId", num_hashes)
-    pairs = similar_pairs(signatures, "campaignId")
+    work_dir(raw_clicks.sparkSession)
+    # One row per campaign: computed once and kept in the checkpoint folder,
+    # since candidate search and scoring both read it.
+    signatures = minhash_signatures(opens, "campaignId", "userId", num_hashes).checkpoint()
+    pairs = similar_pairs(signatures, "campaignId", num_hashes)
     return pairs.select(
         F.col("campaignId_a").alias("campaign_a"),
         F.col("campaignId_b").alias("campaign_b"),
