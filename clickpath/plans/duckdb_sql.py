@@ -764,3 +764,81 @@ MERGE_USER_ATTRIBUTES = (
     _BY_USER
     + "\nSELECT userId, purchase_id AS purchaseId, campaign_id AS campaignId, channel_id AS channelId FROM merged\n"
 )
+
+# --- decoded maps ---------------------------------------------------------------
+
+# Entries of a well-formed text with later duplicates of a key removed.
+_LAST_WINS = (
+    "list_filter(entries, lambda e, i: NOT list_contains("
+    "list_transform(entries[i + 1:], lambda x: x.k), e.k))"
+)
+
+ATTRIBUTE_KEY_PROFILE = (
+    "WITH "
+    + decode_cte("app_events", "dec")
+    + f""", kept AS (
+  SELECT eventType, attributes, attrs_ok, {_LAST_WINS} AS kv FROM dec
+), pairs AS (
+  SELECT eventType, unnest(kv, recursive := true) FROM kept WHERE attrs_ok
+)
+SELECT eventType, k AS attr_key, COUNT(*) AS rows, COUNT(DISTINCT v) AS distinct_values
+FROM pairs GROUP BY eventType, k
+UNION ALL
+SELECT eventType, NULL AS attr_key, COUNT(*) AS rows, 0 AS distinct_values
+FROM kept WHERE attributes IS NOT NULL AND NOT attrs_ok GROUP BY eventType
+"""
+)
+
+LOAD_CLICKSTREAM = (
+    "WITH "
+    + decode_cte("app_events", "dec")
+    + ", parsed AS (SELECT *, "
+    + parse_time("eventTime")
+    + f""" AS t FROM dec)
+SELECT userId, eventId, eventType, t AS eventTime,
+       CASE WHEN attrs_ok THEN map_from_entries({_LAST_WINS}) END AS attributes
+FROM parsed
+"""
+)
+
+CLICKSTREAM_INGEST = (
+    "WITH "
+    + decode_cte("app_events", "dec")
+    + ", parsed AS (SELECT *, "
+    + parse_time("eventTime")
+    + f""" AS t FROM dec), valid AS (
+  SELECT * FROM parsed
+  WHERE userId IS NOT NULL AND t IS NOT NULL
+    AND eventType IN ('app_open', 'search_product', 'view_product_details', 'purchase', 'app_close')
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY eventId ORDER BY arrived_at, userId NULLS FIRST,
+         eventType NULLS FIRST, eventTime NULLS FIRST, attributes NULLS FIRST) AS rn
+  FROM valid
+)
+SELECT userId, eventId, eventType, t AS eventTime,
+       CASE WHEN attrs_ok THEN map_from_entries({_LAST_WINS}) END AS attributes,
+       arrived_at, CAST(t AS DATE) AS event_date
+FROM ranked WHERE rn = 1
+"""
+)
+
+DECODE_ATTRIBUTES = (
+    "WITH "
+    + decode_cte("app_events", "dec")
+    + f"""
+SELECT eventId, attributes, CASE WHEN attrs_ok THEN map_from_entries({_LAST_WINS}) END AS attributes_map
+FROM dec
+"""
+)
+
+LOOKUP_ATTRIBUTES = (
+    "WITH "
+    + decode_cte("app_events", "dec")
+    + "\nSELECT eventId, eventType, "
+    + lookup("campaign_id")
+    + " AS campaignId, "
+    + lookup("channel_id")
+    + " AS channelId, "
+    + lookup("purchase_id")
+    + " AS purchaseId FROM dec\n"
+)
