@@ -542,22 +542,28 @@ def duplicate_purchase_report(raw_purchases: DataFrame) -> DataFrame:
 
 
 def first_touch_attribution(raw_clicks: DataFrame, purchases_typed: DataFrame) -> DataFrame:
-    """Credit each purchase to the user's first open instead of its session's open."""
+    """Credit each purchase to the user's first open instead of its session's open.
+
+    The first open travels along the same chunked scan that numbers the
+    sessions, so no per-user table is joined back to the events.
+    """
     events = used_events(raw_clicks)
-    first_open = (
-        events.where(F.col("isOpen"))
-        .groupBy("userId")
-        .agg(F.min(F.struct(*order_columns())).alias("first"))
-        .select(
-            "userId",
-            F.col("first.eventTime").alias("first_open_time"),
-            F.col("first.attributesText").alias("firstText"),
-        )
+    first_open = F.when(
+        F.col("isOpen"), F.struct(F.col("eventTime").alias("openTime"), F.col("attributesText").alias("text"))
+    )
+    scanned = ordered_scan(
+        events,
+        ["userId"],
+        order_columns(),
+        time_chunk("eventTime", config.DEFAULT_CHUNK_SECONDS),
+        firsts={"firstOpen": first_open},
+    )
+    purchases = with_attributes(scanned.where(~F.col("isOpen") & F.col("firstOpen").isNotNull()))
+    credited = purchases.select(
+        "purchaseId",
+        F.col("firstOpen.openTime").alias("first_open_time"),
+        decode_attributes(F.col("firstOpen.text")).alias("m"),
     )
-    purchases = with_attributes(
-        assign_sessions(events).where(~F.col("isOpen") & (F.col("seq") > 0))
-    ).select("userId", "purchaseId")
-    credited = purchases.join(first_open, "userId").withColumn("m", decode_attributes("firstText"))
     billing = purchases_typed.select("purchaseId", "billingCost", "isConfirmed")
     return credited.join(billing, "purchaseId").select(
         "purchaseId",

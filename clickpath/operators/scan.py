@@ -44,8 +44,9 @@ def ordered_scan(
     sums: dict[str, Column] | None = None,
     lasts: dict[str, Column] | None = None,
     lasts_before: dict[str, Column] | None = None,
+    firsts: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running sums and last non-null values over each key's rows in order.
+    """Add running sums, last and first non-null values over each key's rows in order.
 
     Args:
         df: input rows.
@@ -60,6 +61,8 @@ def ordered_scan(
         lasts: output name -> column; the output is the last non-null value
             over the key's rows up to and including the row.
         lasts_before: like ``lasts`` but over the rows strictly before.
+        firsts: output name -> column; the output is the first non-null value
+            over the key's rows up to and including the row.
 
     Returns:
         ``df`` with one extra column per entry of ``sums``, ``lasts`` and
@@ -68,11 +71,12 @@ def ordered_scan(
     sums = sums or {}
     lasts = lasts or {}
     lasts_before = lasts_before or {}
+    firsts = firsts or {}
     ck = "__chunk"
     staged = df.withColumn(ck, chunk)
     for name, value in sums.items():
         staged = staged.withColumn(f"__v_{name}", value)
-    for name, value in {**lasts, **lasts_before}.items():
+    for name, value in {**lasts, **lasts_before, **firsts}.items():
         staged = staged.withColumn(f"__v_{name}", value)
 
     parts = [*key, ck]
@@ -92,6 +96,12 @@ def ordered_scan(
             F.max_by(v, order_key).alias(f"__t_{n}")
         )
         summary = summary.join(last_values, on=parts, how="left")
+    for n in firsts:
+        v = F.col(f"__v_{n}")
+        first_values = staged.where(v.isNotNull()).groupBy(*parts).agg(
+            F.min_by(v, order_key).alias(f"__t_{n}")
+        )
+        summary = summary.join(first_values, on=parts, how="left")
     earlier = Window.partitionBy(*key).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         *parts,
@@ -100,6 +110,7 @@ def ordered_scan(
             F.last(f"__t_{n}", ignorenulls=True).over(earlier).alias(f"__o_{n}")
             for n in {**lasts, **lasts_before}
         ],
+        *[F.first(f"__t_{n}", ignorenulls=True).over(earlier).alias(f"__o_{n}") for n in firsts],
     )
 
     # The carried values join the rows before the chunk window, so the rows
@@ -123,6 +134,10 @@ def ordered_scan(
         outputs[n] = F.coalesce(
             F.last(f"__v_{n}", ignorenulls=True).over(before), F.col(f"__o_{n}")
         )
+    for n in firsts:
+        outputs[n] = F.coalesce(
+            F.col(f"__o_{n}"), F.first(f"__v_{n}", ignorenulls=True).over(upto)
+        )
     result = joined.withColumns(outputs)
     internal = [c for c in result.columns if c.startswith("__")]
     return result.drop(*internal)

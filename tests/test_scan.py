@@ -32,6 +32,7 @@ def test_matches_plain_window(spark, rows, width):
         sums={"s": F.coalesce(F.col("v"), F.lit(0)).cast("long")},
         lasts={"last": F.col("v")},
         lasts_before={"prev": F.col("v")},
+        firsts={"first": F.col("v")},
     )
     w = Window.partitionBy("k").orderBy(*order)
     expected = rows.select(
@@ -39,6 +40,7 @@ def test_matches_plain_window(spark, rows, width):
         F.sum(F.coalesce(F.col("v"), F.lit(0)).cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
         F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("last"),
         F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prev"),
+        F.first("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("first"),
     )
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
 
