@@ -48,14 +48,20 @@ def local_session(
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint folder.
 
-    On a cluster ``spark.checkpoint.dir`` must be set to a shared file system.
-    A local session without one gets a private folder.
+    Taken from the context's checkpoint folder or the ``spark.checkpoint.dir``
+    setting (startup or runtime); on a cluster it must be a shared file
+    system.  A local session without one gets a private folder.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = sc.getCheckpointDir()
+    active = sc.getCheckpointDir()
+    configured = (
+        active
+        or sc.getConf().get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+    )
     if configured:
+        if not active:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
