@@ -83,12 +83,15 @@ class ProjectionMaintainer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        # The micro-batch is split into its two inputs; keep it for both writes.
+        batch.persist()
         events = batch.where(F.col("kind") == "event").select(*EVENT_COLUMNS)
         purchases = batch.where(F.col("kind") == "purchase").select(
             *[F.col(f"p_{c}").alias(c) for c in PURCHASE_COLUMNS if c != "arrived_at"], "arrived_at"
         )
         events.write.mode("overwrite").parquet(f"{self.landing}/events/batch={batch_id:012d}")
         purchases.write.mode("overwrite").parquet(f"{self.landing}/purchases/batch={batch_id:012d}")
+        batch.unpersist()
         all_events = self._landed("events", schemas.RAW_CLICKSTREAM)
         all_purchases = self._landed("purchases", schemas.RAW_PURCHASES)
 
