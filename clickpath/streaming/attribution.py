@@ -5,16 +5,21 @@ open can split a session and a late billing row can complete a join, so the
 projection of a user may change with every arrival.  Each micro-batch:
 
 1. lands its raw rows under a folder named after the batch (a replay
-   rewrites the same folder, so landing is idempotent);
+   rewrites the same folder, so landing is idempotent), clickstream rows
+   bucketed by user, billing rows and a purchase-id -> user index bucketed
+   by purchase id;
 2. finds the affected users: users with new events, and users whose purchase
-   events carry a newly billed purchase id;
-3. rebuilds those users' projection rows from everything landed so far with
-   the batch operators (chunked session scan, join to billing);
-4. replaces, in the day-partitioned projection table, only the day
-   partitions that held or now hold rows of affected users.
+   events carry a newly billed purchase id (read from the index buckets of
+   the new ids only);
+3. rebuilds those users' projection rows from their landed history (only
+   their user buckets are read) with the batch operators (chunked session
+   scan, join to the billing rows of their purchase ids);
+4. replaces, in the projection table partitioned by day and user bucket,
+   only the partitions that held or now hold rows of affected users.
 
 Arrivals only add rows, so a purchase never leaves its day and every touched
-day keeps at least one row; overwriting exactly those partitions is enough.
+partition keeps at least one row; overwriting exactly those partitions is
+enough.
 The result after all rows have arrived equals the batch projection over the
 whole tables, whatever the batch boundaries.
 """
@@ -25,7 +30,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from clickpath import config
 from clickpath.functions.calendar import PARTITION_COLUMNS, with_calendar_columns
@@ -40,6 +45,8 @@ EVENT_COLUMNS = schemas.RAW_CLICKSTREAM.fieldNames()
 PURCHASE_COLUMNS = schemas.RAW_PURCHASES.fieldNames()
 TABLE_COLUMNS = [*schemas.STORED_PROJECTION_COLUMNS, "userId"]
 TABLE_SCHEMA = StructType([*schemas.STORED_PROJECTION.fields, StructField("userId", StringType())])
+TABLE_SCHEMA_WITH_BUCKET = StructType([*TABLE_SCHEMA.fields, StructField("ub", IntegerType())])
+INDEX_SCHEMA = StructType([StructField("purchaseId", StringType()), StructField("userId", StringType())])
 
 
 def arrivals(events: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -53,11 +60,20 @@ def arrivals(events: DataFrame, purchases: DataFrame) -> DataFrame:
     return tagged_events.unionByName(tagged_purchases, allowMissingColumns=True)
 
 
+def _bucket(column: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
 class ProjectionMaintainer:
     """``foreachBatch`` handler keeping a day-partitioned projection table current.
 
-    ``ranking_path``, when given, receives a refreshed top-``n`` campaign
-    ranking (as a new version) after every batch.
+    Landed clickstream rows are partitioned by a bucket of the user id,
+    billing rows and a purchase-id -> user index by a bucket of the purchase
+    id, and the table by day and user bucket.  Each batch collects only the
+    bucket numbers it needs (at most ``buckets`` values) and reads or
+    rewrites only those partitions, so a small late batch touches a small
+    part of the history.  ``ranking_path``, when given, receives a refreshed
+    top-``n`` campaign ranking (as a new version) after every batch.
     """
 
     def __init__(
@@ -67,6 +83,7 @@ class ProjectionMaintainer:
         table_path: str,
         ranking_path: str | None = None,
         n: int = config.TOP_CAMPAIGNS_LIMIT,
+        buckets: int = 64,
     ) -> None:
         self.spark = spark
         self.landing = f"{work_path}/landing"
@@ -74,80 +91,109 @@ class ProjectionMaintainer:
         self.table = table_path
         self.ranking = ranking_path
         self.n = n
+        self.buckets = buckets
 
-    def _landed(self, kind: str, schema) -> DataFrame:
+    def _landed(self, kind: str, schema, bucket_column: str, buckets: list[int]) -> DataFrame:
+        """Landed rows of ``kind`` in the given buckets only (partition pruning)."""
         location = f"{self.landing}/{kind}"
-        if not path_exists(self.spark, location):
+        if not buckets or not path_exists(self.spark, location):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
+        rows = self.spark.read.parquet(location).where(F.col(bucket_column).isin(buckets))
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+    def _bucket_list(self, df: DataFrame, column: str) -> list[int]:
+        return [r[0] for r in df.select(_bucket(column, self.buckets)).distinct().collect()]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        tag = f"batch={batch_id:012d}"
         # The micro-batch is split into its two inputs; keep it for both writes.
         batch.persist()
         events = batch.where(F.col("kind") == "event").select(*EVENT_COLUMNS)
         purchases = batch.where(F.col("kind") == "purchase").select(
             *[F.col(f"p_{c}").alias(c) for c in PURCHASE_COLUMNS if c != "arrived_at"], "arrived_at"
         )
-        events.write.mode("overwrite").parquet(f"{self.landing}/events/batch={batch_id:012d}")
-        purchases.write.mode("overwrite").parquet(f"{self.landing}/purchases/batch={batch_id:012d}")
-        batch.unpersist()
-        all_events = self._landed("events", schemas.RAW_CLICKSTREAM)
-        all_purchases = self._landed("purchases", schemas.RAW_PURCHASES)
-
-        landed_events = spark.read.schema(schemas.RAW_CLICKSTREAM).parquet(
-            f"{self.landing}/events/batch={batch_id:012d}"
+        (
+            events.withColumn("ub", _bucket("userId", self.buckets))
+            .write.mode("overwrite").partitionBy("ub").parquet(f"{self.landing}/events/{tag}")
         )
-        landed_purchases = spark.read.schema(schemas.RAW_PURCHASES).parquet(
-            f"{self.landing}/purchases/batch={batch_id:012d}"
+        (
+            purchases.withColumn("pb", _bucket("purchaseId", self.buckets))
+            .write.mode("overwrite").partitionBy("pb").parquet(f"{self.landing}/purchases/{tag}")
         )
-        new_ids = landed_purchases.where(F.col("purchaseId").isNotNull()).select("purchaseId").distinct()
-        owners = (
-            with_attributes(used_events(all_events, (config.PURCHASE,)))
-            .join(new_ids, "purchaseId", "left_semi")
-            .select("userId")
+        batch.unpersist()
+        landed_events = spark.read.schema(schemas.RAW_CLICKSTREAM).parquet(f"{self.landing}/events/{tag}")
+        landed_purchases = spark.read.schema(schemas.RAW_PURCHASES).parquet(f"{self.landing}/purchases/{tag}")
+        (
+            with_attributes(used_events(landed_events, (config.PURCHASE,)))
+            .where(F.col("purchaseId").isNotNull())
+            .select("purchaseId", "userId")
+            .distinct()
+            .withColumn("pb", _bucket("purchaseId", self.buckets))
+            .write.mode("overwrite").partitionBy("pb").parquet(f"{self.landing}/index/{tag}")
         )
+
+        # Affected users: new events, or purchase events whose id was just billed.
+        new_ids = landed_purchases.where(F.col("purchaseId").isNotNull()).select("purchaseId").distinct()
+        index = self._landed("index", INDEX_SCHEMA, "pb", self._bucket_list(new_ids, "purchaseId"))
+        owners = index.join(new_ids, "purchaseId", "left_semi").select("userId")
         affected = (
             landed_events.where(F.col("userId").isNotNull()).select("userId").union(owners).distinct()
+        ).cache()
+        user_buckets = self._bucket_list(affected, "userId")
+        history = self._landed("events", schemas.RAW_CLICKSTREAM, "ub", user_buckets).join(
+            affected, "userId", "left_semi"
         )
-        rebuilt = with_calendar_columns(
-            purchase_projection(
-                all_events.join(affected, "userId", "left_semi"), all_purchases, keep_user=True
-            )
-        ).select(*TABLE_COLUMNS)
-
+        purchase_ids = (
+            with_attributes(used_events(history, (config.PURCHASE,)))
+            .where(F.col("purchaseId").isNotNull())
+            .select("purchaseId")
+            .distinct()
+        )
+        billing = self._landed(
+            "purchases", schemas.RAW_PURCHASES, "pb", self._bucket_list(purchase_ids, "purchaseId")
+        ).join(purchase_ids, "purchaseId", "left_semi")
+        rebuilt = with_calendar_columns(purchase_projection(history, billing, keep_user=True)).select(
+            *TABLE_COLUMNS
+        ).withColumn("ub", _bucket("userId", self.buckets))
+
+        parts = [*PARTITION_COLUMNS, "ub"]
         if path_exists(spark, self.table):
-            current = spark.read.schema(TABLE_SCHEMA).parquet(self.table)
+            current = (
+                spark.read.schema(TABLE_SCHEMA_WITH_BUCKET)
+                .parquet(self.table)
+                .where(F.col("ub").isin(user_buckets))
+            )
             stale = current.join(affected, "userId", "left_semi")
-            days = stale.select(*PARTITION_COLUMNS).union(rebuilt.select(*PARTITION_COLUMNS)).distinct()
-            same_day = reduce(
-                lambda a, b: a & b,
-                [current[c].eqNullSafe(days[c]) for c in PARTITION_COLUMNS],
+            touched = stale.select(*parts).union(rebuilt.select(*parts)).distinct()
+            same_partition = reduce(
+                lambda a, b: a & b, [current[c].eqNullSafe(touched[c]) for c in parts]
             )
-            kept = current.join(affected, "userId", "left_anti").join(days, same_day, "left_semi")
-            content = kept.select(*TABLE_COLUMNS).unionByName(rebuilt)
+            kept = current.join(affected, "userId", "left_anti").join(touched, same_partition, "left_semi")
+            content = kept.select(*TABLE_COLUMNS, "ub").unionByName(rebuilt)
         else:
             content = rebuilt
-        staged = f"{self.staging}/batch={batch_id:012d}"
-        content.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staged)
+        staged = f"{self.staging}/{tag}"
+        content.write.mode("overwrite").partitionBy(*parts).parquet(staged)
         (
-            spark.read.schema(TABLE_SCHEMA)
+            spark.read.schema(TABLE_SCHEMA_WITH_BUCKET)
             .parquet(staged)
-            .select(*TABLE_COLUMNS)
+            .select(*TABLE_COLUMNS, "ub")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITION_COLUMNS)
+            .partitionBy(*parts)
             .parquet(self.table)
         )
+        affected.unpersist()
         if self.ranking is not None:
             write_version(top_campaigns(self.read_table(), self.n), self.ranking, batch_id)
 
     def read_table(self) -> DataFrame:
-        """The maintained projection (without the internal user column)."""
+        """The maintained projection (without the internal user columns)."""
         if not path_exists(self.spark, self.table):
             return self.spark.createDataFrame([], schemas.STORED_PROJECTION)
         return (
-            self.spark.read.schema(TABLE_SCHEMA)
+            self.spark.read.schema(TABLE_SCHEMA_WITH_BUCKET)
             .parquet(self.table)
             .select(*schemas.STORED_PROJECTION_COLUMNS)
         )
