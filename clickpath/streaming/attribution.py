@@ -72,8 +72,10 @@ class ProjectionMaintainer:
     id, and the table by day and user bucket.  Each batch collects only the
     bucket numbers it needs (at most ``buckets`` values) and reads or
     rewrites only those partitions, so a small late batch touches a small
-    part of the history.  ``ranking_path``, when given, receives a refreshed
-    top-``n`` campaign ranking (as a new version) after every batch.
+    part of the history.  Size ``buckets`` (landing) and ``table_buckets``
+    to the data: more buckets prune more but write more, smaller files per
+    batch.  ``ranking_path``, when given, receives a refreshed top-``n``
+    campaign ranking (as a new version) after every batch.
     """
 
     def __init__(
@@ -83,7 +85,8 @@ class ProjectionMaintainer:
         table_path: str,
         ranking_path: str | None = None,
         n: int = config.TOP_CAMPAIGNS_LIMIT,
-        buckets: int = 64,
+        buckets: int = 16,
+        table_buckets: int = 1,
     ) -> None:
         self.spark = spark
         self.landing = f"{work_path}/landing"
@@ -92,6 +95,7 @@ class ProjectionMaintainer:
         self.ranking = ranking_path
         self.n = n
         self.buckets = buckets
+        self.table_buckets = table_buckets
 
     def _landed(self, kind: str, schema, bucket_column: str, buckets: list[int]) -> DataFrame:
         """Landed rows of ``kind`` in the given buckets only (partition pruning)."""
@@ -102,7 +106,11 @@ class ProjectionMaintainer:
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def _bucket_list(self, df: DataFrame, column: str) -> list[int]:
-        return [r[0] for r in df.select(_bucket(column, self.buckets)).distinct().collect()]
+        return self._bucket_list_of(df, column, self.buckets)
+
+    @staticmethod
+    def _bucket_list_of(df: DataFrame, column: str, buckets: int) -> list[int]:
+        return [r[0] for r in df.select(_bucket(column, buckets)).distinct().collect()]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -155,14 +163,15 @@ class ProjectionMaintainer:
         ).join(purchase_ids, "purchaseId", "left_semi")
         rebuilt = with_calendar_columns(purchase_projection(history, billing, keep_user=True)).select(
             *TABLE_COLUMNS
-        ).withColumn("ub", _bucket("userId", self.buckets))
+        ).withColumn("ub", _bucket("userId", self.table_buckets))
 
         parts = [*PARTITION_COLUMNS, "ub"]
+        table_user_buckets = self._bucket_list_of(affected, "userId", self.table_buckets)
         if path_exists(spark, self.table):
             current = (
                 spark.read.schema(TABLE_SCHEMA_WITH_BUCKET)
                 .parquet(self.table)
-                .where(F.col("ub").isin(user_buckets))
+                .where(F.col("ub").isin(table_user_buckets))
             )
             stale = current.join(affected, "userId", "left_semi")
             touched = stale.select(*parts).union(rebuilt.select(*parts)).distinct()
