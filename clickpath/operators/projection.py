@@ -140,7 +140,9 @@ def merged_user_attributes(events: DataFrame) -> DataFrame:
         "campaignId": config.CAMPAIGN_ID,
         "channelId": config.CHANNEL_ID,
     }
-    order = [F.col(c) for c in ORDER]
+    # Time, opens first, event id; the value itself breaks any remaining tie,
+    # so the (possibly long) attribute text stays out of the aggregate buffers.
+    order = [F.col(c) for c in ORDER if c != "attributesText"]
     aggs = []
     for out, key in keys.items():
         value = F.try_element_at(F.col("attributes"), F.lit(key))
