@@ -115,3 +115,20 @@ def test_incremental_merge_is_idempotent(spark, small_dir, scratch):
     kept = [tuple(r) for r in stored.collect() if (r.year, r.month, r.date) not in days]
     expected = sorted(kept + [tuple(r) for r in batch.collect()], key=repr)
     assert once == expected
+
+
+def test_csv_header_check_rejects_reordered_columns(spark, scratch):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    from clickpath.sources import schemas
+
+    # Made-up feed whose header lists the time before the type.
+    _write_gz(
+        f"{scratch}/reordered/part-0.csv.gz",
+        ["userId,eventId,eventTime,eventType,attributes", "u1,e1,2021-07-26 08:00:00,app_open,"],
+    )
+    lenient = readers.read_csv_gz(spark, f"{scratch}/reordered", schemas.CLICKSTREAM_CSV).first()
+    assert lenient.eventType == "2021-07-26 08:00:00"
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        readers.read_csv_gz(spark, f"{scratch}/reordered", schemas.CLICKSTREAM_CSV, enforce_header=True).collect()
