@@ -132,3 +132,14 @@ def test_csv_header_check_rejects_reordered_columns(spark, scratch):
     assert lenient.eventType == "2021-07-26 08:00:00"
     with pytest.raises((PySparkException, Py4JJavaError)):
         readers.read_csv_gz(spark, f"{scratch}/reordered", schemas.CLICKSTREAM_CSV, enforce_header=True).collect()
+
+
+def test_command_line_run(spark, small_dir, scratch):
+    from clickpath.__main__ import main
+
+    clicks, purchases = f"{small_dir}/app_events.parquet", f"{small_dir}/purchase_records.parquet"
+    assert main(["run", "--clickstream", clicks, "--purchases", purchases, "--output-dir", f"{scratch}/out"]) == 0
+    for name in ("projection", "top_campaigns", "top_channels"):
+        assert os.path.isdir(f"{scratch}/out/{name}")
+    with pytest.raises(FileExistsError):
+        main(["top-campaigns", "--projection", f"{scratch}/out/projection", "--output", f"{scratch}/out/top_campaigns"])
