@@ -25,14 +25,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def raw_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw clickstream rows of the folder with the fixed raw schema."""
     return readers.read_raw_clickstream(spark, table_path(data_dir, config.APP_EVENTS))
 
 
 def raw_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw billing rows of the folder with the fixed raw schema."""
     return readers.read_raw_purchases(spark, table_path(data_dir, config.PURCHASE_RECORDS))
 
 
 def stored_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's stored projection, read as the metric jobs read it."""
     return readers.scan_projection(spark, table_path(data_dir, config.ATTRIBUTED_PURCHASES))
 
 
@@ -107,34 +110,42 @@ def attribution_rule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten campaigns by confirmed revenue in the stored projection."""
     return metrics.top_campaigns(stored_projection(spark, data_dir))
 
 
 def top_campaigns_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten campaigns as SQL over the stored projection (SQL null summation)."""
     return metrics.top_campaigns_sql(spark, stored_projection(spark, data_dir))
 
 
 def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed revenue of every campaign in the stored projection."""
     return metrics.campaign_revenue(stored_projection(spark, data_dir))
 
 
 def channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct purchasing sessions per campaign and channel."""
     return metrics.channel_sessions(stored_projection(spark, data_dir))
 
 
 def top_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly one leading channel per campaign."""
     return metrics.top_channel(stored_projection(spark, data_dir))
 
 
 def top_channels_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every jointly leading channel per campaign."""
     return metrics.top_channels_with_ties(stored_projection(spark, data_dir))
 
 
 def top_channels_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading channels with ties as SQL over the stored projection."""
     return metrics.top_channels_sql(spark, stored_projection(spark, data_dir))
 
 
 def unbeaten_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels no channel of an equal campaign beats; the null campaign keeps all."""
     return metrics.unbeaten_channels(stored_projection(spark, data_dir))
 
 
@@ -152,14 +163,17 @@ def top_campaigns_by_user_attribution(spark: SparkSession, data_dir: str) -> Dat
 
 
 def load_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed clickstream: times parsed, attributes decoded, every row kept."""
     return readers.load_clickstream(spark, table_path(data_dir, config.APP_EVENTS))
 
 
 def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed billing rows: purchase time parsed, every row kept."""
     return readers.load_purchases(spark, table_path(data_dir, config.PURCHASE_RECORDS))
 
 
 def scan_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored projection with uniform columns and times cut to seconds."""
     return stored_projection(spark, data_dir)
 
 
@@ -244,112 +258,139 @@ def purchase_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily purchases and confirmed revenue per channel."""
     return reports.daily_channel_revenue(stored_projection(spark, data_dir))
 
 
 def top_campaigns_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three campaigns with the most confirmed revenue on each day."""
     return reports.top_campaigns_per_day(stored_projection(spark, data_dir))
 
 
 def campaign_channel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed revenue by campaign and channel with subtotals and a total."""
     return reports.campaign_channel_rollup(stored_projection(spark, data_dir))
 
 
 def channel_revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed revenue per campaign in one column per known channel."""
     return reports.channel_revenue_pivot(stored_projection(spark, data_dir))
 
 
 def projection_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct purchases and confirmed revenue per day partition."""
     return reports.projection_partition_summary(stored_projection(spark, data_dir))
 
 
 def weekly_channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's share of distinct purchasing sessions per week."""
     return reports.weekly_channel_share(stored_projection(spark, data_dir))
 
 
 def hourly_purchase_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and confirmed revenue by weekday and hour."""
     return reports.hourly_purchase_heatmap(stored_projection(spark, data_dir))
 
 
 def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign days far above the trailing fourteen-day mean."""
     return reports.revenue_anomalies(stored_projection(spark, data_dir))
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of confirmed amounts per campaign."""
     return reports.approx_cost_quantiles(stored_projection(spark, data_dir))
 
 
 def campaign_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last open, active days and opens of every campaign."""
     return reports.campaign_activity_span(raw_clicks(spark, data_dir))
 
 
 def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users reached by each campaign through opens."""
     return reports.campaign_reach(raw_clicks(spark, data_dir))
 
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users per campaign (HyperLogLog++)."""
     return reports.approx_campaign_reach(raw_clicks(spark, data_dir))
 
 
 def cross_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users reached through both channels of each channel pair."""
     return reports.cross_channel_overlap(raw_clicks(spark, data_dir))
 
 
 def heavy_user_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users producing at least 1% of all clickstream rows."""
     return reports.heavy_user_detection(spark, raw_clicks(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day: rows, late rows and the worst lateness."""
     return reports.late_arrival_report(raw_clicks(spark, data_dir))
 
 
 def attribute_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute keys per event type, their distinct values, and undecodable text."""
     return reports.attribute_key_profile(raw_clicks(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per app session with its campaign, channel, span and counts."""
     return reports.session_summary(raw_clicks(spark, data_dir))
 
 
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions reaching search, view and purchase per campaign."""
     return reports.campaign_funnel(raw_clicks(spark, data_dir))
 
 
 def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay from session open to purchase events per campaign."""
     return reports.time_to_purchase(raw_clicks(spark, data_dir))
 
 
 def orphan_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose purchase events come before any open."""
     return reports.orphan_purchase_report(raw_clicks(spark, data_dir))
 
 
 def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement sessions split after thirty idle minutes."""
     return reports.inactivity_sessions(raw_clicks(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention by week of first activity."""
     return reports.cohort_retention(raw_clicks(spark, data_dir))
 
 
 def user_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value of each purchasing user."""
     return reports.user_rfm(raw_clicks(spark, data_dir), readers.type_purchases(raw_purchases(spark, data_dir)))
 
 
 def unmatched_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase ids seen only in the clickstream or only in billing."""
     return reports.unmatched_purchase_report(raw_clicks(spark, data_dir), raw_purchases(spark, data_dir))
 
 
 def duplicate_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase ids billed more than once and how their copies differ."""
     return reports.duplicate_purchase_report(raw_purchases(spark, data_dir))
 
 
 def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase credited to the user's first open."""
     return reports.first_touch_attribution(
         raw_clicks(spark, data_dir), readers.type_purchases(raw_purchases(spark, data_dir))
     )
 
 
 def user_journey_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels of the opens between consecutive purchases of each user."""
     return reports.user_journey_paths(raw_clicks(spark, data_dir))
 
 
@@ -361,22 +402,27 @@ def _billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed value split equally among the opens of the 30 days before."""
     return multitouch.linear_attribution(raw_clicks(spark, data_dir), _billing(spark, data_dir))
 
 
 def position_based_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """40/20/40 split of confirmed value among the opens before a purchase."""
     return multitouch.position_based_attribution(raw_clicks(spark, data_dir), _billing(spark, data_dir))
 
 
 def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed value split by a seven-day half-life over the opens before."""
     return multitouch.time_decay_attribution(spark, raw_clicks(spark, data_dir), _billing(spark, data_dir))
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel removal effects in a first-order Markov chain of journeys."""
     return multitouch.markov_channel_attribution(spark, raw_clicks(spark, data_dir))
 
 
 def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapley credit of conversions to channels over journey channel sets."""
     return multitouch.shapley_channel_attribution(raw_clicks(spark, data_dir))
 
 
@@ -384,6 +430,7 @@ def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign pairs with strongly overlapping audiences (MinHash estimate)."""
     return sketches.approx_campaign_overlap(raw_clicks(spark, data_dir))
 
 
@@ -398,10 +445,12 @@ def confirmation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five k-means user segments on activity features."""
     return models.user_segments(raw_clicks(spark, data_dir))
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fourteen-day confirmed revenue forecast per campaign."""
     return models.daily_revenue_forecast(stored_projection(spark, data_dir))
 
 
