@@ -1,0 +1 @@
+"""Structured Streaming versions of the jobs: sources, keyed state and maintained tables."""
