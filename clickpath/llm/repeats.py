@@ -28,11 +28,12 @@ empty table gives no rows.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.llm.runs import bounds, whole_groups
@@ -60,40 +61,43 @@ def _run_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mixed(runs)
 
 
-def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all strings of ``length`` bytes in ``data``."""
-    window = length - ANCHOR + 1
-    positions, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def anchors(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Positions of the anchors of all strings of ``length`` bytes.
+
+    ``data`` holds texts one after another, each up to one of ``ends``; strings
+    do not run across them.
+    """
+    within = np.ones(len(data), bool)
+    for end in ends.tolist():
+        within[max(end - length + 1, 0) : end] = False
+    window, low_bits = length - ANCHOR + 1, np.uint64((1 << 18) - 1)
+    positions = [np.zeros(0, np.int64)]
     for start in range(0, max(len(data) - length + 1, 0), _CHUNK):
-        part = data[start : start + _CHUNK + length - 1]
-        own = _run_hashes(part, ANCHOR)
+        own = _run_hashes(data[start : start + _CHUNK + length - 1], ANCHOR)
         # The position in the low bits makes the first of equal hashes the smallest.
-        lowest = (own & ~np.uint64((1 << 18) - 1)) | np.arange(len(own), dtype=np.uint64)
-        size = 1
+        lowest, size = (own & ~low_bits) | np.arange(len(own), dtype=np.uint64), 1
         while size * 2 <= window:
             lowest = np.minimum(lowest[:-size], lowest[size:])
             size *= 2
         if size < window:
-            rest = window - size
-            lowest = np.minimum(lowest[:-rest], lowest[rest:])
-        at = (lowest & np.uint64((1 << 18) - 1)).astype(np.int64)
-        # Windows move right, but the first of equal hashes can only move right too.
-        at = at[np.concatenate([[True], at[1:] != at[:-1]])]
-        positions.append(at + start)
-        hashes.append(own[at])
-    at, own = np.concatenate(positions), np.concatenate(hashes)
-    new = np.ones(len(at), bool)
-    new[1:] = at[1:] != at[:-1]
-    return at[new], own[new]
-
-
-def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping and touching spans joined, in order."""
+            lowest = np.minimum(lowest[: size - window], lowest[window - size :])
+        at = (lowest & low_bits).astype(np.int64)[within[start : start + len(lowest)]] + start
+        positions.append(at[np.diff(at, prepend=-1) != 0])
+    at = np.concatenate(positions)
+    return at[np.diff(at, prepend=-1) != 0]
+
+
+def merged_spans(
+    starts: np.ndarray, ends: np.ndarray, cuts: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping and touching spans joined, in order, but not across ``cuts``."""
     if not len(starts):
         return starts, ends
     order = np.argsort(starts, kind="stable")
     starts, reach = starts[order], np.maximum.accumulate(ends[order])
     first = np.concatenate([[True], starts[1:] > reach[:-1]])
+    if cuts is not None:
+        first[1:] |= np.diff(np.searchsorted(cuts, starts, "right")) > 0
     return starts[first], reach[np.append(np.flatnonzero(first)[1:] - 1, len(reach) - 1)]
 
 
@@ -180,62 +184,56 @@ _OCCURRENCES = (
 _SPANS = "doc_id long, copy int, start long, end long"
 
 
-def _context_reach(at: np.ndarray, total: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """How far the strings of an anchor reach before and after its start."""
-    return np.minimum(at, length - ANCHOR), np.minimum(total - at, length)
-
-
 def _find_anchors(length: int):
     """Anchors of each document; copies settled in the task come as spans with ``before`` -1."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
-        powers = np.concatenate([[1], np.full(2 * length, _FACTOR, np.uint64)]).astype(np.uint64)
-        powers = np.multiply.accumulate(powers)
         for batch in batches:
-            parts = []
-            for doc_id, copy, text in zip(
-                batch["doc_id"].to_pylist(), batch["copy"].to_pylist(), batch["text"], strict=True
-            ):
-                data = np.frombuffer(text.as_buffer(), np.uint8) if len(text.as_py()) else b""
-                if len(data) < length:
-                    continue
-                at, own = anchors(data, length)
-                before, after = _context_reach(at, len(data), length)
+            for part in _slices(batch):
+                texts = part["text"].to_pylist()
+                data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([*map(len, texts)])
+                at = anchors(data, ends, length)
+                text = np.searchsorted(ends, at, "right")
+                first_byte = ends[text] - np.array([len(t) for t in texts])[text]
+                # A context reaches as far as the strings of an anchor do.
+                before = np.minimum(at - first_byte, length - ANCHOR)
+                after = np.minimum(ends[text] - at, length)
+                own = _range_hashes(data, at, at + ANCHOR)
                 context = _range_hashes(data, at - before, at + after)
-                context = mixed(context ^ (before * 1024 + after).astype(np.uint64)) ^ own
-                parts.append((own, context, doc_id, copy, at, before, after))
-            if not parts:
-                continue
-            sizes = [len(p[0]) for p in parts]
-            own, context, at, before, after = (
-                np.concatenate([p[i] for p in parts]) for i in (0, 1, 4, 5, 6)
-            )
-            doc_id = np.repeat(np.array([p[2] for p in parts]), sizes)
-            copy = np.repeat(np.array([p[3] for p in parts]), sizes)
-            keys, first = np.unique(context, return_index=True)
-            fresh = np.zeros(len(context), bool)
-            fresh[first[~np.isin(keys, seen, assume_unique=True)]] = True
-            seen = np.union1d(seen, keys)
-            yield _occurrences(
-                own[fresh], context[fresh], doc_id[fresh], copy[fresh], at[fresh],
-                before[fresh], after[fresh],
-            )
-            spans, edges = [], np.cumsum([0, *sizes])
-            for part, first, last in zip(parts, edges, edges[1:], strict=False):
-                settled = np.flatnonzero(~fresh[first:last]) + first
-                starts, ends = merged_spans(
-                    (at - before)[settled], (at + after)[settled]
+                context = mixed(context ^ mixed((before * 4096 + after).astype(np.uint64)))
+
+                keys, first = np.unique(context, return_index=True)
+                fresh = np.zeros(len(at), bool)
+                fresh[first[~np.isin(keys, seen, assume_unique=True)]] = True
+                seen = np.union1d(seen, keys)
+                doc_id, copy = part["doc_id"].to_numpy(), part["copy"].to_numpy()
+                yield _occurrences(
+                    own[fresh], context[fresh], doc_id[text[fresh]], copy[text[fresh]],
+                    (at - first_byte)[fresh], before[fresh], after[fresh],
+                )
+                # Texts follow each other, so spans of different ones never overlap.
+                starts, stops = merged_spans((at - before)[~fresh], (at + after)[~fresh], ends)
+                text = np.searchsorted(ends, starts, "right")
+                first_byte = ends[text] - np.array([len(t) for t in texts])[text]
+                # Any key will do for these: they only pass through.
+                key = mixed((starts + doc_id[text] * 1_000_003).astype(np.uint64))
+                yield _occurrences(
+                    key, key, doc_id[text], copy[text], starts - first_byte,
+                    np.full(len(starts), -1), stops - starts,
                 )
-                spans.append((np.full(len(starts), part[2]), np.full(len(starts), part[3]), starts, ends))
-            doc_id, copy, starts, ends = (np.concatenate(c) for c in zip(*spans, strict=True))
-            # Any key will do for these: they only pass through.
-            key = mixed((starts * 31 + doc_id).astype(np.uint64))
-            yield _occurrences(key, key, doc_id, copy, starts, np.full(len(starts), -1), ends - starts)
 
     return find
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, a few megabytes of text at a time."""
+    sizes = np.cumsum([len(text.as_buffer()) for text in batch["text"]])
+    edges = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, 1 << 22)))
+    for first, last in zip(edges, [*edges[1:], batch.num_rows], strict=True):
+        yield batch.slice(first, last - first)
+
+
 def _occurrences(anchor, context, doc_id, copy, at, before, after) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [
@@ -251,22 +249,31 @@ def _occurrences(anchor, context, doc_id, copy, at, before, after) -> pa.RecordB
     )
 
 
+@functools.lru_cache(maxsize=1)
+def _weights(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash factor and of its inverse."""
+    both = []
+    for factor in (_FACTOR, pow(_FACTOR, -1, 1 << 64)):
+        powers = np.full(size, factor, np.uint64)
+        powers[0] = 1
+        both.append(np.multiply.accumulate(powers))
+    return both[0], both[1]
+
+
 def _range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of the bytes of each range; ranges are in order and at most a few hundred bytes."""
+    """Hash of the bytes of each range; starts ascend and ranges are shorter than a chunk."""
     hashes = np.zeros(len(starts), np.uint64)
-    step = 4096
-    for i in range(0, len(starts), step):
-        first, last = int(starts[i]), int(ends[i : i + step].max())
-        factors = np.full(last - first, _FACTOR, np.uint64)
-        factors[0] = 1
-        # Prefix sums weighted by powers; the inverse power moves a range to the origin.
-        weights = np.multiply.accumulate(factors)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[data[first:last]] * weights)])
-        factors[1:] = np.uint64(pow(_FACTOR, -1, 1 << 64))
-        back = np.multiply.accumulate(factors)
-        a, b = starts[i : i + step] - first, ends[i : i + step] - first
-        hashes[i : i + step] = (sums[b] - sums[a]) * back[a]
-    return hashes
+    weights, back = _weights(2 * _CHUNK)
+    for first in range(0, len(data), _CHUNK):
+        i, j = np.searchsorted(starts, [first, first + _CHUNK])
+        if i == j:
+            continue
+        part = _BYTES[data[first : first + 2 * _CHUNK]]
+        # Sums weighted by powers; the inverse power moves a range to the origin.
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(part * weights[: len(part)])])
+        a, b = starts[i:j] - first, ends[i:j] - first
+        hashes[i:j] = (sums[b] - sums[a]) * back[a]
+    return mixed(hashes)
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,6 +313,8 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ):
             data = text.as_py()
             for o in found:
+                if o["copy"] != copy:
+                    continue
                 at = o["at"]
                 left, right = data[at - o["before"] : at][::-1], data[at : at + o["after"]]
                 row = (o["anchor"], doc_id, copy, at, left, right)
@@ -352,8 +361,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text with its repeats merged and cut out."""
     for batch in batches:
         texts, removed, spans = [], [], []
-        for text, found in zip(batch["text"], batch["spans"], strict=True):
-            data, found = text.as_py(), found.as_py() or []
+        for copy, text, found in zip(
+            batch["copy"].to_pylist(), batch["text"], batch["spans"], strict=True
+        ):
+            data = text.as_py()
+            found = [s for s in found.as_py() or [] if s["copy"] == copy]
             starts, ends = merged_spans(
                 np.array([s["start"] for s in found], np.int64),
                 np.array([s["end"] for s in found], np.int64),
@@ -374,35 +386,16 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tell rows that repeat an id apart; rows come sorted by id."""
-    held, copy = None, 0
-    for batch in batches:
-        ids = batch["doc_id"].to_numpy()
-        copies = np.zeros(len(ids), np.int32)
-        for i in np.flatnonzero(ids == np.concatenate([[held], ids[:-1]])):
-            copies[i] = (copies[i - 1] if i else copy) + 1
-        if len(ids):
-            held, copy = ids[-1], copies[-1]
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(copies), batch["text"]], ["doc_id", "copy", "text"]
-        )
-
-
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, n_bytes, n_removed``, the removed ``spans``, and the bytes ``kept``."""
     # Dealt out by document once: each step that reads texts uses the same exchange.
-    texts = (
-        docs.select(
-            F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"),
-            F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"),
-        )
-        .repartition("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(_number, "doc_id long, copy int, text binary")
-    )
+    texts = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"),
+    ).withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
     found = (
-        texts.mapInArrow(_find_anchors(length), _OCCURRENCES)
+        texts.select("doc_id", "copy", "text")
+        .mapInArrow(_find_anchors(length), _OCCURRENCES)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_settle, _OCCURRENCES)
@@ -412,11 +405,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     open_anchors = (
         found.where("before >= 0")
-        .groupBy("doc_id", "copy")
-        .agg(F.collect_list(F.struct("anchor", "at", "before", "after")).alias("found"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("copy", "anchor", "at", "before", "after")).alias("found"))
     )
     shared = (
-        texts.join(open_anchors, ["doc_id", "copy"])
+        texts.join(open_anchors, "doc_id")
         .select("doc_id", "copy", "text", "found")
         .mapInArrow(_contexts, _CONTEXTS)
         .repartition("anchor")
@@ -425,12 +418,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     spans = (
         settled.union(shared)
-        .groupBy("doc_id", "copy")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("copy", "start", "end")).alias("spans"))
     )
     return (
-        texts.join(spans, ["doc_id", "copy"], "left")
-        .select("doc_id", "text", "spans")
+        texts.join(spans, "doc_id", "left")
+        .select("doc_id", "copy", "text", "spans")
         .mapInArrow(
             _remove,
             "doc_id long, n_bytes long, n_removed long, "
