@@ -44,6 +44,8 @@ from clickpath.llm.words import hash_words, joined, mixed
 
 THRESHOLD = 80
 COUNTERS = 1 << 16
+# Bits that remember which words the lines of the second round have.
+SLOTS = 1 << 22
 _AT_ONCE = 1 << 22
 
 
@@ -129,9 +131,42 @@ def word_frequencies(docs: DataFrame) -> np.ndarray:
 _PREFIX = "word int, doc_id long, line int, size int, place int, low long, high long"
 
 
-def _prefixes(docs: DataFrame, frequencies: np.ndarray, threshold: int) -> DataFrame:
-    """A row for each prefix word of each line, the lines of a task with equal sets merged."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
+def _by_rarity(words: np.ndarray, edges: np.ndarray, frequencies: np.ndarray, threshold: int):
+    """Each line's words, rarest first: order, line and place of each, and whether it is prefix."""
+    sizes = np.diff(edges)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((words, frequencies[_counter(words)], owner))
+    place = np.arange(len(owner)) - edges[owner]
+    prefix = sizes - -(-threshold * sizes // 100) + 1
+    return order, owner, place, place < prefix[owner]
+
+
+def _met_words(lines: DataFrame, frequencies: np.ndarray, threshold: int) -> np.ndarray:
+    """A bitmap of the prefix words of ``lines`` (``words``), of a fixed size."""
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(w.as_buffer(), np.uint64) for w in batch["words"]]
+            if sets:
+                words, edges = np.concatenate(sets), np.cumsum([0, *map(len, sets)])
+                order, _, _, prefix = _by_rarity(words, edges, frequencies, threshold)
+                found = np.unique((words[order][prefix] & np.uint64(SLOTS - 1)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(found)], ["slot"])
+
+    met = np.zeros(SLOTS, bool)
+    rows = lines.select("words").mapInArrow(slots, "slot int").distinct().toPandas()
+    met[rows["slot"].to_numpy(np.int64)] = True
+    return met
+
+
+def _prefixes(
+    docs: DataFrame, frequencies: np.ndarray, threshold: int, met: np.ndarray | None = None
+) -> DataFrame:
+    """A row for each prefix word of each line, the lines of a task with equal sets merged.
+
+    With ``met``, only for words whose bit is set there.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((frequencies, met))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Of equal sets in a task the earliest is enough: the others are exact copies.
@@ -154,18 +189,20 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray, threshold: int) -> DataF
                 seen = np.insert(seen, at[~known], keys[~known])
                 seen_in = np.insert(seen_in, at[~known], doc_ids[~known])
 
-                sizes = lines.sizes
-                owner = np.repeat(np.arange(len(lines)), sizes)
-                order = np.lexsort((lines.words, shared.value[_counter(lines.words)], owner))
-                place = np.arange(len(owner)) - lines.edges[owner]
-                prefix = sizes - -(-threshold * sizes // 100) + 1
+                frequencies, met = shared.value
+                sizes, ranked = lines.sizes, _by_rarity(
+                    lines.words, lines.edges, frequencies, threshold
+                )
+                order, owner, place, prefix = ranked
                 # Parity bitmaps: each word flips one of 128 bits.
                 bit = (lines.words >> np.uint64(8)).astype(np.int64) & 127
                 one = np.left_shift(np.uint64(1), (bit & 63).astype(np.uint64))
                 low = np.bitwise_xor.reduceat(np.where(bit < 64, one, 0), lines.edges[:-1])
                 high = np.bitwise_xor.reduceat(np.where(bit < 64, 0, one), lines.edges[:-1])
 
-                taken = (place < prefix[owner]) & fresh[owner]
+                taken = prefix & fresh[owner]
+                if met is not None:
+                    taken &= met[(lines.words[order] & np.uint64(SLOTS - 1)).astype(np.int64)]
                 line = owner[taken]
                 columns = [
                     (lines.words[order][taken] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32),
@@ -264,10 +301,14 @@ def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(per_doc, "doc_id").mapInArrow(sets, "doc_id long, line int, words binary")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
-    """Lines of ``pairs`` that really match their earlier partner."""
+def _sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Word sets of all lines in ``pairs``."""
     ends = pairs.select("doc_id", "line").union(pairs.select("by_doc", "by_line")).distinct()
-    sets = stored(_word_sets(docs, ends), "line-words")
+    return stored(_word_sets(docs, ends), "line-words")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Lines of ``pairs`` that really match their earlier partner."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -320,7 +361,8 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         .select("doc_id", "line")
     )
 
-    prefixes = _prefixes(docs, word_frequencies(docs), threshold)
+    frequencies = word_frequencies(docs)
+    prefixes = _prefixes(docs, frequencies, threshold)
     pairs = stored(
         prefixes.repartition("word")
         .sortWithinPartitions("word")
@@ -328,14 +370,16 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         .distinct(),
         "line-pairs",
     )
-    near = stored(_verified(docs, pairs, threshold), "near-lines")
+    sets = _sets_of(docs, pairs)
+    near = stored(_verified(pairs, sets, threshold), "near-lines")
     failed = stored(
         pairs.select("doc_id", "line").distinct().join(near, ["doc_id", "line"], "left_anti"),
         "failed-lines",
     )
     found = exact.union(near)
     if not failed.isEmpty():
-        words = _prefixes(docs, word_frequencies(docs), threshold)
+        met = _met_words(sets.join(failed, ["doc_id", "line"]), frequencies, threshold)
+        words = _prefixes(docs, frequencies, threshold, met)
         marked = words.join(failed.withColumn("wanted", F.lit(True)), ["doc_id", "line"], "left")
         rest = (
             marked.withColumn("wanted", F.coalesce("wanted", F.lit(False)))
@@ -345,7 +389,8 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
             .distinct()
             .join(pairs, ["doc_id", "line", "by_doc", "by_line"], "left_anti")
         )
-        found = found.union(_verified(docs, stored(rest, "line-pairs"), threshold))
+        rest = stored(rest, "line-pairs")
+        found = found.union(_verified(rest, _sets_of(docs, rest), threshold))
     return found.distinct()
 
 
