@@ -27,10 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PROJECTIONS = 40
-COLLISIONS = 22
-# Width of a window for radius 1: a projected distance within 1.25 has a probability of 0.79.
-HALF_WIDTH = 1.25
-FIRST_RADIUS, GROWTH = 0.1, 1.3
+COLLISIONS = 20
+# Half the width of a window for radius 1: what is that near falls into it with a
+# probability of 0.58.
+HALF_WIDTH = 0.8
+FIRST_RADIUS, GROWTH = 0.7, 1.2
 BLOCK, TILE = 8192, 2048
 
 
@@ -52,30 +53,46 @@ def search_block(vectors: np.ndarray, queries: np.ndarray, k: int, seed: int = 7
     arrays = np.take_along_axis(values.T, order, axis=1)
     query_lengths = np.sqrt((queries * queries).sum(axis=1))
     centres = ((queries / query_lengths[:, None]) @ lines).T
-    found: list[tuple[np.ndarray, np.ndarray]] = [None] * len(queries)
-    searching, radius = np.arange(len(queries)), FIRST_RADIUS
-    while len(searching):
-        wide = HALF_WIDTH * radius
-        low = [np.searchsorted(a, c[searching] - wide) for a, c in zip(arrays, centres)]
-        high = [np.searchsorted(a, c[searching] + wide, "right") for a, c in zip(arrays, centres)]
-        rest = []
-        for at, query in enumerate(searching):
-            if radius < 2:
-                counts = np.zeros(len(vectors), np.int16)
-                for line in range(PROJECTIONS):
-                    counts[order[line, low[line][at] : high[line][at]]] += 1
-                near = np.flatnonzero(counts >= COLLISIONS)
-            else:
-                near = np.arange(len(vectors))
-            cosine = (vectors[near] * queries[query]).sum(axis=1)
-            cosine /= lengths[near] * query_lengths[query]
+    radii = FIRST_RADIUS * GROWTH ** np.arange(np.ceil(np.log(2 / FIRST_RADIUS) / np.log(GROWTH)))
+    # Window edges of every array, radius and query.
+    edges = [
+        np.stack(
+            [np.searchsorted(a, c - HALF_WIDTH * radii[:, None]) for a, c in zip(arrays, centres)]
+        ),
+        np.stack(
+            [
+                np.searchsorted(a, c + HALF_WIDTH * radii[:, None], "right")
+                for a, c in zip(arrays, centres)
+            ]
+        ),
+    ]
+    found = []
+    for query, direction in enumerate(queries):
+        counts = np.zeros(len(vectors), np.int64)
+        cosine = np.full(len(vectors), -np.inf)
+        low, high = (side[:, :, query].tolist() for side in edges)
+        seen = [(window[0], window[0]) for window in low]
+        for at, radius in enumerate(radii):
+            # A wider window only adds what lies on both sides of the last one.
+            added = []
+            for line, (first, last) in enumerate(seen):
+                wider = low[line][at], high[line][at]
+                added += [order[line, wider[0] : first], order[line, last : wider[1]]]
+                seen[line] = wider
+            counts += np.bincount(np.concatenate(added), minlength=len(vectors))
+            near = np.flatnonzero((counts >= COLLISIONS) & (cosine == -np.inf))
+            cosine[near] = (vectors[near] * direction).sum(axis=1)
+            cosine[near] /= lengths[near] * query_lengths[query]
             # On the unit sphere a distance r is a cosine of 1 - r * r / 2.
             # One more than k: the query itself may be among them.
-            if radius >= 2 or (cosine >= 1 - radius * radius / 2).sum() > k:
-                found[query] = near, cosine
-            else:
-                rest.append(query)
-        searching, radius = np.array(rest, np.int64), radius * GROWTH
+            if np.count_nonzero(cosine >= 1 - radius * radius / 2) > k:
+                break
+        else:
+            near = np.flatnonzero(cosine == -np.inf)
+            cosine[near] = (vectors[near] * direction).sum(axis=1)
+            cosine[near] /= lengths[near] * query_lengths[query]
+        near = np.flatnonzero(cosine > -np.inf)
+        found.append((near, cosine[near]))
     return found
 
 
