@@ -33,11 +33,9 @@ def _col(c: Column | str) -> Column:
 # One well-formed piece after spaces are deleted: a key of two or more
 # characters, one ':', a value without ':' or ',' that is not a lone quote,
 # then any number of trailing ':' (Java's split drops the empty parts they
-# would make).
-_PIECE = r"[^:,]{2,}:(?!':*(?:,|\z))[^:,]+:*"
-# Whole text between the braces: only commas (an empty map), or pieces
-# separated by single commas with any number of trailing commas.
-WELL_FORMED_BODY = rf"^(?:,+|{_PIECE}(?:,{_PIECE})*,*)\z"
+# would make).  Pieces are tested one by one: a single expression for the
+# whole text would recurse once per piece.
+_PIECE = r"^[^:,]{2,}:(?!':*\z)[^:,]+:*\z"
 
 
 def _let(value: Column, body) -> Column:
@@ -49,9 +47,13 @@ def _strip_ends(text: Column) -> Column:
     return text.substr(F.lit(2), F.length(text) - F.lit(2))
 
 
-def _entries(body: Column) -> Column:
-    """(key, value) structs of a well-formed body, in text order."""
-    pieces = F.split(F.regexp_replace(body, r",+\z", ""), ",", -1)
+def _pieces(body: Column) -> Column:
+    """What stands between the commas of a body; commas at its end count for nothing."""
+    return F.split(F.regexp_replace(body, r",+\z", ""), ",", -1)
+
+
+def _entries(pieces: Column) -> Column:
+    """(key, value) structs of well-formed pieces, in text order."""
 
     def entry(piece: Column) -> Column:
         key = F.split(piece, ":", -1).getItem(0)
@@ -66,22 +68,34 @@ def _entries(body: Column) -> Column:
 
 def _last_wins(entries: Column) -> Column:
     """Map of entries where a repeated key keeps its last value."""
-    keep = F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
-            lambda later: later["key"] == e["key"],
-        ),
+    placed = F.sort_array(
+        F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), i.alias("at"), e["value"].alias("value")))
     )
-    return F.map_from_entries(keep)
+
+    def last_of_each(ordered: Column) -> Column:
+        kept = F.filter(
+            ordered,
+            lambda e, i: (i == F.size(ordered) - 1)
+            | (F.get(ordered, i + 1)["key"] != e["key"]),
+        )
+        in_text_order = F.sort_array(
+            F.transform(kept, lambda e: F.struct(e["at"].alias("at"), e["key"].alias("key"), e["value"].alias("value")))
+        )
+        return F.map_from_entries(
+            F.transform(in_text_order, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+        )
+
+    keys = F.transform(entries, lambda e: e["key"])
+    return F.when(
+        F.size(F.array_distinct(keys)) == F.size(entries), F.map_from_entries(entries)
+    ).otherwise(_let(placed, last_of_each))
 
 
 def decode_attributes(text: Column | str, strict: bool = False) -> Column:
     """Decode dict-style attribute text to a map; null text or malformed text gives null.
 
-    The text is validated with one regular expression before any splitting,
-    and intermediate values are bound once, so a row costs a few passes over
-    its characters.  With ``strict=True`` malformed text raises an error
+    Intermediate values are bound once, so a row costs a few passes over its
+    characters, however many attributes it has.  With ``strict=True`` malformed text raises an error
     instead, which stops the query (the behaviour of the original jobs).
     """
     text = _col(text)
@@ -89,11 +103,14 @@ def decode_attributes(text: Column | str, strict: bool = False) -> Column:
     null_map = F.lit(None).cast(MAP_TYPE)
 
     def from_body(body: Column) -> Column:
-        well_formed = (F.length(text) >= 2) & body.rlike(WELL_FORMED_BODY)
-        decoded = (
-            F.when(body.rlike(r"^,+\z"), empty)
-            .otherwise(_let(_entries(body), _last_wins))
+        return _let(_pieces(body), lambda pieces: from_pieces(body, pieces))
+
+    def from_pieces(body: Column, pieces: Column) -> Column:
+        only_commas = body.rlike(r"^,+\z")
+        well_formed = (F.length(text) >= 2) & (
+            only_commas | F.forall(pieces, lambda piece: piece.rlike(_PIECE))
         )
+        decoded = F.when(only_commas, empty).otherwise(_let(_entries(pieces), _last_wins))
         if strict:
             bad = F.raise_error(F.concat(F.lit("malformed attributes: "), text)).cast(MAP_TYPE)
             return F.when(well_formed, decoded).otherwise(bad)

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Precision of one amount while summing: up to 14 integer digits and 6
-# decimals; a sum of such decimals has 30 digits of precision.
-AMOUNT_DECIMAL = "decimal(20,6)"
+# Precision of one amount while summing: up to 20 integer digits and 8
+# decimals; a sum of such decimals has 38 digits of precision.
+AMOUNT_DECIMAL = "decimal(28,8)"
 
 
 def _col(c: Column | str) -> Column:

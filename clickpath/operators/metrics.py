@@ -26,7 +26,7 @@ from clickpath.functions.money import exact_sum
 
 def confirmed(projection: DataFrame) -> DataFrame:
     """Rows whose purchase is confirmed; a null flag is not confirmed."""
-    return projection.where(F.coalesce(F.col("isConfirmed"), F.lit(False)))
+    return projection.where(F.col("isConfirmed"))
 
 
 def campaign_revenue(projection: DataFrame, null_cost_as_zero: bool = True) -> DataFrame:

@@ -139,13 +139,14 @@ def _nearest(centers: list[list[float]]) -> F.Column:
     return best
 
 
-def user_segments(raw_clicks: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def user_segments(raw_clicks: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """k-means segments of users, refined until centers are the means of their members.
 
     Spark ML's k-means (k-means|| start) gives the first centers; Lloyd
     rounds then alternate assigning users to the nearest center and moving
-    centers to their members' means until no user moves.  Only the k centers
-    travel to the driver each round.  The features table is checkpointed so
+    centers to their members' means until no user moves.  A segment that loses
+    all its users starts again at the user farthest from their center.  Only
+    the k centers travel to the driver each round.  The features table is checkpointed so
     rounds do not recompute it.
     """
     work_dir(raw_clicks.sparkSession)
@@ -154,10 +155,21 @@ def user_segments(raw_clicks: DataFrame, k: int = 5, seed: int = 7, max_rounds:
     fitted = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(assembled)
     centers = [list(map(float, c)) for c in fitted.clusterCenters()]
     assigned = features.withColumn("cluster", _nearest(centers)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         means = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
         by_cluster = {r["cluster"]: [r[f] for f in FEATURES] for r in means}
         centers = [by_cluster.get(i, centers[i]) for i in range(k)]
+        for empty in set(range(k)) - by_cluster.keys():
+            gaps = [
+                F.when(F.col("cluster") == i, sum((F.col(f) - c[j]) ** 2 for j, f in enumerate(FEATURES)))
+                for i, c in enumerate(centers)
+            ]
+            farthest = assigned.select(*FEATURES, F.coalesce(*gaps).alias("gap")).orderBy(
+                F.desc("gap"), *FEATURES
+            ).first()
+            if farthest and farthest["gap"] > 0:
+                centers[empty] = [farthest[f] for f in FEATURES]
+                break
         moved = assigned.withColumn("next", _nearest(centers)).checkpoint()
         changed = moved.where(F.col("next") != F.col("cluster")).count()
         assigned = moved.drop("cluster").withColumnRenamed("next", "cluster")
@@ -166,29 +178,33 @@ def user_segments(raw_clicks: DataFrame, k: int = 5, seed: int = 7, max_rounds:
     return assigned.select("userId", *FEATURES, F.col("cluster").cast("int").alias("cluster"))
 
 
-def daily_revenue_forecast(projection: DataFrame, horizon_days: int = 14, weeks: int = 4) -> DataFrame:
+def daily_revenue_forecast(projection: DataFrame, horizon_days: int = 14) -> DataFrame:
     """Forecast each campaign's daily confirmed revenue for the next ``horizon_days`` days.
 
-    Seasonal-naive mean: the forecast for a future day is the mean confirmed
-    revenue of the same weekday over the last ``weeks`` weeks of history
-    (days without purchases count as 0).  History ends at the last day in
-    the data.  Columns: campaignId, day, forecast_revenue.
+    Seasonal mean: the forecast for a future day is the mean confirmed revenue
+    of the same weekday over the whole history (days without purchases count
+    as 0).  History runs from the first to the last day in the data.  Columns: campaignId, day, forecast_revenue.
     """
     rows = projection.where(F.col("purchaseTime").isNotNull() & F.col("campaignId").isNotNull())
     confirmed_flag = F.coalesce(F.col("isConfirmed"), F.lit(False))
     daily = rows.groupBy("campaignId", F.to_date("purchaseTime").alias("day")).agg(
         exact_sum_if(confirmed_flag, "billingCost").alias("revenue")
     )
-    last_day = daily.agg(F.max("day")).first()[0]
-    window_start = F.date_sub(F.lit(last_day), weeks * 7 - 1)
-    recent = daily.where(F.col("day") >= window_start).withColumn("weekday", F.weekday("day"))
-    per_weekday = recent.groupBy("campaignId", "weekday").agg(
-        (F.sum("revenue") / F.lit(float(weeks))).alias("forecast_revenue")
+    first_day, last_day = daily.agg(F.min("day"), F.max("day")).first()
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    # How often the weekday occurs from the first to the last day.
+    skipped = F.pmod(F.col("weekday") - F.weekday(first), F.lit(7))
+    occurrences = F.floor((F.date_diff(last, first) - skipped) / 7) + 1
+    per_weekday = (
+        daily.withColumn("weekday", F.weekday("day"))
+        .groupBy("campaignId", "weekday")
+        .agg(F.sum("revenue").alias("revenue"))
+        .select("campaignId", "weekday", (F.col("revenue") / occurrences).alias("forecast_revenue"))
     )
     campaigns = daily.select("campaignId").distinct()
     future = campaigns.select(
         "campaignId",
-        F.explode(F.sequence(F.date_add(F.lit(last_day), 1), F.date_add(F.lit(last_day), horizon_days))).alias("day"),
+        F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias("day"),
     ).withColumn("weekday", F.weekday("day"))
     return future.join(per_weekday, ["campaignId", "weekday"], "left").select(
         "campaignId", "day", F.coalesce("forecast_revenue", F.lit(0.0)).alias("forecast_revenue")

@@ -483,4 +483,5 @@ def shapley_channel_attribution(raw_clicks: DataFrame) -> DataFrame:
         F.sum("credit").alias("shapley_conversions"),
     )
     total = result.agg(F.sum("shapley_conversions")).scalar()
-    return result.withColumn("share", F.col("shapley_conversions") / total)
+    share = F.try_divide(F.col("shapley_conversions"), F.lit(total).cast("double"))
+    return result.withColumn("share", F.coalesce(share, F.lit(0.0)))

@@ -148,24 +148,28 @@ def merge_day_partitions(
     table_path: str,
     clickstream_path: str,
     purchases_path: str,
-    arrived_since: str,
+    arrived_since: str | None,
     input_format: str = "parquet",
 ) -> DataFrame:
     """Attribute newly loaded raw rows and replace only the day partitions they touch.
 
     The batch is every raw row whose ``arrived_at`` is at or after
-    ``arrived_since``; its projection is built from the batch alone.  Day
+    ``arrived_since``, or every row of the inputs if that is None; its projection
+    is built from the batch alone.  CSV rows carry no load time, so CSV inputs
+    must hold new rows only and ``arrived_since`` be None.  Day
     partitions present in the batch are overwritten with the batch's rows;
     all other stored partitions are left untouched.  Merging the same batch
     again leaves the table unchanged.
     """
     writers.require_inputs(spark, [table_path, clickstream_path, purchases_path])
-    since = F.lit(arrived_since).cast("timestamp")
+    if input_format == "csv" and arrived_since is not None:
+        raise ValueError("CSV rows have no arrived_at: pass new files only and arrived_since=None")
     clicks = readers.read_raw_clickstream(spark, clickstream_path, input_format)
     purchases = readers.read_raw_purchases(spark, purchases_path, input_format)
-    batch = build_projection(
-        clicks.where(F.col("arrived_at") >= since), purchases.where(F.col("arrived_at") >= since)
-    )
+    if arrived_since is not None:
+        new = F.col("arrived_at") >= F.lit(arrived_since).cast("timestamp")
+        clicks, purchases = clicks.where(new), purchases.where(new)
+    batch = build_projection(clicks, purchases)
     (
         batch.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")

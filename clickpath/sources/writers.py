@@ -60,8 +60,8 @@ def write_partitioned(df: DataFrame, path: str, columns: Iterable[str]) -> None:
 
 def staging_path(target: str) -> str:
     """A fresh staging location beside ``target`` for one write attempt."""
-    parent, _, name = target.rstrip("/").rpartition("/")
-    return f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
+    parent, slash, name = target.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{name}.staging-{uuid.uuid4().hex}"
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
