@@ -38,6 +38,8 @@ from clickpath.llm.byte_bpe import byte_pair_encoder, tokenizer_file
 CONTEXTS = (1024, 512, 256)
 STEP_TOKENS = 64 * 1024
 GROUP = 50_000
+# Pieces that carry their ids are packed in smaller groups, of some 20 MB.
+GROUP_WITH_IDS = 5_000
 END_ID = 0
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, row long"
@@ -166,8 +168,8 @@ def place_pieces(
 
 def pack_documents(docs: DataFrame, tokenizer: bytes, with_ids: bool = False) -> DataFrame:
     """Whole documents to packed pieces; with ``with_ids`` each carries its token ids."""
-    pieces = token_pieces(docs, tokenizer, with_ids=with_ids)
-    return place_pieces(stored(pieces, "token-pieces"))
+    pieces = stored(token_pieces(docs, tokenizer, with_ids=with_ids), "token-pieces")
+    return place_pieces(pieces, group=GROUP_WITH_IDS if with_ids else GROUP)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
