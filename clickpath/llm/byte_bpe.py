@@ -43,7 +43,6 @@ class BytePairEncoder:
 
     def __init__(self, content: bytes):
         import tiktoken
-        from tokenizers import Tokenizer
 
         model = json.loads(content)
         special = {t["content"]: t["id"] for t in model["added_tokens"]}
@@ -53,11 +52,18 @@ class BytePairEncoder:
             for piece, rank in model["model"]["vocab"].items()
             if piece not in special
         }
-        self._exact = Tokenizer.from_str(content.decode())
+        self._content = content
         self._fast = tiktoken.Encoding(
             "byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special
         )
 
+    @functools.cached_property
+    def _exact(self):
+        """The defining tokenizer, which takes much memory and is often not needed."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self._content.decode())
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, without added special tokens."""
         if _BEYOND_LATIN.search(text):

@@ -46,7 +46,7 @@ THRESHOLD = 80
 COUNTERS = 1 << 16
 # Bits that remember which words the lines of the second round have.
 SLOTS = 1 << 22
-_AT_ONCE = 1 << 22
+_AT_ONCE = 1 << 20
 
 
 class Lines:
@@ -88,16 +88,17 @@ class Lines:
 
 
 def _grouped(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Lines]]:
-    """The lines of a batch, a few megabytes at a time, and the ids of their documents."""
-    ids, texts = batch["doc_id"].to_numpy(), batch["text"].cast(pa.binary()).to_pylist()
-    start = 0
-    while start < len(texts):
-        end, total = start, 0
-        while end < len(texts) and (end == start or total < _AT_ONCE):
-            total += len(texts[end] or b"")
-            end += 1
-        yield ids[start:end], Lines(texts[start:end])
-        start = end
+    """The lines of a batch, about a megabyte at a time, and the ids of their documents."""
+    ids, texts, total = [], [], 0
+    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()), strict=True):
+        ids.append(doc_id)
+        texts.append(text.as_py())
+        total += len(texts[-1] or b"")
+        if total >= _AT_ONCE:
+            yield np.array(ids, np.int64), Lines(texts)
+            ids, texts, total = [], [], 0
+    if ids:
+        yield np.array(ids, np.int64), Lines(texts)
 
 
 def _counter(words: np.ndarray) -> np.ndarray:

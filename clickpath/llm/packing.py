@@ -56,7 +56,8 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, row = byte_pair_encoder(tokenizer).encode, 0
-        for batch in batches:
+        # A few documents at a time: their ids take more room than their texts.
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
             rows, ids = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 tokens = np.append(encode(text.as_py() or ""), np.uint32(END_ID)).astype("<u4")
