@@ -27,11 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PROJECTIONS = 40
-COLLISIONS = 20
+COLLISIONS = 22
 # Half the width of a window for radius 1: what is that near falls into it with a
-# probability of 0.58.
-HALF_WIDTH = 0.8
-FIRST_RADIUS, GROWTH = 0.7, 1.2
+# probability of 0.79.
+HALF_WIDTH = 1.25
+FIRST_RADIUS, GROWTH = 0.1, 1.3
 BLOCK, TILE = 8192, 2048
 
 
