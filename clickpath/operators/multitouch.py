@@ -15,8 +15,9 @@ could have millions of such pairs.  Instead:
   running open counts at two query points;
 * linear and position-based credit are range additions over that range,
   done with a difference array and a running sum over open numbers;
-* time-decay credit uses exponentially weighted running sums over time:
-  backwards for each conversion's normaliser, forwards for each open's credit.
+* time-decay credit uses exponentially weighted running sums within blocks of
+  time as long as the lookback, for each conversion's weights and each open's
+  credit.
 
 All running sums use the chunked scan, so the work stays balanced however
 active one user is.
@@ -32,6 +33,7 @@ from clickpath.functions.money import exact_sum
 from clickpath.operators.metrics import confirmed
 from clickpath.operators.scan import ordered_scan, time_chunk
 from clickpath.operators.sessions import ORDER, used_events, with_attributes
+from clickpath.session import fresh_path
 
 LOOKBACK_SECONDS = 30 * 24 * 3600
 HALF_LIFE_SECONDS = 7 * 24 * 3600
@@ -225,6 +227,71 @@ def position_based_attribution(
     return _credit_opens(opens, diffs)
 
 
+def _decayed_sums(
+    rows: DataFrame, probes: DataFrame, values: list[str], lookback: int, half_life: int
+) -> DataFrame:
+    """For each probe, the sum of decayed ``values`` over the rows at most ``lookback`` before it.
+
+    ``rows`` (userId, at, values) and ``probes`` (userId, at) lie on a line of
+    whole seconds; a row ``d`` seconds before a probe counts 2^(-d / half_life).
+    Returns userId, at, the sums and ``met``, the number of rows found; probes
+    that meet none are left out.
+
+    The line is cut into blocks one second longer than the lookback, so a
+    probe reaches into its own block, of which it needs all rows before it,
+    and the block before, of which it needs the last rows.  Both are running
+    sums within one block, one forwards and one backwards, with weights
+    relative to the block's start.  Nothing is subtracted, and distant events
+    do not matter.
+    """
+    width = lookback + 1
+    block = F.floor(F.col("at") / F.lit(width))
+    start = F.col("block") * F.lit(width)
+
+    def decay(seconds):
+        return F.pow(F.lit(2.0), seconds / F.lit(float(half_life)))
+
+    def sides(df: DataFrame, kind: int, own, back, amounts: list) -> DataFrame:
+        side = F.explode(F.array(own, back)).alias("side")
+        return df.select("userId", "at", side, *amounts).select(
+            "userId", "at", "side.*", F.lit(kind).alias("kind"), *values, "met"
+        )
+
+    def side(back: bool, of_block, position):
+        return F.struct(
+            F.lit(back).alias("back"),
+            of_block.cast("long").alias("block"),
+            position.cast("long").alias("position"),
+        )
+
+    at = F.col("at")
+    weight = decay(at - block * F.lit(width))
+    points = sides(
+        rows, 0, side(False, block, at), side(True, block, -at),
+        [*[(F.col(v) * weight).alias(v) for v in values], F.lit(1).cast("long").alias("met")],
+    )
+    asked = sides(
+        probes, 1, side(False, block, at), side(True, block - 1, F.lit(lookback) - at),
+        [*[F.lit(0.0).alias(v) for v in values], F.lit(0).cast("long").alias("met")],
+    )
+    scanned = ordered_scan(
+        points.unionByName(asked),
+        ["userId", "back", "block"],
+        [F.col("position"), F.col("kind")],
+        F.floor(F.col("position") / F.lit(config.DEFAULT_CHUNK_SECONDS)),
+        sums={f"sum_{v}": F.col(v) for v in [*values, "met"]},
+    )
+    return (
+        scanned.where(F.col("kind") == 1)
+        .groupBy("userId", "at")
+        .agg(
+            *[F.sum(F.col(f"sum_{v}") * decay(start - at)).alias(v) for v in values],
+            F.sum("sum_met").alias("met"),
+        )
+        .where("met > 0")
+    )
+
+
 def time_decay_attribution(
     spark: SparkSession,
     raw_clicks: DataFrame,
@@ -234,91 +301,42 @@ def time_decay_attribution(
 ) -> DataFrame:
     """Credit touches in proportion to 2^(-age / half_life), normalised per conversion.
 
-    With e(o) = 2^((t_o - A) / h) for a fixed anchor A, a touch's share of a
-    conversion is e(o) / Z(c), Z(c) being the sum of e over the conversion's
-    touches.  Z comes from a forward running sum of e over opens; an open's
-    credit is e(o) times a backward running sum of V / Z over the conversions
-    at or after it within the lookback.  Both directions add terms in
-    growing order of size, so differences of running sums stay precise.
+    A conversion's weights are added up over its touches; an open's credit is
+    the decayed sum of value over weight of the conversions that follow it
+    within the lookback.  The second sum is the first one with time reversed.
     """
     events = used_events(raw_clicks)
-    anchor = events.agg(F.min(_seconds("eventTime"))).first()[0] or 0
-    weight = F.pow(F.lit(2.0), (_seconds("eventTime") - F.lit(anchor)) / F.lit(float(half_life)))
-    conversions = conversion_groups(events, purchases_typed)
-    opens_raw = events.where(F.col("isOpen"))
-
-    # Z(c) = E(t_c) - E(t_c - lookback - 1), E(x) = sum of e over opens up to x.
-    probes = conversions.select("userId", F.col("eventTime").alias("convTime"))
-    forward = (
-        opens_raw.select("userId", "eventTime", F.lit(0).alias("kind"), weight.alias("e"),
-                         F.lit(None).cast("timestamp").alias("convTime"), F.lit(None).cast("string").alias("probe"))
-        .unionByName(probes.select("userId", F.col("convTime").alias("eventTime"), F.lit(1).alias("kind"),
-                                   F.lit(0.0).alias("e"), "convTime", F.lit("hi").alias("probe")))
-        .unionByName(probes.select(
-            "userId",
-            F.timestamp_seconds(_seconds("convTime") - F.lit(lookback + 1)).alias("eventTime"),
-            F.lit(1).alias("kind"), F.lit(0.0).alias("e"), "convTime", F.lit("lo").alias("probe")))
-    )
-    scanned = ordered_scan(
-        forward, ["userId"], [F.col("eventTime"), F.col("kind")],
-        time_chunk("eventTime", config.DEFAULT_CHUNK_SECONDS), sums={"E": F.col("e")},
-    )
-    z = (
-        scanned.where(F.col("probe").isNotNull())
-        .groupBy("userId", F.col("convTime").alias("eventTime"))
-        .pivot("probe", ["lo", "hi"]).agg(F.max("E"))
-        .select("userId", "eventTime", (F.col("hi") - F.col("lo")).alias("Z"))
-    )
-    weighted = conversions.join(z, ["userId", "eventTime"]).where(F.col("Z") > 0).select(
-        "userId", "eventTime", (F.col("V") / F.col("Z")).alias("gv"), (F.col("K") / F.col("Z")).alias("gk"),
-        F.lit(1).cast("long").alias("g1"),
-    )
-
-    # Open credit = e(o) * (S(t_o) - S(t_o + lookback + 1)), S(x) = sum over conversions at or after x.
-    opens = with_attributes(opens_raw).groupBy("userId", "eventTime", "campaignId", "channelId").agg(
-        F.count(F.lit(1)).alias("m")
-    )
-    open_times = opens.select("userId", F.col("eventTime").alias("openTime")).distinct()
-    backward = (
-        weighted.select("userId", "eventTime", F.lit(0).alias("kind"), "gv", "gk", "g1",
-                        F.lit(None).cast("timestamp").alias("openTime"), F.lit(None).cast("string").alias("probe"))
-        .unionByName(open_times.select("userId", F.col("openTime").alias("eventTime"), F.lit(1).alias("kind"),
-                                       F.lit(0.0).alias("gv"), F.lit(0.0).alias("gk"),
-                                       F.lit(0).cast("long").alias("g1"), "openTime", F.lit("at").alias("probe")))
-        .unionByName(open_times.select(
-            "userId", F.timestamp_seconds(_seconds("openTime") + F.lit(lookback + 1)).alias("eventTime"),
-            F.lit(1).alias("kind"), F.lit(0.0).alias("gv"), F.lit(0.0).alias("gk"),
-            F.lit(0).cast("long").alias("g1"), "openTime", F.lit("after").alias("probe")))
-    )
-    descending = ordered_scan(
-        backward, ["userId"], [-_seconds("eventTime"), F.col("kind")],
-        -F.floor(_seconds("eventTime") / F.lit(config.DEFAULT_CHUNK_SECONDS)),
-        sums={"Sv": F.col("gv"), "Sk": F.col("gk"), "S1": F.col("g1")},
+    conversions = conversion_groups(events, purchases_typed).select(
+        "userId", _seconds("eventTime").alias("at"), "V", "K"
+    )
+    opens = (
+        with_attributes(events.where("isOpen"))
+        .groupBy("userId", _seconds("eventTime").alias("at"), "campaignId", "channelId")
+        .agg(F.count(F.lit(1)).cast("double").alias("opens"))
+    )
+    path = fresh_path(spark, "opens")
+    opens.write.parquet(path)
+    opens = spark.read.schema(opens.schema).parquet(path)
+
+    weights = _decayed_sums(
+        opens, conversions.select("userId", "at"), ["opens"], lookback, half_life
+    ).select("userId", "at", F.col("opens").alias("weight"))
+    shares = conversions.join(weights, ["userId", "at"]).select(
+        "userId",
+        (-F.col("at")).alias("at"),
+        (F.col("V") / F.col("weight")).cast("double").alias("revenue"),
+        (F.col("K") / F.col("weight")).cast("double").alias("conversions"),
     )
-    answers = (
-        descending.where(F.col("probe").isNotNull())
-        .groupBy("userId", F.col("openTime").alias("eventTime"))
+    times = opens.select("userId", (-F.col("at")).alias("at")).distinct()
+    credits = _decayed_sums(shares, times, ["revenue", "conversions"], lookback, half_life)
+    return (
+        opens.join(credits.withColumn("at", -F.col("at")), ["userId", "at"])
+        .groupBy("campaignId", "channelId")
         .agg(
-            F.max(F.when(F.col("probe") == "at", F.col("Sv"))).alias("v_at"),
-            F.max(F.when(F.col("probe") == "after", F.col("Sv"))).alias("v_after"),
-            F.max(F.when(F.col("probe") == "at", F.col("Sk"))).alias("k_at"),
-            F.max(F.when(F.col("probe") == "after", F.col("Sk"))).alias("k_after"),
-            F.max(F.when(F.col("probe") == "at", F.col("S1"))).alias("c_at"),
-            F.max(F.when(F.col("probe") == "after", F.col("S1"))).alias("c_after"),
+            F.sum(F.col("opens") * F.col("revenue")).alias("credited_revenue"),
+            F.sum(F.col("opens") * F.col("conversions")).alias("credited_conversions"),
         )
     )
-    e_open = weight
-    touching = opens.join(answers, ["userId", "eventTime"]).where(F.col("c_at") > F.col("c_after"))
-    credited = touching.select(
-        "campaignId",
-        "channelId",
-        (F.col("m") * e_open * (F.col("v_at") - F.col("v_after"))).alias("r"),
-        (F.col("m") * e_open * (F.col("k_at") - F.col("k_after"))).alias("k"),
-    )
-    return credited.groupBy("campaignId", "channelId").agg(
-        F.sum("r").alias("credited_revenue"), F.sum("k").alias("credited_conversions")
-    )
-
 
 
 # --- journeys: Markov removal effects and Shapley values ----------------------------

@@ -4,24 +4,23 @@ Sessionization and attribution need, for every event, running totals over
 the same user's earlier events ("how many opens so far") and the last value
 of something ("the most recent open").  The direct form is a window
 ``partitionBy(user).orderBy(time)``, which sends every event of a user to one
-task.  One shared test device or bot can own a large share of all rows, so
-that task would hold a large share of the data.
-
-:func:`ordered_scan` computes the same columns in two levels:
-
-1. Each key's rows are cut into chunks by a column that never decreases
-   along the order (a time bucket).  A grouped aggregate gives one row per
-   ``(key, chunk)`` with the chunk's totals and last values; it is
-   pre-aggregated in every task, so it moves one row per chunk and task.
-2. A window over that small table gives each chunk the totals of all earlier
-   chunks of its key, and an equi-join on ``(key, chunk)`` attaches them to
-   the rows.
-3. A window partitioned by ``(key, chunk)`` computes running values inside
-   each chunk, in parallel, and adds the carried totals.
-
-The rows are shuffled once, by ``(key, chunk)``, for both the join and the
-window.  Results are exact and do
-not depend on the chunk width, which only bounds the work of one task.
+task.  That suits nearly all users, but one shared test device or bot can own
+a large share of all rows.
+
+:func:`ordered_scan` first counts the rows of every key.  Keys with no more
+rows than a task should hold take the plain window.  The rows of the others
+are cut into chunks by a column that never decreases along the order (a time
+bucket):
+
+1. one grouped aggregate gives a row per ``(key, chunk)`` with the chunk's
+   totals, last and first values;
+2. a window over that small table gives each chunk what all earlier chunks of
+   its key add up to, and an equi-join attaches it to the rows;
+3. a window partitioned by ``(key, chunk)`` computes running values inside
+   each chunk, in parallel, and adds what was carried.
+
+Results are exact and depend neither on the chunk width nor on the number of
+rows from which a key is cut; both only bound the work of one task.
 """
 
 from __future__ import annotations
@@ -29,6 +28,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpath.session import fresh_path
+
+# Keys with more rows than this are scanned in chunks.
+ROWS_PER_TASK = 2_000_000
+# At most so many keys are scanned in chunks, which bounds the list of them:
+# no more keys than this can each hold more than this fraction of all rows.
+MOST_CHUNKED_KEYS = 50_000
+
 
 def time_chunk(ts: Column | str, chunk_seconds: int) -> Column:
     """Chunk number of a timestamp: whole ``chunk_seconds`` spans since the epoch."""
@@ -36,6 +43,19 @@ def time_chunk(ts: Column | str, chunk_seconds: int) -> Column:
     return F.floor(F.unix_seconds(ts.cast("timestamp")) / F.lit(int(chunk_seconds)))
 
 
+def _large_keys(df: DataFrame, key: list[str], rows_per_task: int) -> DataFrame | None:
+    """Keys with more rows than a task should hold, or None if there are none."""
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__rows"))
+    total, largest = counts.agg(F.sum("__rows"), F.max("__rows")).first()
+    limit = max(rows_per_task, (total or 0) // MOST_CHUNKED_KEYS)
+    if (largest or 0) <= limit:
+        return None
+    path = fresh_path(df.sparkSession, "large-keys")
+    found = counts.where(F.col("__rows") > limit).select(*key)
+    found.write.parquet(path)
+    return df.sparkSession.read.schema(found.schema).parquet(path)
+
+
 def ordered_scan(
     df: DataFrame,
     key: list[str],
@@ -45,9 +65,12 @@ def ordered_scan(
     lasts: dict[str, Column] | None = None,
     lasts_before: dict[str, Column] | None = None,
     firsts: dict[str, Column] | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add running sums, last and first non-null values over each key's rows in order.
 
+    Counting the keys is a Spark job of its own, run when this is called.
+
     Args:
         df: input rows.
         key: columns whose rows are scanned together (for example the user).
@@ -57,90 +80,72 @@ def ordered_scan(
         chunk: a column that never decreases along ``order`` within a key,
             such as :func:`time_chunk` of the leading time column.
         sums: output name -> numeric column; the output is the sum over the
-            key's rows up to and including the row.
+            key's rows up to and including the row, nulls counting as 0.
         lasts: output name -> column; the output is the last non-null value
             over the key's rows up to and including the row.
         lasts_before: like ``lasts`` but over the rows strictly before.
         firsts: output name -> column; the output is the first non-null value
             over the key's rows up to and including the row.
+        rows_per_task: keys with more rows than this are scanned in chunks.
 
     Returns:
-        ``df`` with one extra column per entry of ``sums``, ``lasts`` and
-        ``lasts_before``.
+        ``df`` with one extra column per entry of ``sums``, ``lasts``,
+        ``lasts_before`` and ``firsts``.
     """
-    sums = sums or {}
-    lasts = lasts or {}
-    lasts_before = lasts_before or {}
-    firsts = firsts or {}
-    ck = "__chunk"
-    staged = df.withColumn(ck, chunk)
-    for name, value in sums.items():
-        staged = staged.withColumn(f"__v_{name}", value)
-    for name, value in {**lasts, **lasts_before, **firsts}.items():
-        staged = staged.withColumn(f"__v_{name}", value)
-
-    parts = [*key, ck]
-    order_key = F.struct(*order)
-
-    # One row per (key, chunk): the chunk's totals and its last non-null
-    # values.  Grouped aggregates, so each task sends one row per chunk it
-    # holds and the rows themselves are not shuffled for it.  Sums use hash
-    # aggregation over all rows; last values only read the rows that have a
-    # value (for sessions: the opens).
-    summary = staged.groupBy(*parts).agg(
-        F.count(F.lit(1)).alias("__rows"), *[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in sums]
+    sums, firsts = sums or {}, firsts or {}
+    lasts, lasts_before = lasts or {}, lasts_before or {}
+    latest = {**lasts, **lasts_before}
+    zero = {n: F.lit(0).cast(value_type(df, value)) for n, value in sums.items()}
+    staged = df.withColumns({f"__v_{n}": v for n, v in {**sums, **latest, **firsts}.items()})
+
+    def running(rows: DataFrame, parts: list[str], carried: bool) -> DataFrame:
+        ordered = Window.partitionBy(*parts).orderBy(*order)
+        upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+        before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+        outputs = {}
+        for n in sums:
+            outputs[n] = F.coalesce(F.sum(f"__v_{n}").over(upto), zero[n])
+            if carried:
+                outputs[n] += F.coalesce(F.col(f"__o_{n}"), zero[n])
+        for n in latest:
+            outputs[n] = F.last(f"__v_{n}", ignorenulls=True).over(upto if n in lasts else before)
+            if carried:
+                outputs[n] = F.coalesce(outputs[n], F.col(f"__o_{n}"))
+        for n in firsts:
+            outputs[n] = F.first(f"__v_{n}", ignorenulls=True).over(upto)
+            if carried:
+                outputs[n] = F.coalesce(F.col(f"__o_{n}"), outputs[n])
+        return rows.withColumns(outputs).select(*df.columns, *sums, *latest, *firsts)
+
+    large = _large_keys(df, key, rows_per_task)
+    if large is None:
+        return running(staged, key, carried=False)
+
+    # The list of large keys is bounded by MOST_CHUNKED_KEYS.
+    large = F.broadcast(large)
+    parts = [*key, "__chunk"]
+    chunked = staged.withColumn("__chunk", chunk).join(large, key, "left_semi")
+    position = F.struct(*order)
+    summary = chunked.groupBy(*parts).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in sums],
+        *[
+            pick(f"__v_{n}", F.when(F.col(f"__v_{n}").isNotNull(), position)).alias(f"__t_{n}")
+            for pick, names in ((F.max_by, latest), (F.min_by, firsts))
+            for n in names
+        ],
     )
-    for n in {**lasts, **lasts_before}:
-        v = F.col(f"__v_{n}")
-        last_values = staged.where(v.isNotNull()).groupBy(*parts).agg(
-            F.max_by(v, order_key).alias(f"__t_{n}")
-        )
-        summary = summary.join(last_values, on=parts, how="left")
-    for n in firsts:
-        v = F.col(f"__v_{n}")
-        first_values = staged.where(v.isNotNull()).groupBy(*parts).agg(
-            F.min_by(v, order_key).alias(f"__t_{n}")
-        )
-        summary = summary.join(first_values, on=parts, how="left")
-    earlier = Window.partitionBy(*key).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         *parts,
         *[F.sum(f"__t_{n}").over(earlier).alias(f"__o_{n}") for n in sums],
-        *[
-            F.last(f"__t_{n}", ignorenulls=True).over(earlier).alias(f"__o_{n}")
-            for n in {**lasts, **lasts_before}
-        ],
+        *[F.last(f"__t_{n}", ignorenulls=True).over(earlier).alias(f"__o_{n}") for n in latest],
         *[F.first(f"__t_{n}", ignorenulls=True).over(earlier).alias(f"__o_{n}") for n in firsts],
     )
-
-    # The carried values join the rows before the chunk window, so the rows
-    # are shuffled once, by (key, chunk), for both the join and the window.
-    # A shuffled hash join (the small carried table is the build side) keeps
-    # the rows' shuffle independent of the summary, so both run at once, and
-    # the window then sorts each partition once.
-    joined = staged.join(carried.hint("shuffle_hash"), on=parts, how="inner")
-    ordered = Window.partitionBy(*parts).orderBy(*order)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    outputs = {}
-    for n, value in sums.items():
-        zero = F.lit(0).cast(value_type(df, value))
-        outputs[n] = F.sum(f"__v_{n}").over(upto) + F.coalesce(F.col(f"__o_{n}"), zero)
-    for n in lasts:
-        outputs[n] = F.coalesce(
-            F.last(f"__v_{n}", ignorenulls=True).over(upto), F.col(f"__o_{n}")
-        )
-    for n in lasts_before:
-        outputs[n] = F.coalesce(
-            F.last(f"__v_{n}", ignorenulls=True).over(before), F.col(f"__o_{n}")
-        )
-    for n in firsts:
-        outputs[n] = F.coalesce(
-            F.col(f"__o_{n}"), F.first(f"__v_{n}", ignorenulls=True).over(upto)
-        )
-    result = joined.withColumns(outputs)
-    internal = [c for c in result.columns if c.startswith("__")]
-    return result.drop(*internal)
+    return running(staged.join(large, key, "left_anti"), key, carried=False).unionByName(
+        running(chunked.join(carried, parts), parts, carried=True)
+    )
 
 
 def value_type(df: DataFrame, value: Column) -> str:

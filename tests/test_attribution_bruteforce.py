@@ -91,6 +91,26 @@ def test_multi_touch_matches_brute_force(spark, brute, name):
     assert converted == pytest.approx(sum(v[1] for v in exp.values()))
 
 
+def test_time_decay_is_exact_beside_distant_events(spark):
+    # Made-up users: one with an event of 1970, one whose open is a second too old to count.
+    raw = clicks(
+        spark,
+        [
+            open_("old", "o0", t("00:00:10", "1970-01-01"), 9, "Z"),
+            open_("a", "o1", t("08:00:00", "2023-11-01"), 1, "A"),
+            buy("a", "b1", t("08:00:00", "2023-12-01"), "1"),
+            buy("a", "b2", t("08:00:01", "2023-12-01"), "2"),
+            open_("b", "o2", t("09:00:00", "2023-11-05"), 1, "B"),
+            buy("b", "b3", t("09:00:00", "2023-11-06"), "3"),
+        ],
+    )
+    bills = readers.type_purchases(
+        billing(spark, [(str(i), "2023-12-01 09:00:00", 100.0, True) for i in (1, 2, 3)])
+    )
+    got = {r.channelId: (r[2], r[3]) for r in multitouch.time_decay_attribution(spark, raw, bills).collect()}
+    assert got == {"A": pytest.approx((100, 1)), "B": pytest.approx((100, 1))}
+
+
 def test_markov_steps_match_brute_force(spark, brute):
     raw, _, _ = brute
     ev = with_attributes(used_events(raw)).select("userId", *ORDER, "isOpen", "channelId").toPandas()

@@ -23,8 +23,9 @@ def rows(spark):
     return spark.createDataFrame(data, "k string, t long, tie int, v int")
 
 
-@pytest.mark.parametrize("width", [1, 97, 5000, 10**9])
-def test_matches_plain_window(spark, rows, width):
+@pytest.mark.parametrize(("width", "rows_per_task"), [(1, 0), (97, 0), (5000, 1), (97, 100), (1, 10**6)])
+def test_matches_plain_window(spark, rows, width, rows_per_task):
+    # With 100 rows a task only "hot", which owns most rows, is scanned in chunks.
     order = [F.col("t"), F.col("tie"), F.col("v")]
     chunk = F.floor(F.col("t") / F.lit(width))
     got = ordered_scan(
@@ -33,6 +34,7 @@ def test_matches_plain_window(spark, rows, width):
         lasts={"last": F.col("v")},
         lasts_before={"prev": F.col("v")},
         firsts={"first": F.col("v")},
+        rows_per_task=rows_per_task,
     )
     w = Window.partitionBy("k").orderBy(*order)
     expected = rows.select(
@@ -47,5 +49,14 @@ def test_matches_plain_window(spark, rows, width):
 
 def test_only_last_values_keeps_every_row(spark, rows):
     got = ordered_scan(rows, ["k"], [F.col("t"), F.col("tie"), F.col("v")], F.floor(F.col("t") / 7),
-                       lasts={"last": F.when(F.col("v") > 8, F.col("v"))})
+                       lasts={"last": F.when(F.col("v") > 8, F.col("v"))}, rows_per_task=0)
     assert got.count() == rows.count()
+
+
+def test_ordinary_keys_are_read_once(spark, rows, tmp_path):
+    path = str(tmp_path / "rows")
+    rows.write.parquet(path)
+    got = ordered_scan(spark.read.parquet(path), ["k"], [F.col("t"), F.col("tie"), F.col("v")],
+                       F.floor(F.col("t") / 7), sums={"s": F.col("v")}, lasts={"last": F.col("v")})
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
