@@ -29,6 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,39 +50,41 @@ _PLACED = (
 )
 
 
-def token_pieces(
-    docs: DataFrame, tokenizer: bytes, longest: int = CONTEXTS[0], with_ids: bool = False
-) -> DataFrame:
-    """Documents as token pieces of at most ``longest`` ids, with ``ids`` on request."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, row = byte_pair_encoder(tokenizer).encode, 0
-        # A few documents at a time: their ids take more room than their texts.
-        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
-            rows, ids = [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                tokens = np.append(encode(text.as_py() or ""), np.uint32(END_ID)).astype("<u4")
-                for start in range(0, len(tokens), longest):
-                    piece = tokens[start : start + longest]
-                    rows.append(
-                        (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(tokens), row)
-                    )
-                    if with_ids:
-                        ids.append(piece.astype(np.int32))
-                    row += 1
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] or [
-                pa.array([], pa.int64())
-            ] * 6
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "row"]
-            if with_ids:
-                columns.append(pa.array(ids, pa.list_(pa.int32())))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    schema = _PIECES + (", ids array<int>" if with_ids else "")
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        cut, schema
-    )
+def _cut(
+    batches: Iterator[pa.RecordBatch], tokenizer: bytes, longest: int, with_ids: bool
+) -> Iterator[pa.RecordBatch]:
+    """Token pieces of ``doc_id, text`` rows."""
+    encode, row = byte_pair_encoder(tokenizer).encode, 0
+    # A few documents at a time: their ids take more room than their texts.
+    for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
+        rows, ids = [], []
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+            tokens = np.append(encode(text.as_py() or ""), np.uint32(END_ID)).astype("<u4")
+            for start in range(0, len(tokens), longest):
+                piece = tokens[start : start + longest]
+                rows.append(
+                    (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(tokens), row)
+                )
+                if with_ids:
+                    ids.append(piece.astype(np.int32))
+                row += 1
+        columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] or [
+            pa.array([], pa.int64())
+        ] * 6
+        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "row"]
+        if with_ids:
+            columns.append(pa.array(ids, pa.list_(pa.int32())))
+            names.append("ids")
+        yield pa.RecordBatch.from_arrays(columns, names)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def token_pieces(docs: DataFrame, tokenizer: bytes, longest: int = CONTEXTS[0]) -> DataFrame:
+    """Documents as token pieces of at most ``longest`` ids."""
+    return _texts(docs).mapInArrow(lambda b: _cut(b, tokenizer, longest, False), _PIECES)
 
 
 def fill_sequences(
@@ -132,6 +135,21 @@ def deal_steps(context: np.ndarray, cost: np.ndarray, step_tokens: int) -> np.nd
     return step
 
 
+def _places(
+    lengths: np.ndarray, first: int, contexts: tuple[int, ...], step_tokens: int
+) -> dict[str, np.ndarray]:
+    """Where pieces of one group go; its sequences and steps are numbered from ``first``."""
+    sequence, offset, sizes = fill_sequences(lengths, contexts)
+    cost = np.bincount(sequence, lengths.astype(float) ** 2)
+    steps = deal_steps(sizes, cost, step_tokens)
+    return {
+        "sequence_id": first + sequence,
+        "offset": offset,
+        "context": sizes[sequence].astype(np.int32),
+        "step_id": first + steps[sequence],
+    }
+
+
 def place_pieces(
     pieces: DataFrame,
     contexts: tuple[int, ...] = CONTEXTS,
@@ -143,34 +161,67 @@ def place_pieces(
     ``pieces`` is a stored table: it is counted first and read again.
     """
     groups = max(1, -(-pieces.count() // group))
+    names = [field.split()[0] for field in _PLACED.split(", ")]
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["doc_id", "start", "row"], ignore_index=True)
         first = int(frame["pack"].iloc[0]) << 32
-        sequence, offset, sizes = fill_sequences(frame["length"].to_numpy(), contexts)
-        cost = np.bincount(sequence, frame["length"].to_numpy().astype(float) ** 2)
-        steps = deal_steps(sizes, cost, step_tokens)
-        frame = frame.drop(columns=["pack", "row"])
         return frame.assign(
-            sequence_id=first + sequence,
-            offset=offset,
-            context=sizes[sequence].astype(np.int32),
-            step_id=first + steps[sequence],
+            **_places(frame["length"].to_numpy(), first, contexts, step_tokens)
         )[names]
 
-    schema = _PLACED + (", ids array<int>" if "ids" in pieces.columns else "")
-    names = [field.split()[0] for field in schema.split(", ")]
     return (
         pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "start", "row"), F.lit(groups)))
         .groupBy("pack")
-        .applyInPandas(pack, schema)
+        .applyInPandas(pack, _PLACED)
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer: bytes, with_ids: bool = False) -> DataFrame:
-    """Whole documents to packed pieces; with ``with_ids`` each carries its token ids."""
-    pieces = stored(token_pieces(docs, tokenizer, with_ids=with_ids), "token-pieces")
-    return place_pieces(pieces, group=GROUP_WITH_IDS if with_ids else GROUP)
+def pack_documents(docs: DataFrame, tokenizer: bytes) -> DataFrame:
+    """Whole documents to packed pieces, without their token ids."""
+    return place_pieces(stored(token_pieces(docs, tokenizer), "token-pieces"))
+
+
+def pack_token_ids(
+    docs: DataFrame,
+    tokenizer: bytes,
+    contexts: tuple[int, ...] = CONTEXTS,
+    step_tokens: int = STEP_TOKENS,
+    group: int = GROUP_WITH_IDS,
+) -> DataFrame:
+    """Whole documents to packed pieces that carry their token ``ids``.
+
+    Ids are bulky, so they are not shuffled: pieces are packed in the task that
+    cuts them, in groups of about ``group``.  Only the last sequences of a group
+    are padded.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Partitions and their groups have ranges of numbers of their own.
+        first = TaskContext.get().partitionId() << 40
+        held, waiting = [], 0
+
+        def placed() -> pa.RecordBatch:
+            pieces = pa.Table.from_batches(held).drop_columns("row").combine_chunks()
+            # Copies of a document lie side by side; they should not share a sequence.
+            pieces = pieces.take(np.random.default_rng(first).permutation(len(pieces)))
+            found = _places(pieces["length"].to_numpy(), first, contexts, step_tokens)
+            ids = pieces["ids"]
+            pieces = pieces.drop_columns("ids")
+            for name, values in found.items():
+                pieces = pieces.append_column(name, pa.array(values))
+            return pieces.append_column("ids", ids).combine_chunks().to_batches()[0]
+
+        for pieces in _cut(batches, tokenizer, contexts[0], True):
+            held.append(pieces)
+            waiting += len(pieces)
+            if waiting >= group:
+                yield placed()
+                first, held, waiting = first + waiting, [], 0
+        if waiting:
+            yield placed()
+
+    return _texts(docs).mapInArrow(pack, _PLACED + ", ids array<int>")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

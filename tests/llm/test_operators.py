@@ -124,7 +124,7 @@ def test_one_of_each_group_stays(odd):
 def test_packing_keeps_every_token_once(corpus):
     rows, docs = corpus
     content = tokenizer_file("byte_bpe_50k.json")
-    pieces = packing.pack_documents(docs, content, with_ids=True).toPandas()
+    pieces = packing.pack_token_ids(docs, content, group=50).toPandas()
     encode = byte_pair_encoder(content).encode
     for doc_id, own in pieces.groupby("doc_id"):
         text = next(r[1] for r in rows if r[0] == doc_id) or ""
@@ -237,5 +237,6 @@ def test_odd_and_empty_tables(spark, odd):
         assert repeats.without_repeats(docs).count() == rows
         assert near_duplicates.groups(docs).count() == rows
         assert packing.pack_documents(docs, content).count() == rows
+        assert packing.pack_token_ids(docs, content).count() == rows
         assert mixing.mix(docs).columns == docs.columns
         assert unigram.with_token_count(docs, (("▁", -1.0), ("a", -2.0))).count() == rows
