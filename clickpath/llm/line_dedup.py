@@ -105,28 +105,35 @@ def _counter(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(48)).astype(np.int64) % COUNTERS
 
 
-def word_frequencies(docs: DataFrame) -> np.ndarray:
-    """In how many lines the words of each counter occur."""
+def counted_lines(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The set of words of every line, and in how many lines the words of each counter occur.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Both come from one reading of the texts: a row with a ``doc_id`` is a line, one
+    without is a task's count of a counter.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
+
+        def rows(words, doc_id, line) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.int64()), pa.array(doc_id, pa.int64()), pa.array(line, pa.int64())],
+                ["words", "doc_id", "line"],
+            )
+
         for batch in batches:
-            for _, lines in _grouped(batch):
+            for ids, lines in _grouped(batch):
                 counts += np.bincount(_counter(lines.words), minlength=COUNTERS)
+                yield rows(lines.keys(), ids[lines.text], lines.number)
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), pa.array(counts[used])], ["counter", "lines"]
-        )
+        yield rows(used, [None] * len(used), counts[used])
 
-    rows = (
-        docs.mapInArrow(count, "counter long, lines long")
-        .groupBy("counter")
-        .agg(F.sum("lines").alias("lines"))
-        .toPandas()
-    )
+    found = stored(docs.mapInArrow(read, "words long, doc_id long, line long"), "lines")
+    counted = found.where("doc_id IS NULL").groupBy("words").agg(F.sum("line").alias("lines")).toPandas()
     frequencies = np.zeros(COUNTERS, np.int64)
-    frequencies[rows["counter"].to_numpy(np.int64)] = rows["lines"].to_numpy(np.int64)
-    return frequencies
+    frequencies[counted["words"].to_numpy(np.int64)] = counted["lines"].to_numpy(np.int64)
+    lines = found.where("doc_id IS NOT NULL").withColumn("line", F.col("line").cast("int"))
+    return lines, frequencies
 
 
 _PREFIX = "word int, doc_id long, line int, size int, place int, low long, high long"
@@ -338,19 +345,7 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         "doc_id IS NOT NULL"
     )
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, lines in _grouped(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(lines.keys()),
-                        pa.array(ids[lines.text]),
-                        pa.array(lines.number.astype(np.int32)),
-                    ],
-                    ["words", "doc_id", "line"],
-                )
-
-    copies = stored(docs.mapInArrow(keyed, "words long, doc_id long, line int"), "lines")
+    copies, frequencies = counted_lines(docs)
     firsts = (
         copies.groupBy("words")
         .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
@@ -362,7 +357,6 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         .select("doc_id", "line")
     )
 
-    frequencies = word_frequencies(docs)
     prefixes = _prefixes(docs, frequencies, threshold)
     pairs = stored(
         prefixes.repartition("word")
