@@ -213,10 +213,12 @@ def ingest_clickstream(
     raw = readers.read_raw_clickstream(spark, clickstream_path, input_format)
     clean = quality.clean_events(raw)
     rejected = quality.quarantined_events(raw)
-    writers.write_atomically(
-        spark, clean_path, lambda loc: writers.write_partitioned(clean, loc, ["event_date"])
-    )
-    writers.write_atomically(spark, quarantine_path, lambda loc: writers.write_parquet(rejected, loc))
+    # Both tables are complete before either becomes visible.
+    staged_clean, staged_rejected = map(writers.staging_path, (clean_path, quarantine_path))
+    writers.write_partitioned(clean, staged_clean, ["event_date"])
+    writers.write_parquet(rejected, staged_rejected)
+    writers.publish(spark, staged_rejected, quarantine_path)
+    writers.publish(spark, staged_clean, clean_path)
     clean_schema = clean.schema
     return (
         spark.read.schema(clean_schema).parquet(clean_path),

@@ -28,6 +28,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath, True).close()
+
+
 def require_inputs(spark: SparkSession, paths: Iterable[str]) -> None:
     """Fail before any work when an input location is missing."""
     missing = [p for p in paths if not path_exists(spark, p)]

@@ -15,7 +15,9 @@ projection of a user may change with every arrival.  Each micro-batch:
    their user buckets are read) with the batch operators (chunked session
    scan, join to the billing rows of their purchase ids);
 4. replaces, in the projection table partitioned by day and user bucket,
-   only the partitions that held or now hold rows of affected users.
+   only the partitions that held or now hold rows of affected users.  The new
+   partitions are staged whole first; a batch that was stopped while it
+   replaced them finishes that before anything is read from the table.
 
 Arrivals only add rows, so a purchase never leaves its day and every touched
 partition keeps at least one row; overwriting exactly those partitions is
@@ -38,7 +40,7 @@ from clickpath.operators.metrics import top_campaigns
 from clickpath.operators.projection import purchase_projection
 from clickpath.operators.sessions import used_events, with_attributes
 from clickpath.sources import schemas
-from clickpath.sources.writers import path_exists
+from clickpath.sources.writers import create_marker, path_exists
 from clickpath.streaming.sources import write_version
 
 EVENT_COLUMNS = schemas.RAW_CLICKSTREAM.fieldNames()
@@ -46,6 +48,8 @@ PURCHASE_COLUMNS = schemas.RAW_PURCHASES.fieldNames()
 TABLE_COLUMNS = [*schemas.STORED_PROJECTION_COLUMNS, "userId"]
 TABLE_SCHEMA = StructType([*schemas.STORED_PROJECTION.fields, StructField("userId", StringType())])
 TABLE_SCHEMA_WITH_BUCKET = StructType([*TABLE_SCHEMA.fields, StructField("ub", IntegerType())])
+# Empty file in a staged copy whose partitions all reached the table.
+PUBLISHED = "_PUBLISHED"
 INDEX_SCHEMA = StructType([StructField("purchaseId", StringType()), StructField("userId", StringType())])
 
 
@@ -102,7 +106,9 @@ class ProjectionMaintainer:
         location = f"{self.landing}/{kind}"
         if not buckets or not path_exists(self.spark, location):
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(location).where(F.col(bucket_column).isin(buckets))
+        # With the schema given, folders that hold no rows yet can be read too.
+        stored = StructType([*schema.fields, StructField(bucket_column, IntegerType())])
+        rows = self.spark.read.schema(stored).parquet(location).where(F.col(bucket_column).isin(buckets))
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def _bucket_list(self, df: DataFrame, column: str) -> list[int]:
@@ -115,6 +121,11 @@ class ProjectionMaintainer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         tag = f"batch={batch_id:012d}"
+        staged = f"{self.staging}/{tag}"
+        if path_exists(spark, f"{staged}/_SUCCESS") and not path_exists(spark, f"{staged}/{PUBLISHED}"):
+            # An earlier attempt stopped while it replaced partitions: the staged
+            # copy is whole, the table may not be.
+            self._publish(staged)
         # The micro-batch is split into its two inputs; keep it for both writes.
         batch.persist()
         events = batch.where(F.col("kind") == "event").select(*EVENT_COLUMNS)
@@ -182,20 +193,24 @@ class ProjectionMaintainer:
             content = kept.select(*TABLE_COLUMNS, "ub").unionByName(rebuilt)
         else:
             content = rebuilt
-        staged = f"{self.staging}/{tag}"
         content.write.mode("overwrite").partitionBy(*parts).parquet(staged)
+        self._publish(staged)
+        affected.unpersist()
+        if self.ranking is not None:
+            write_version(top_campaigns(self.read_table(), self.n), self.ranking, batch_id)
+
+    def _publish(self, staged: str) -> None:
+        """Replace the table's partitions by the staged ones, then mark them as published."""
         (
-            spark.read.schema(TABLE_SCHEMA_WITH_BUCKET)
+            self.spark.read.schema(TABLE_SCHEMA_WITH_BUCKET)
             .parquet(staged)
             .select(*TABLE_COLUMNS, "ub")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
+            .partitionBy(*PARTITION_COLUMNS, "ub")
             .parquet(self.table)
         )
-        affected.unpersist()
-        if self.ranking is not None:
-            write_version(top_campaigns(self.read_table(), self.n), self.ranking, batch_id)
+        create_marker(self.spark, f"{staged}/{PUBLISHED}")
 
     def read_table(self) -> DataFrame:
         """The maintained projection (without the internal user columns)."""

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickpath.operators import quality
 from clickpath.sources import schemas
 from clickpath.streaming import jobs
+from clickpath.streaming.attribution import ProjectionMaintainer, arrivals
+from tests.builders import billing, buy, clicks, open_, t
 
 
 def _land(spark, table, folder, parts):
@@ -92,3 +95,36 @@ def test_maintained_projection_survives_restart(spark, small_dir):
         readers.read_raw_clickstream(spark, clicks), readers.read_raw_purchases(spark, purchases)
     )
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def _batch(spark, events=(), bills=()):
+    return arrivals(clicks(spark, events), billing(spark, bills))
+
+
+def test_maintained_projection_takes_billing_rows_first(spark, tmp_path):
+    keep = ProjectionMaintainer(spark, f"{tmp_path}/work", f"{tmp_path}/table")
+    keep(_batch(spark, bills=[("1", t("08:00:00"), 5.0, True)]), 0)
+    assert keep.read_table().count() == 0
+    keep(_batch(spark, [open_("u", "o", t("07:00:00"), 1, "A"), buy("u", "b", t("08:00:00"), "1")]), 1)
+    assert [(r.purchaseId, r.campaignId) for r in keep.read_table().collect()] == [("1", "1")]
+
+
+def test_maintained_projection_survives_a_stop_while_publishing(spark, tmp_path):
+    keep = ProjectionMaintainer(spark, f"{tmp_path}/work", f"{tmp_path}/table")
+    bills = [("1", t("08:00:00"), 5.0, True), ("2", t("09:00:00"), 6.0, True)]
+    keep(_batch(spark, [open_("u", "o", t("07:00:00"), 1, "A"), buy("u", "b", t("08:00:00"), "1")], bills), 0)
+    later = _batch(spark, [open_("v", "p", t("07:00:00"), 2, "B"), buy("v", "c", t("09:00:00"), "2")])
+    publish = keep._publish
+
+    def stop(staged):
+        # The day's old partition is gone and the new one is not there yet.
+        for file in (tmp_path / "table").rglob("*.parquet"):
+            file.unlink()
+        raise RuntimeError("stopped")
+
+    keep._publish = stop
+    with pytest.raises(RuntimeError, match="stopped"):
+        keep(later, 1)
+    keep._publish = publish
+    keep(later, 1)
+    assert sorted(r.purchaseId for r in keep.read_table().collect()) == ["1", "2"]
