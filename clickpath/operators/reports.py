@@ -639,3 +639,80 @@ def attribution_coverage(raw_clicks: DataFrame, raw_purchases: DataFrame) -> Dat
         F.count_if("billed").alias("billed_events"),
         F.count_if(F.col("attributed") & F.col("billed")).alias("projected_events"),
     )
+
+
+def channel_assisted_conversions(raw_clicks: DataFrame) -> DataFrame:
+    """How many converting journeys each channel assists, beside those it closes.
+
+    A journey is the channels of a user's opens since their previous purchase
+    event, ended by the next one; opens without a channel are skipped.
+    """
+    events = used_events(raw_clicks)
+    is_purchase = (~F.col("isOpen")).cast("long")
+    scanned = ordered_scan(
+        events,
+        ["userId"],
+        order_columns(),
+        time_chunk("eventTime", config.DEFAULT_CHUNK_SECONDS),
+        sums={"purchases": is_purchase},
+    ).withColumn("journey", F.col("purchases") - is_purchase)
+    ended = scanned.where(~F.col("isOpen")).select("userId", "journey")
+    # One row per channel of a journey, with the place of its last touch.
+    touches = (
+        with_attributes(scanned.where(F.col("isOpen")))
+        .where(F.col("channelId").isNotNull())
+        .groupBy("userId", "journey", "channelId")
+        .agg(F.max(F.struct(*order_columns())).alias("place"))
+        .join(ended, ["userId", "journey"], "left_semi")
+    )
+    closes = F.col("place") == F.max("place").over(Window.partitionBy("userId", "journey"))
+    return (
+        touches.select("channelId", closes.alias("closes"))
+        .groupBy("channelId")
+        .agg(
+            F.count_if(~F.col("closes")).alias("assisted_conversions"),
+            F.count_if("closes").alias("last_touch_conversions"),
+        )
+    )
+
+
+def campaign_ltv(raw_clicks: DataFrame, purchases_typed: DataFrame) -> DataFrame:
+    """Confirmed revenue per acquired user, week by week after their first open.
+
+    A user belongs to the campaign of their first open.  Weeks run from 0 to
+    the last one in which any of the campaign's users bought something.
+    """
+    first_opens = (
+        used_events(raw_clicks, (config.APP_OPEN,))
+        .groupBy("userId")
+        .agg(F.min(F.struct(*order_columns())).alias("first"))
+        .select("userId", F.col("first.eventTime").alias("openTime"), F.col("first.attributesText").alias("text"))
+    )
+    acquired = with_attributes(first_opens, "text").select("userId", "openTime", "campaignId")
+    age = F.unix_seconds("eventTime") - F.unix_seconds("openTime")
+    weekly = (
+        purchase_conversions(raw_clicks, purchases_typed)
+        .join(acquired, "userId")
+        .where(age >= 0)
+        .groupBy("campaignId", F.floor(age / (7 * 86400)).cast("int").alias("week"))
+        .agg(exact_sum("billingCost").alias("revenue"))
+        .groupBy(F.col("campaignId").alias("campaign"))
+        .agg(
+            F.max("week").alias("last_week"),
+            F.map_from_entries(F.collect_list(F.struct("week", "revenue"))).alias("revenues"),
+        )
+    )
+    campaigns = acquired.groupBy("campaignId").agg(F.count(F.lit(1)).alias("users"))
+    weeks = F.sequence(F.lit(0), F.coalesce("last_week", F.lit(0)))
+    so_far = Window.partitionBy("campaignId").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        campaigns.join(weekly, F.col("campaignId").eqNullSafe(F.col("campaign")), "left")
+        .select("campaignId", F.explode(weeks).alias("week"), "users", "revenues")
+        .select(
+            "campaignId",
+            "week",
+            "users",
+            F.coalesce(F.try_element_at("revenues", F.col("week")), F.lit(0.0)).alias("revenue"),
+        )
+        .withColumn("ltv", F.sum("revenue").over(so_far) / F.col("users"))
+    )

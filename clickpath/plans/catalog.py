@@ -416,6 +416,16 @@ def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return multitouch.time_decay_attribution(spark, raw_clicks(spark, data_dir), _billing(spark, data_dir))
 
 
+def channel_assisted_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converting journeys each channel assists and closes."""
+    return reports.channel_assisted_conversions(raw_clicks(spark, data_dir))
+
+
+def campaign_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed revenue per acquired user by campaign and week since their first open."""
+    return reports.campaign_ltv(raw_clicks(spark, data_dir), _billing(spark, data_dir))
+
+
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel removal effects in a first-order Markov chain of journeys."""
     return multitouch.markov_channel_attribution(spark, raw_clicks(spark, data_dir))

@@ -530,6 +530,53 @@ WHERE p.rk = 1 AND p.seq > 0
 """
 )
 
+CHANNEL_ASSISTED_CONVERSIONS = (
+    _USED
+    + """, placed AS (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY userId ORDER BY ts, rk, eventId NULLS FIRST, attributes NULLS FIRST) AS i
+  FROM used
+), parts AS (
+  SELECT *, SUM(rk) OVER (PARTITION BY userId ORDER BY i) - rk AS journey FROM placed
+), paths AS (
+  SELECT o.userId, o.journey, list(o.channel_id ORDER BY o.i) AS path
+  FROM parts o JOIN parts p ON p.userId = o.userId AND p.journey = o.journey AND p.rk = 1
+  WHERE o.rk = 0 AND o.channel_id IS NOT NULL
+  GROUP BY o.userId, o.journey
+), members AS (
+  SELECT unnest(list_distinct(path)) AS channelId, path[-1] AS closing FROM paths
+)
+SELECT channelId, COUNT(*) FILTER (WHERE channelId <> closing) AS assisted_conversions,
+       COUNT(*) FILTER (WHERE channelId = closing) AS last_touch_conversions
+FROM members GROUP BY channelId
+"""
+)
+
+CAMPAIGN_LTV = (
+    _USED
+    + """, firsts AS (
+  SELECT userId, campaign_id, ts FROM numbered WHERE rk = 0 AND seq = 1
+), sales AS (
+  SELECT f.campaign_id, CAST(floor((epoch(p.ts) - epoch(f.ts)) / 604800) AS INTEGER) AS week,
+         CAST(coalesce(b.billingCost, 0) AS DECIMAL(20,6)) AS cost
+  FROM numbered p JOIN firsts f ON f.userId = p.userId
+  JOIN billing b ON b.purchaseId = p.purchase_id
+  WHERE p.rk = 1 AND p.seq > 0 AND b.isConfirmed
+), campaigns AS (
+  SELECT campaign_id, COUNT(*) AS users FROM firsts GROUP BY campaign_id
+), grid AS (
+  SELECT c.campaign_id, c.users, CAST(unnest(range(0, 1 + coalesce((
+    SELECT MAX(week) FROM sales s WHERE s.campaign_id IS NOT DISTINCT FROM c.campaign_id), 0))) AS INTEGER) AS week
+  FROM campaigns c
+)
+SELECT g.campaign_id AS campaignId, g.week, g.users,
+       CAST(coalesce(SUM(s.cost) FILTER (WHERE s.week = g.week), 0) AS DOUBLE) AS revenue,
+       CAST(coalesce(SUM(s.cost), 0) AS DOUBLE) / g.users AS ltv
+FROM grid g LEFT JOIN sales s ON s.campaign_id IS NOT DISTINCT FROM g.campaign_id AND s.week <= g.week
+GROUP BY g.campaign_id, g.week, g.users
+"""
+)
+
 # --- jobs -----------------------------------------------------------------------
 
 _CALENDAR = (
