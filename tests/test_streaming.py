@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -128,3 +129,21 @@ def test_maintained_projection_survives_a_stop_while_publishing(spark, tmp_path)
     keep._publish = publish
     keep(later, 1)
     assert sorted(r.purchaseId for r in keep.read_table().collect()) == ["1", "2"]
+
+
+def test_a_wrong_clock_does_not_close_windows(spark, tmp_path):
+    # Made-up events: one device claims to be in 2030.
+    batches = [
+        [("e1", "2021-07-26 08:00:00", "2021-07-26 08:01:00"), ("e2", "2030-01-01 00:00:00", "2021-07-26 08:05:00")],
+        [("e3", "2021-07-26 08:30:00", "2021-07-26 08:31:00"), ("e4", "2021-07-27 12:00:00", "2021-07-27 12:01:00")],
+    ]
+    for number, rows in enumerate(batches):
+        events = [
+            ("u", event, "app_open", when, None, dt.datetime.fromisoformat(arrived)) for event, when, arrived in rows
+        ]
+        clicks(spark, events).coalesce(1).write.parquet(f"{tmp_path}/in/arrival={number}")
+        jobs.watermarked_counts(
+            spark, f"{tmp_path}/in/*", f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+        ).awaitTermination()
+    closed = [(r.window_start.hour, r.events) for r in spark.read.parquet(f"{tmp_path}/out").collect()]
+    assert closed == [(8, 3)]
