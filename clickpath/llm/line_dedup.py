@@ -15,9 +15,11 @@ too.  Matches are found by an exact set-similarity join:
 * what is left is verified on the full word sets.
 
 A line needs only one earlier match.  The first round therefore takes, per
-shared word, the nearest earlier line that passes the filters; only lines for
-which all of these fail verification meet all their candidates in a second
-round.
+shared word, the nearest earlier line that passes the filters.  Lines for which
+all of these fail verification are asked again in a second round, in blocks:
+what passes the filters against any line of a block is gathered once for the
+block and compared there, so large groups of half-similar lines are never
+written out as pairs.
 
 Lines with the same set of words are merged within a task before anything is
 shuffled, and counted by partial aggregation after it, so a line that fills a
@@ -34,7 +36,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +50,8 @@ THRESHOLD = 80
 COUNTERS = 1 << 16
 # Bits that remember which words the lines of the second round have.
 SLOTS = 1 << 22
+# Bytes of word hashes of asked lines, and of their candidates, that one task compares.
+BLOCK = 1 << 22
 _AT_ONCE = 1 << 20
 
 
@@ -87,18 +93,16 @@ class Lines:
         return mixed(sums + self.sizes.astype(np.uint64)).view(np.int64)
 
 
-def _grouped(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Lines]]:
-    """The lines of a batch, about a megabyte at a time, and the ids of their documents."""
-    ids, texts, total = [], [], 0
-    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()), strict=True):
-        ids.append(doc_id)
+def _grouped(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Lines]]:
+    """Slices of a batch with about a megabyte of text, the ids of their documents, and their lines."""
+    texts, total, start = [], 0, 0
+    for row, text in enumerate(batch["text"].cast(pa.binary()), 1):
         texts.append(text.as_py())
         total += len(texts[-1] or b"")
-        if total >= _AT_ONCE:
-            yield np.array(ids, np.int64), Lines(texts)
-            ids, texts, total = [], [], 0
-    if ids:
-        yield np.array(ids, np.int64), Lines(texts)
+        if total >= _AT_ONCE or row == batch.num_rows:
+            part = batch.slice(start, row - start)
+            yield part, part["doc_id"].to_numpy(), Lines(texts)
+            texts, total, start = [], 0, row
 
 
 def _counter(words: np.ndarray) -> np.ndarray:
@@ -122,7 +126,7 @@ def counted_lines(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             )
 
         for batch in batches:
-            for ids, lines in _grouped(batch):
+            for _, ids, lines in _grouped(batch):
                 counts += np.bincount(_counter(lines.words), minlength=COUNTERS)
                 yield rows(lines.keys(), ids[lines.text], lines.number)
         used = np.flatnonzero(counts)
@@ -149,17 +153,34 @@ def _by_rarity(words: np.ndarray, edges: np.ndarray, frequencies: np.ndarray, th
     return order, owner, place, place < prefix[owner]
 
 
+def _size_class(sizes: np.ndarray) -> np.ndarray:
+    return (4 * np.log2(sizes)).astype(np.int64)
+
+
+def _slot(words: np.ndarray, size_class: np.ndarray) -> np.ndarray:
+    """Where the bitmap of words keeps a word of lines of about one size."""
+    return (mixed(words + size_class.astype(np.uint64)) & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
 def _met_words(lines: DataFrame, frequencies: np.ndarray, threshold: int) -> np.ndarray:
-    """A bitmap of the prefix words of ``lines`` (``words``), of a fixed size."""
+    """A bitmap, of a fixed size, of the prefix words that lines similar to ``lines`` may share."""
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [np.frombuffer(w.as_buffer(), np.uint64) for w in batch["words"]]
             if sets:
                 words, edges = np.concatenate(sets), np.cumsum([0, *map(len, sets)])
-                order, _, _, prefix = _by_rarity(words, edges, frequencies, threshold)
-                found = np.unique((words[order][prefix] & np.uint64(SLOTS - 1)).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.array(found)], ["slot"])
+                order, owner, _, prefix = _by_rarity(words, edges, frequencies, threshold)
+                words, sizes = words[order][prefix], np.diff(edges)[owner[prefix]]
+                at = _size_class(-(-threshold * sizes // 100))
+                last = _size_class(100 * sizes // threshold)
+                found = []
+                while len(words):
+                    found.append(_slot(words, at))
+                    more = at < last
+                    words, at, last = words[more], at[more] + 1, last[more]
+                slot = np.unique(np.concatenate(found)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(slot)], ["slot"])
 
     met = np.zeros(SLOTS, bool)
     rows = lines.select("words").mapInArrow(slots, "slot int").distinct().toPandas()
@@ -180,7 +201,7 @@ def _prefixes(
         # Of equal sets in a task the earliest is enough: the others are exact copies.
         seen, seen_in = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            for ids, lines in _grouped(batch):
+            for _, ids, lines in _grouped(batch):
                 if not len(lines):
                     continue
                 order = np.lexsort((lines.number, ids[lines.text]))
@@ -210,7 +231,7 @@ def _prefixes(
 
                 taken = prefix & fresh[owner]
                 if met is not None:
-                    taken &= met[(lines.words[order] & np.uint64(SLOTS - 1)).astype(np.int64)]
+                    taken &= met[_slot(lines.words[order], _size_class(sizes)[owner])]
                 line = owner[taken]
                 columns = [
                     (lines.words[order][taken] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32),
@@ -245,37 +266,37 @@ def _passes(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, threshold
     )
 
 
-def _meet(threshold: int, all_of: bool):
-    """Pairs of a line and an earlier one that share a prefix word and pass the filters."""
+_COLUMNS = ["word", "doc_id", "line", "size", "place", "low", "high"]
+
+
+def _in_order(table: pa.Table, names: list[str]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The lines of each word in the order of the corpus, and each one's position among them."""
+    rows = {name: table[name].to_numpy() for name in names}
+    order = np.lexsort((rows["line"], rows["doc_id"], rows["word"]))
+    rows = {name: column[order] for name, column in rows.items()}
+    rows |= {name: rows[name].view(np.uint64) for name in ("low", "high")}
+    edges = bounds(rows["word"])
+    return rows, np.arange(len(order)) - np.repeat(edges[:-1], np.diff(edges))
+
+
+def _nearest_earlier(threshold: int):
+    """Pairs of a line and the nearest earlier one that shares a prefix word and passes the filters."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["word", "doc_id", "line", "size", "place", "low", "high"]
         for table in whole_groups(batches, "word"):
-            rows = {name: table[name].to_numpy() for name in names}
-            order = np.lexsort((rows["line"], rows["doc_id"], rows["word"]))
-            rows = {name: column[order] for name, column in rows.items()}
-            rows |= {name: rows[name].view(np.uint64) for name in ("low", "high")}
-            edges = bounds(rows["word"])
-            position = np.arange(len(order)) - np.repeat(edges[:-1], np.diff(edges))
+            rows, position = _in_order(table, _COLUMNS)
             later = np.flatnonzero(position > 0)
-            if all_of:
-                wanted = table["wanted"].to_numpy(zero_copy_only=False)[order]
-                later = later[wanted[later]]
             found, back = [], 1
             # Step back through each word's lines; who has found a partner is done.
             while len(later):
                 good = _passes(rows, later, later - back, threshold)
                 found.append((later[good], later[good] - back))
                 back += 1
-                later = later[(position[later] >= back) & (all_of | ~good)]
+                later = later[(position[later] >= back) & ~good]
             if found:
                 a, b = (np.concatenate(side) for side in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(rows[name][side])
-                        for side in (a, b)
-                        for name in ("doc_id", "line")
-                    ],
+                    [pa.array(rows[name][side]) for side in (a, b) for name in ("doc_id", "line")],
                     ["doc_id", "line", "by_doc", "by_line"],
                 )
 
@@ -285,26 +306,75 @@ def _meet(threshold: int, all_of: bool):
 _PAIRS = "doc_id long, line int, by_doc long, by_line int"
 
 
+def _candidates(threshold: int):
+    """Lines that pass the filters against a later line of a ``block``, once per word and block."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "word"):
+            rows, position = _in_order(table, [*_COLUMNS, "block"])
+            asking = np.flatnonzero((rows["block"] >= 0) & (position > 0))
+            asking = asking[np.argsort(rows["block"][asking], kind="stable")]
+            edges = bounds(rows["block"][asking]) if len(asking) else []
+            for first, end in zip(edges[:-1], edges[1:], strict=True):
+                passed = np.zeros(table.num_rows, bool)
+                for line in asking[first:end]:
+                    earlier = np.arange(line - position[line], line)
+                    earlier = earlier[~passed[earlier]]
+                    passed[earlier[_passes(rows, line, earlier, threshold)]] = True
+                found = np.flatnonzero(passed)
+                block = np.full(len(found), rows["block"][asking[first]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (block, rows["doc_id"][found], rows["line"][found])],
+                    ["block", "doc_id", "line"],
+                )
+
+    return gather
+
+
+def _matched(asked: pd.DataFrame, candidates: pd.DataFrame, threshold: int) -> pd.DataFrame:
+    """The ``asked`` lines that match an earlier one of the ``candidates``, by exact overlaps."""
+    if asked.empty or candidates.empty:
+        return asked[["doc_id", "line"]].head(0)
+    sets = [np.frombuffer(words, np.uint64) for words in candidates["words"]]
+    sizes = np.array([len(words) for words in sets])
+    words = np.concatenate(sets)
+    # For every word the candidates that have it.
+    order = np.argsort(words, kind="stable")
+    holders, words = np.repeat(np.arange(len(sets)), sizes)[order], words[order]
+    doc_ids, numbers = candidates["doc_id"].to_numpy(), candidates["line"].to_numpy()
+    good = []
+    for doc_id, line, own in zip(asked["doc_id"], asked["line"], asked["words"], strict=True):
+        own = np.frombuffer(own, np.uint64)
+        first, end = np.searchsorted(words, own), np.searchsorted(words, own, "right")
+        with_word = np.concatenate([holders[a:b] for a, b in zip(first, end, strict=True)])
+        shared = np.bincount(with_word, minlength=len(sets))
+        similar = 100 * shared >= threshold * (sizes + len(own) - shared)
+        good.append((similar & ((doc_ids < doc_id) | (doc_ids == doc_id) & (numbers < line))).any())
+    return asked.loc[good, ["doc_id", "line"]]
+
+
 def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The full word sets of the ``wanted`` lines (``doc_id``, ``line``)."""
     per_doc = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, numbers, words = [], [], []
-            for doc_id, text, lines_of in zip(
-                batch["doc_id"].to_pylist(), batch["text"], batch["lines"], strict=True
-            ):
-                lines = Lines([(text.as_py() or "").encode()])
-                chosen = np.array(lines_of.as_py())
-                for i in np.flatnonzero(np.isin(lines.number, chosen)):
-                    ids.append(doc_id)
-                    numbers.append(lines.number[i])
-                    words.append(lines.words[lines.edges[i] : lines.edges[i + 1]].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(words, pa.binary())],
-                ["doc_id", "line", "words"],
-            )
+            for part, ids, lines in _grouped(batch):
+                text = np.repeat(np.arange(part.num_rows), pc.list_value_length(part["lines"]).to_numpy())
+                chosen = np.isin(
+                    lines.text << 32 | lines.number, text << 32 | part["lines"].flatten().to_numpy()
+                )
+                words = lines.words[np.repeat(chosen, lines.sizes)]
+                ends = np.cumsum([0, *(8 * lines.sizes[chosen])]).astype(np.int32)
+                buffers = [None, pa.py_buffer(ends), pa.py_buffer(words)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(ids[lines.text[chosen]]),
+                        pa.array(lines.number[chosen].astype(np.int32)),
+                        pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers),
+                    ],
+                    ["doc_id", "line", "words"],
+                )
 
     return docs.join(per_doc, "doc_id").mapInArrow(sets, "doc_id long, line int, words binary")
 
@@ -320,14 +390,21 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for left, right in zip(batch["words"], batch["by_words"], strict=True):
-                a = np.frombuffer(left.as_buffer(), np.uint64)
-                b = np.frombuffer(right.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([a, b]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                good.append(100 * shared >= threshold * (len(both) - shared))
-            yield batch.select(["doc_id", "line"]).filter(pa.array(good, pa.bool_()))
+            for start in range(0, batch.num_rows, 1 << 14):
+                part = batch.slice(start, 1 << 14)
+                # The number of the pair above 50 bits of each word's hash: shared words meet.
+                total, keys = np.zeros(part.num_rows, np.int64), []
+                for name in ("words", "by_words"):
+                    sizes = pc.binary_length(part[name]).to_numpy() // 8
+                    words = np.frombuffer(b"".join(part[name].to_pylist()), np.uint64)
+                    pair = np.repeat(np.arange(part.num_rows, dtype=np.uint64), sizes)
+                    keys.append(pair << np.uint64(50) | words >> np.uint64(14))
+                    total += sizes
+                both = np.sort(np.concatenate(keys))
+                twice = both[1:][both[1:] == both[:-1]] >> np.uint64(50)
+                shared = np.bincount(twice.astype(np.int64), minlength=part.num_rows)
+                good = 100 * shared >= threshold * (total - shared)
+                yield part.select(["doc_id", "line"]).filter(pa.array(good))
 
     partner = sets.toDF("by_doc", "by_line", "by_words")
     return (
@@ -339,6 +416,45 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     )
 
 
+def _blocks(sets: DataFrame) -> int:
+    """Into how many blocks the word sets of lines are dealt."""
+    return 1 + (sets.agg(F.sum(F.length("words"))).first()[0] or 0) // BLOCK
+
+
+def _asked_again(
+    docs: DataFrame, asked: DataFrame, frequencies: np.ndarray, threshold: int
+) -> DataFrame:
+    """The lines of ``asked`` (``doc_id``, ``line``, ``words``) that match any earlier line."""
+    blocks = _blocks(asked)
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("doc_id", "line"), F.lit(blocks)))
+    met = _met_words(asked, frequencies, threshold)
+    candidates = stored(
+        _prefixes(docs, frequencies, threshold, met)
+        .join(asked.select("doc_id", "line", "block").distinct(), ["doc_id", "line"], "left")
+        .withColumn("block", F.coalesce("block", F.lit(-1)))
+        .repartition("word")
+        .sortWithinPartitions("word")
+        .mapInArrow(_candidates(threshold), "block long, doc_id long, line int")
+        .distinct(),
+        "line-candidates",
+    )
+    sets = stored(_word_sets(docs, candidates), "line-words")
+    parts = _blocks(sets)
+    dealt = candidates.join(sets, ["doc_id", "line"]).withColumn(
+        "part", F.pmod(F.xxhash64("line", "doc_id"), F.lit(parts))
+    )
+    asked = asked.withColumn("part", F.explode(F.expr(f"sequence(0L, {parts - 1}L)")))
+
+    def compare(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        return _matched(left, right, threshold)
+
+    return (
+        asked.groupBy("block", "part")
+        .cogroup(dealt.groupBy("block", "part"))
+        .applyInPandas(compare, "doc_id long, line int")
+    )
+
+
 def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that matches an earlier one."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
@@ -361,7 +477,7 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     pairs = stored(
         prefixes.repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(_meet(threshold, all_of=False), _PAIRS)
+        .mapInArrow(_nearest_earlier(threshold), _PAIRS)
         .distinct(),
         "line-pairs",
     )
@@ -373,19 +489,8 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     )
     found = exact.union(near)
     if not failed.isEmpty():
-        met = _met_words(sets.join(failed, ["doc_id", "line"]), frequencies, threshold)
-        words = _prefixes(docs, frequencies, threshold, met)
-        marked = words.join(failed.withColumn("wanted", F.lit(True)), ["doc_id", "line"], "left")
-        rest = (
-            marked.withColumn("wanted", F.coalesce("wanted", F.lit(False)))
-            .repartition("word")
-            .sortWithinPartitions("word")
-            .mapInArrow(_meet(threshold, all_of=True), _PAIRS)
-            .distinct()
-            .join(pairs, ["doc_id", "line", "by_doc", "by_line"], "left_anti")
-        )
-        rest = stored(rest, "line-pairs")
-        found = found.union(_verified(rest, _sets_of(docs, rest), threshold))
+        asked = sets.join(failed, ["doc_id", "line"])
+        found = found.union(_asked_again(docs, asked, frequencies, threshold))
     return found.distinct()
 
 
@@ -399,8 +504,6 @@ def without_repeats(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 
     @F.pandas_udf("string")
     def rest(texts, gone):
-        import pandas as pd
-
         left = []
         for text, numbers in zip(texts, gone, strict=True):
             if text is not None and numbers is not None:

@@ -240,3 +240,23 @@ def test_odd_and_empty_tables(spark, odd):
         assert packing.pack_token_ids(docs, content).count() == rows
         assert mixing.mix(docs).columns == docs.columns
         assert unigram.with_token_count(docs, (("▁", -1.0), ("a", -2.0))).count() == rows
+
+
+def test_lines_find_the_one_match_among_half_similar_ones(spark, monkeypatch):
+    """Every line of a large group is just too far from most others; a few do match."""
+    monkeypatch.setattr(line_dedup, "BLOCK", 2000)
+    pick = random.Random(11)
+    base = [f"w{i}" for i in range(20)]
+    lines = []
+    for i in range(300):
+        own = list(pick.choice(lines)) if i % 25 == 24 else list(base)
+        for at in pick.sample(range(20), 1 if i % 25 == 24 else 2):
+            own[at] = f"x{i}-{at}"
+        lines.append(own)
+    docs = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(lines)], "doc_id long, text string")
+    expected = {
+        i for i, own in enumerate(lines)
+        if any(100 * len({*own} & {*e}) >= 80 * len({*own} | {*e}) for e in lines[:i])
+    }
+    assert 10 < len(expected) < 290
+    assert {r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()} == expected
