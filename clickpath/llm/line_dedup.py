@@ -63,7 +63,8 @@ class Lines:
         words = hash_words(data)
         breaks = np.flatnonzero(data == 10)
         line = np.searchsorted(breaks, words.starts)
-        order = np.lexsort((words.hashes, line))
+        order = np.argsort(words.hashes)
+        order = order[np.argsort(line[order], kind="stable")]
         line, hashes = line[order], words.hashes[order]
         new = np.ones(len(line), bool)
         new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
@@ -110,7 +111,7 @@ def _counter(words: np.ndarray) -> np.ndarray:
 
 
 def counted_lines(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """The set of words of every line, and in how many lines the words of each counter occur.
+    """The set of words of every line, and the rank of each counter, that of the rarest words first.
 
     Both come from one reading of the texts: a row with a ``doc_id`` is a line, one
     without is a task's count of a counter.
@@ -137,17 +138,18 @@ def counted_lines(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     frequencies = np.zeros(COUNTERS, np.int64)
     frequencies[counted["words"].to_numpy(np.int64)] = counted["lines"].to_numpy(np.int64)
     lines = found.where("doc_id IS NOT NULL").withColumn("line", F.col("line").cast("int"))
-    return lines, frequencies
+    return lines, np.argsort(np.argsort(frequencies, kind="stable"))
 
 
 _PREFIX = "word int, doc_id long, line int, size int, place int, low long, high long"
 
 
-def _by_rarity(words: np.ndarray, edges: np.ndarray, frequencies: np.ndarray, threshold: int):
+def _by_rarity(words: np.ndarray, edges: np.ndarray, ranks: np.ndarray, threshold: int):
     """Each line's words, rarest first: order, line and place of each, and whether it is prefix."""
     sizes = np.diff(edges)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((words, frequencies[_counter(words)], owner))
+    # Each line's words come in order of their hashes, which settles equal ranks.
+    order = np.argsort(owner * COUNTERS + ranks[_counter(words)], kind="stable")
     place = np.arange(len(owner)) - edges[owner]
     prefix = sizes - -(-threshold * sizes // 100) + 1
     return order, owner, place, place < prefix[owner]
@@ -162,7 +164,7 @@ def _slot(words: np.ndarray, size_class: np.ndarray) -> np.ndarray:
     return (mixed(words + size_class.astype(np.uint64)) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def _met_words(lines: DataFrame, frequencies: np.ndarray, threshold: int) -> np.ndarray:
+def _met_words(lines: DataFrame, ranks: np.ndarray, threshold: int) -> np.ndarray:
     """A bitmap, of a fixed size, of the prefix words that lines similar to ``lines`` may share."""
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +172,7 @@ def _met_words(lines: DataFrame, frequencies: np.ndarray, threshold: int) -> np.
             sets = [np.frombuffer(w.as_buffer(), np.uint64) for w in batch["words"]]
             if sets:
                 words, edges = np.concatenate(sets), np.cumsum([0, *map(len, sets)])
-                order, owner, _, prefix = _by_rarity(words, edges, frequencies, threshold)
+                order, owner, _, prefix = _by_rarity(words, edges, ranks, threshold)
                 words, sizes = words[order][prefix], np.diff(edges)[owner[prefix]]
                 at = _size_class(-(-threshold * sizes // 100))
                 last = _size_class(100 * sizes // threshold)
@@ -189,13 +191,13 @@ def _met_words(lines: DataFrame, frequencies: np.ndarray, threshold: int) -> np.
 
 
 def _prefixes(
-    docs: DataFrame, frequencies: np.ndarray, threshold: int, met: np.ndarray | None = None
+    docs: DataFrame, ranks: np.ndarray, threshold: int, met: np.ndarray | None = None
 ) -> DataFrame:
     """A row for each prefix word of each line, the lines of a task with equal sets merged.
 
     With ``met``, only for words whose bit is set there.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((frequencies, met))
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, met))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Of equal sets in a task the earliest is enough: the others are exact copies.
@@ -218,9 +220,9 @@ def _prefixes(
                 seen = np.insert(seen, at[~known], keys[~known])
                 seen_in = np.insert(seen_in, at[~known], doc_ids[~known])
 
-                frequencies, met = shared.value
+                ranks, met = shared.value
                 sizes, ranked = lines.sizes, _by_rarity(
-                    lines.words, lines.edges, frequencies, threshold
+                    lines.words, lines.edges, ranks, threshold
                 )
                 order, owner, place, prefix = ranked
                 # Parity bitmaps: each word flips one of 128 bits.
@@ -422,14 +424,14 @@ def _blocks(sets: DataFrame) -> int:
 
 
 def _asked_again(
-    docs: DataFrame, asked: DataFrame, frequencies: np.ndarray, threshold: int
+    docs: DataFrame, asked: DataFrame, ranks: np.ndarray, threshold: int
 ) -> DataFrame:
     """The lines of ``asked`` (``doc_id``, ``line``, ``words``) that match any earlier line."""
     blocks = _blocks(asked)
     asked = asked.withColumn("block", F.pmod(F.xxhash64("doc_id", "line"), F.lit(blocks)))
-    met = _met_words(asked, frequencies, threshold)
+    met = _met_words(asked, ranks, threshold)
     candidates = stored(
-        _prefixes(docs, frequencies, threshold, met)
+        _prefixes(docs, ranks, threshold, met)
         .join(asked.select("doc_id", "line", "block").distinct(), ["doc_id", "line"], "left")
         .withColumn("block", F.coalesce("block", F.lit(-1)))
         .repartition("word")
@@ -461,7 +463,7 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         "doc_id IS NOT NULL"
     )
 
-    copies, frequencies = counted_lines(docs)
+    copies, ranks = counted_lines(docs)
     firsts = (
         copies.groupBy("words")
         .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
@@ -473,7 +475,7 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         .select("doc_id", "line")
     )
 
-    prefixes = _prefixes(docs, frequencies, threshold)
+    prefixes = _prefixes(docs, ranks, threshold)
     pairs = stored(
         prefixes.repartition("word")
         .sortWithinPartitions("word")
@@ -490,7 +492,7 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     found = exact.union(near)
     if not failed.isEmpty():
         asked = sets.join(failed, ["doc_id", "line"])
-        found = found.union(_asked_again(docs, asked, frequencies, threshold))
+        found = found.union(_asked_again(docs, asked, ranks, threshold))
     return found.distinct()
 
 
