@@ -7,7 +7,9 @@ can make Spark reject files whose header has the columns in another order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -42,35 +44,52 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def read_raw_clickstream(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw clickstream rows (text times, attribute text) with the fixed raw schema."""
+def read_raw_clickstream(
+    spark: SparkSession, path: str, fmt: str = "parquet", enforce_header: bool = False
+) -> DataFrame:
+    """Raw clickstream rows (text times, attribute text) with the fixed raw schema.
+
+    ``enforce_header`` refuses CSV files whose columns come in another order.
+    """
     if fmt == "csv":
-        return read_csv_gz(spark, path, schemas.CLICKSTREAM_CSV).withColumn(
+        return read_csv_gz(spark, path, schemas.CLICKSTREAM_CSV, enforce_header).withColumn(
             "arrived_at", F.lit(None).cast("timestamp")
         )
     return read_parquet(spark, path, schemas.RAW_CLICKSTREAM)
 
 
-def read_raw_purchases(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw billing rows (text times) with the fixed raw schema."""
+def read_raw_purchases(
+    spark: SparkSession, path: str, fmt: str = "parquet", enforce_header: bool = False
+) -> DataFrame:
+    """Raw billing rows (text times) with the fixed raw schema.
+
+    ``enforce_header`` refuses CSV files whose columns come in another order.
+    """
     if fmt == "csv":
-        return read_csv_gz(spark, path, schemas.PURCHASES_CSV).withColumn(
+        return read_csv_gz(spark, path, schemas.PURCHASES_CSV, enforce_header).withColumn(
             "arrived_at", F.lit(None).cast("timestamp")
         )
     return read_parquet(spark, path, schemas.RAW_PURCHASES)
 
 
-def type_clickstream(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def type_clickstream(
+    raw: DataFrame,
+    keep: tuple[str, ...] = (),
+    decode: Callable[[str], Column] = decode_attributes,
+) -> DataFrame:
     """Typed clickstream: time parsed, attribute text decoded; one row per raw row.
 
     ``keep`` names raw columns to carry along (for example ``arrived_at``).
+    ``decode`` turns the attribute text into a map, for example
+    ``decode_attributes_json``, or ``partial(decode_attributes, strict=True)``
+    to fail on malformed text.
     """
     cols = [
         "userId",
         "eventId",
         "eventType",
         parse_event_time("eventTime").alias("eventTime"),
-        decode_attributes("attributes").alias("attributes"),
+        decode("attributes").alias("attributes"),
     ]
     return raw.select(*cols, *[F.col(c) for c in keep])
 
@@ -86,14 +105,25 @@ def type_purchases(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def load_clickstream(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Typed clickstream read from raw files; nothing is dropped and no row fails."""
-    return type_clickstream(read_raw_clickstream(spark, path, fmt))
+def load_clickstream(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    enforce_header: bool = False,
+    decode: Callable[[str], Column] = decode_attributes,
+) -> DataFrame:
+    """Typed clickstream read from raw files; nothing is dropped.
+
+    No row fails, unless ``decode`` is strict.
+    """
+    return type_clickstream(read_raw_clickstream(spark, path, fmt, enforce_header), decode=decode)
 
 
-def load_purchases(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def load_purchases(
+    spark: SparkSession, path: str, fmt: str = "parquet", enforce_header: bool = False
+) -> DataFrame:
     """Typed purchases read from raw files; nothing is dropped or merged."""
-    return type_purchases(read_raw_purchases(spark, path, fmt))
+    return type_purchases(read_raw_purchases(spark, path, fmt, enforce_header))
 
 
 def conform_projection(df: DataFrame) -> DataFrame:

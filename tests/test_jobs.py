@@ -5,13 +5,15 @@ from __future__ import annotations
 import gzip
 import os
 import tempfile
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickpath.functions.attributes import decode_attributes, decode_attributes_json
 from clickpath.functions.calendar import PARTITION_COLUMNS
 from clickpath.plans import jobs
-from clickpath.sources import readers, writers
+from clickpath.sources import readers, schemas, writers
 
 
 @pytest.fixture()
@@ -121,8 +123,6 @@ def test_csv_header_check_rejects_reordered_columns(spark, scratch):
     from py4j.protocol import Py4JJavaError
     from pyspark.errors import PySparkException
 
-    from clickpath.sources import schemas
-
     # Made-up feed whose header lists the time before the type.
     _write_gz(
         f"{scratch}/reordered/part-0.csv.gz",
@@ -134,6 +134,27 @@ def test_csv_header_check_rejects_reordered_columns(spark, scratch):
         readers.read_csv_gz(spark, f"{scratch}/reordered", schemas.CLICKSTREAM_CSV, enforce_header=True).collect()
 
 
+def test_loader_options(spark, scratch):
+    """Header check and attribute format, on rows made up for the test."""
+    rows = [("u", "e", "purchase", "2020-01-01 00:00:00", '{"note": "a, b: c"}')]
+    columns = ["userId", "eventId", "eventType", "eventTime", "attributes"]
+    spark.createDataFrame(rows, columns).write.parquet(f"{scratch}/json")
+    found = readers.load_clickstream(spark, f"{scratch}/json", decode=decode_attributes_json).first()
+    assert found["attributes"] == {"note": "a, b: c"}
+    broken = [(*rows[0][:4], "not a map")]
+    spark.createDataFrame(broken, columns).write.parquet(f"{scratch}/broken")
+    assert readers.load_clickstream(spark, f"{scratch}/broken").first()["attributes"] is None
+    with pytest.raises(Exception):
+        strict = partial(decode_attributes, strict=True)
+        readers.load_clickstream(spark, f"{scratch}/broken", decode=strict).collect()
+    names = [f.name for f in schemas.CLICKSTREAM_CSV.fields]
+    os.makedirs(f"{scratch}/turned")
+    _write_gz(f"{scratch}/turned/a.csv.gz", [",".join(reversed(names)), ",".join(["x"] * len(names))])
+    assert readers.load_clickstream(spark, f"{scratch}/turned", "csv").count() == 1
+    with pytest.raises(Exception):
+        readers.load_clickstream(spark, f"{scratch}/turned", "csv", enforce_header=True).collect()
+
+
 def test_command_line_run(spark, small_dir, scratch):
     from clickpath.__main__ import main
 
