@@ -17,8 +17,10 @@ Candidates are confirmed on the full shingle sets.  The most similar candidate
 of every document comes first; after that only pairs that would join two
 groups need to be looked at.
 
-Equal sets are one class from the start and take part once.  Regions are read
-in bounded parts, and the parts' central members meet in a second round.
+Equal sets are one class from the start and take part once.  A region with more
+than ``PART`` members is cut where its sorted order goes on to other values, so
+its parts agree in longer prefixes.  The parts' central members and those at
+their borders meet in a second round.
 
 Defined results: a text with fewer words than a shingle is one shingle; a text
 without words, or null, has an empty set and is linked with nothing; repeated
@@ -119,8 +121,12 @@ def _centre(values: np.ndarray) -> int:
     return int((values == common).sum(axis=1).argmax())
 
 
-def _region_pairs(threshold: int):
-    """Candidates in parts of regions, and each part's central member as a pair with itself."""
+def _region_pairs(threshold: int, marked: bool = False):
+    """Candidates in parts of regions.
+
+    With ``marked`` also some members as pairs with themselves: each part's central
+    one, alike 1, and the first and last in sorted order, alike 0.
+    """
 
     share = threshold / 100
     deviation = (share * (1 - share) / HASHES) ** 0.5
@@ -133,7 +139,7 @@ def _region_pairs(threshold: int):
             raw = b"".join(table["signature"].to_pylist())
             values = np.frombuffer(raw, ">u4").reshape(-1, HASHES).astype(np.uint32)
             edges = bounds(table["part"].to_numpy())
-            left, right, centres = [], [], []
+            left, right, centres, borders = [], [], [], []
             for first, last in zip(edges, edges[1:], strict=False):
                 members = np.arange(first, last)
                 if len(members) > 2:
@@ -159,7 +165,9 @@ def _region_pairs(threshold: int):
                     centre = first
                 left.append(members[:-1])
                 right.append(members[1:])
-                centres.append(centre)
+                if marked:
+                    centres.append(centre)
+                    borders += [members[0], members[-1]]
             a, b = np.concatenate(left), np.concatenate(right)
             alike = np.concatenate(
                 [
@@ -170,13 +178,15 @@ def _region_pairs(threshold: int):
             )
             small, large = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
             good = (alike >= least_alike) & (100 * small >= threshold * large) & (a != b)
-            a, b = np.append(a[good], centres), np.append(b[good], centres)
+            marks = np.array(centres + borders, np.int64)
+            a, b = np.append(a[good], marks), np.append(b[good], marks)
+            alike = np.concatenate([alike[good], np.ones(len(centres)), np.zeros(len(borders))])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(region[a]),
                     pa.array(np.minimum(node[a], node[b])),
                     pa.array(np.maximum(node[a], node[b])),
-                    pa.array(np.append(alike[good], np.ones(len(centres)))),
+                    pa.array(alike),
                 ],
                 ["region", "a", "b", "alike"],
             )
@@ -189,66 +199,86 @@ def _start(tree: int) -> int:
     return tree * HASHES // TREES
 
 
-def candidates(classes: DataFrame, threshold: int = THRESHOLD, part: int = PART) -> DataFrame:
-    """Pairs of ``classes`` (``node, n_shingles, signature``) that may be similar enough.
+def _in_parts(part: int):
+    """Number the parts of sorted regions, each of at most ``part`` neighbours."""
 
-    A pair whose signatures agree less than four standard deviations below the
-    threshold is left out.
-    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            region = batch["region"].to_numpy()
+            edges = bounds(region)
+            position = np.arange(len(region)) - np.repeat(edges[:-1], np.diff(edges))
+            if region[0] == last:
+                position[: edges[1]] += held
+            last, held = region[-1], position[-1] + 1
+            columns = [pa.array(region + position // part), *(batch[c] for c in _MEMBER[1:])]
+            yield pa.RecordBatch.from_arrays(columns, _MEMBER)
+
+    return cut
+
+
+_MEMBER = ["part", "region", "tree", "node", "n_shingles", "signature"]
+
+
+def _placed(classes: DataFrame) -> DataFrame:
+    """The ``region`` of every class in each ``tree``."""
     starts = F.array(
         *[
             F.xxhash64(F.lit(t), F.substring("signature", 4 * _start(t) + 1, 4 * DEPTH))
             for t in range(TREES)
         ]
     )
-    placed = classes.select("node", F.posexplode(starts).alias("tree", "region"))
+    return classes.select("*", F.posexplode(starts).alias("tree", "region")).drop("signature")
+
+
+def candidates(classes: DataFrame, threshold: int = THRESHOLD, part: int = PART) -> DataFrame:
+    """Pairs of ``classes`` (``node, n_shingles, signature``) that may be similar enough.
+
+    A pair whose signatures agree less than four standard deviations below the
+    threshold is left out.
+    """
+    placed = _placed(classes).select("node", "tree", "region")
     shared = placed.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
-    members = (
-        placed.join(shared, "region")
-        .withColumn("parts", F.ceil(F.col("members") / part))
-        .join(classes, "node")
-        .withColumn(
-            "part",
-            F.xxhash64("region", F.pmod(F.xxhash64("node"), F.col("parts"))),
-        )
-    )
-    columns = ["part", "region", "tree", "node", "n_shingles", "signature"]
+    members = placed.join(shared, "region").join(classes, "node").withColumn("part", F.col("region"))
     schema = "region long, a long, b long, alike double"
-    pairs = _region_pairs(threshold)
-    found = stored(
-        members.select(columns)
-        .repartition("part")
-        .sortWithinPartitions("part")
-        .mapInArrow(pairs, schema),
-        "candidates",
-    )
-    # Central members of regions that were read in parts: the centre among them
-    # is the centre of the region and meets all its members.
-    crowded = members.where("parts > 1")
-    centres = (
-        found.where("a = b")
-        .select("region", F.col("a").alias("node"))
-        .join(crowded.select("region", "node", "tree", "n_shingles", "signature"), ["region", "node"])
-        .withColumn("part", F.col("region"))
-    )
-    among = stored(
-        centres.select(columns)
-        .repartition("part")
-        .sortWithinPartitions("part")
-        .mapInArrow(pairs, schema),
-        "centres",
-    )
-    met = crowded.join(
-        among.where("a = b").select("region", F.col("a").alias("centre")), "region"
-    ).select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-    return (
-        found.union(among)
-        .select("a", "b", "alike")
-        .union(met.withColumn("alike", F.lit(threshold / 100)))
-        .where("a <> b")
-        .groupBy("a", "b")
-        .agg(F.max("alike").alias("alike"))
-    )
+
+    def met_in(parts: DataFrame, marked: bool) -> DataFrame:
+        return (
+            parts.select(_MEMBER)
+            .repartition("part")
+            .sortWithinPartitions("part")
+            .mapInArrow(_region_pairs(threshold, marked), schema)
+        )
+
+    found = stored(met_in(members.where(F.col("members") <= part), False), "candidates")
+    crowded = stored(members.where(F.col("members") > part).select(_MEMBER), "crowded")
+    if not crowded.isEmpty():
+        start = f"4 * int(tree * {HASHES} div {TREES})"
+        turned = F.expr(f"concat(substring(signature, {start} + 1), substring(signature, 1, {start}))")
+        order = ["region", "turned", "node"]
+        in_parts = stored(
+            crowded.withColumn("turned", turned)
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .mapInArrow(_in_parts(part), crowded.schema)
+            .mapInArrow(_region_pairs(threshold, True), schema),
+            "candidates",
+        )
+        # The centre among the parts' centres is that of the region and meets all its
+        # members; the last of a part and the first of the next are neighbours here.
+        marks = in_parts.where("a = b").select("region", F.col("a").alias("node")).distinct()
+        among = stored(met_in(marks.join(crowded, ["region", "node"]), True), "centres")
+        centres = among.where("a = b AND alike = 1").select("region", F.col("a").alias("centre"))
+        met = crowded.join(centres, "region").select(
+            "region",
+            F.least("node", "centre").alias("a"),
+            F.greatest("node", "centre").alias("b"),
+            F.lit(threshold / 100).alias("alike"),
+        )
+        found = found.union(in_parts).union(among).union(met)
+    return found.where("a <> b").groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, threshold: int = THRESHOLD) -> DataFrame:

@@ -260,3 +260,48 @@ def test_lines_find_the_one_match_among_half_similar_ones(spark, monkeypatch):
     }
     assert 10 < len(expected) < 290
     assert {r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()} == expected
+
+
+def _crowd(seed: int, pairs: int) -> list[str]:
+    """Variants of one text that are too far from each other, and for each a partner just near enough."""
+    pick, texts = random.Random(seed), []
+    for i in range(pairs):
+        own = [f"w{j}" for j in range(200)]
+        for at in pick.sample(range(0, 200, 2), 8):
+            own[at] = f"x{i}-{at}"
+        other = list(own)
+        for at in pick.sample([j for j in range(0, 200, 2) if own[j] == f"w{j}"], 11):
+            other[at] = f"y{i}-{at}"
+        texts += [" ".join(own), " ".join(other)]
+    return texts
+
+
+def _linked_groups(texts: list[str]) -> list[int]:
+    """The smallest number in each text's group, by the word pairs of all texts."""
+    sets = [set(zip(own, own[1:], strict=False)) for own in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a, one in enumerate(sets):
+        for b in range(a):
+            both = len(one & sets[b])
+            if 100 * both >= 80 * (len(one) + len(sets[b]) - both) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
+def test_neighbours_in_a_cut_region_stay_candidates(spark):
+    """Of a crowd read in parts, what follows each other in a tree's order is compared all the same."""
+    docs = spark.createDataFrame(list(enumerate(_crowd(1, 60))), "doc_id long, text string")
+    classes = near_duplicates.sketched(docs, 2).withColumnRenamed("doc_id", "node").cache()
+    found = {(r["a"], r["b"]) for r in near_duplicates.candidates(classes, part=8).collect()}
+    rows = classes.select("node", "signature").collect()
+    values = {r["node"]: np.frombuffer(r["signature"], ">u4") for r in rows}
+    expected = set()
+    for tree in range(near_duplicates.TREES):
+        turned = {n: np.roll(v, -(tree * near_duplicates.HASHES // near_duplicates.TREES)) for n, v in values.items()}
+        order = sorted(turned, key=lambda n: turned[n].tobytes())
+        for a, b in zip(order, order[1:], strict=False):
+            same_region = (turned[a][: near_duplicates.DEPTH] == turned[b][: near_duplicates.DEPTH]).all()
+            if same_region and (values[a] == values[b]).mean() >= 0.7:
+                expected.add((min(a, b), max(a, b)))
+    assert len(expected) > 50 and expected <= found
