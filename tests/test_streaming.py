@@ -147,3 +147,22 @@ def test_a_wrong_clock_does_not_close_windows(spark, tmp_path):
         ).awaitTermination()
     closed = [(r.window_start.hour, r.events) for r in spark.read.parquet(f"{tmp_path}/out").collect()]
     assert closed == [(8, 3)]
+
+
+def test_an_event_later_than_allowed_is_dropped_when_files_come_one_by_one(spark, tmp_path):
+    # Made-up events: the late one arrives when its window has been closed by an earlier batch.
+    arrivals_in_order = [
+        ("e1", "2021-07-26 08:00:00", "2021-07-26 08:01:00"),
+        ("e2", "2021-07-26 15:00:00", "2021-07-26 15:01:00"),
+        ("e3", "2021-07-26 15:10:00", "2021-07-26 15:11:00"),
+        ("late", "2021-07-26 08:30:00", "2021-07-26 15:15:00"),
+        ("e4", "2021-07-26 20:00:00", "2021-07-26 20:01:00"),
+    ]
+    for number, (event, when, arrived) in enumerate(arrivals_in_order):
+        row = ("u", event, "app_open", when, None, dt.datetime.fromisoformat(arrived))
+        clicks(spark, [row]).coalesce(1).write.parquet(f"{tmp_path}/in/arrival={number}")
+    jobs.watermarked_counts(
+        spark, f"{tmp_path}/in/*", f"{tmp_path}/out", f"{tmp_path}/checkpoint", files_per_batch=1
+    ).awaitTermination()
+    closed = [(r.window_start.hour, r.events) for r in spark.read.parquet(f"{tmp_path}/out").collect()]
+    assert sorted(closed) == [(8, 1), (15, 2)]
