@@ -3,8 +3,8 @@
 Vectors are scaled to length 1 and projected on ``PROJECTIONS`` random lines;
 each projection is one sorted array.  A query looks at a window around its own
 value in every array.  A vector found in at least ``COLLISIONS`` of the
-windows is verified by its exact cosine.  While fewer than ``k`` verified
-vectors lie within the radius the windows stand for, the radius grows
+windows is verified by its exact cosine.  While verified vectors of fewer than
+``k`` other ids lie within the radius the windows stand for, the radius grows
 (virtual rehashing: the arrays stay, the windows widen), up to the sphere's
 diameter, where every vector is verified.  So no query ends with fewer
 neighbours than there are, and copies of one vector are always found together.
@@ -44,8 +44,9 @@ def usable(vector: Column) -> Column:
     )
 
 
-def search_block(vectors: np.ndarray, queries: np.ndarray, k: int, seed: int = 7):
-    """For each query the numbers and cosines of at least its ``k`` nearest found vectors."""
+def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int, seed: int = 7):
+    """For each query the numbers and cosines of found vectors, at least its ``k`` nearest ``ids``."""
+    repeated = len(np.unique(ids)) < len(ids)
     lengths = np.sqrt((vectors * vectors).sum(axis=1))
     lines = np.random.default_rng(seed).standard_normal((vectors.shape[1], PROJECTIONS))
     values = (vectors / lengths[:, None]) @ lines
@@ -84,8 +85,9 @@ def search_block(vectors: np.ndarray, queries: np.ndarray, k: int, seed: int = 7
             cosine[near] = (vectors[near] * direction).sum(axis=1)
             cosine[near] /= lengths[near] * query_lengths[query]
             # On the unit sphere a distance r is a cosine of 1 - r * r / 2.
-            # One more than k: the query itself may be among them.
-            if np.count_nonzero(cosine >= 1 - radius * radius / 2) > k:
+            # One id more than k: the query's own may be among them.
+            within = cosine >= 1 - radius * radius / 2
+            if (len(np.unique(ids[within])) if repeated else np.count_nonzero(within)) > k:
                 break
         else:
             near = np.flatnonzero(cosine == -np.inf)
@@ -123,7 +125,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         if base.empty or asking.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         ids, query_ids = base["vec_id"].to_numpy(), asking["vec_id"].to_numpy()
-        found = search_block(np.stack(base["embedding"]), np.stack(asking["embedding"]), k)
+        found = search_block(np.stack(base["embedding"]), ids, np.stack(asking["embedding"]), k)
         best = []
         for query_id, (near, cosine) in zip(query_ids, found, strict=True):
             other = ids[near] != query_id

@@ -305,3 +305,14 @@ def test_neighbours_in_a_cut_region_stay_candidates(spark):
             if same_region and (values[a] == values[b]).mean() >= 0.7:
                 expected.add((min(a, b), max(a, b)))
     assert len(expected) > 50 and expected <= found
+
+
+def test_repeated_rows_do_not_use_up_neighbours(spark):
+    """The query's own row and its nearest neighbour's both occur more often than ids are asked for."""
+    vectors = np.random.default_rng(12).standard_normal((300, 16))
+    vectors[1] = vectors[0] + 0.001
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:2] * 8, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r["rank"] for r in found] == [1, 2, 3, 4, 5]
+    assert found[0]["vec_id"] == 1 and len({r["vec_id"] for r in found}) == 5
