@@ -15,7 +15,9 @@ that may be too far from it meets the members most like itself.
 
 Candidates are confirmed on the full shingle sets.  The most similar candidate
 of every document comes first; after that only pairs that would join two
-groups need to be looked at.
+groups need to be looked at.  Last, every region that still holds members of
+several groups is searched in full: all its pairs that would join two groups
+and whose signatures allow it are compared, in blocks, and never written out.
 
 Equal sets are one class from the start and take part once.  A region with more
 than ``PART`` members is cut where its sorted order goes on to other values, so
@@ -49,6 +51,8 @@ THRESHOLD = 80
 HASHES, TREES, DEPTH = 128, 20, 4
 # Largest part of a region that is read at once.
 PART = 4096
+# Shingles of the members that meet in one block of the full search.
+SHINGLES = 1 << 22
 # A member that is not surely similar to the centre also meets its closest members.
 CLOSEST = 3
 
@@ -121,6 +125,12 @@ def _centre(values: np.ndarray) -> int:
     return int((values == common).sum(axis=1).argmax())
 
 
+def _agreement(threshold: int, deviations: int) -> float:
+    """The share of equal signature values so many standard deviations from the threshold."""
+    share = threshold / 100
+    return share + deviations * (share * (1 - share) / HASHES) ** 0.5
+
+
 def _region_pairs(threshold: int, marked: bool = False):
     """Candidates in parts of regions.
 
@@ -128,9 +138,7 @@ def _region_pairs(threshold: int, marked: bool = False):
     one, alike 1, and the first and last in sorted order, alike 0.
     """
 
-    share = threshold / 100
-    deviation = (share * (1 - share) / HASHES) ** 0.5
-    least_alike, surely_alike = share - 4 * deviation, share + 2 * deviation
+    least_alike, surely_alike = _agreement(threshold, -4), _agreement(threshold, 2)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "part"):
@@ -302,6 +310,176 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: int = THRESHOLD) ->
     )
 
 
+def _in_blocks(classes: DataFrame, part: int) -> DataFrame:
+    """The members of regions that hold several groups, dealt into blocks.
+
+    ``classes`` has the ``component`` of each node.  All members of a region but
+    those of its largest group ask (``asks``), and every member is met (``meets``)
+    by each of them in exactly one block.
+    """
+    placed = _placed(classes)
+    regions = (
+        placed.groupBy("region", "component")
+        .agg(F.count("*").alias("own"), F.sum("n_shingles").alias("shingles"))
+        .groupBy("region")
+        .agg(
+            F.max(F.struct("own", "shingles", "component")).alias("main"),
+            F.sum("own").alias("members"),
+            F.sum("shingles").alias("shingles"),
+        )
+        .where("members > main.own")
+    )
+
+    def parts(members: str, shingles: str) -> str:
+        return f"greatest(ceil(2 * ({members}) / {part}), ceil(2 * ({shingles}) / {SHINGLES}))"
+
+    regions = regions.select(
+        "region",
+        F.col("main.component").alias("main"),
+        F.expr(parts("members", "shingles")).alias("blocks"),
+        F.expr(parts("members - main.own", "shingles - main.shingles")).alias("tiles"),
+    )
+    return (
+        placed.join(regions, "region")
+        .withColumn("own_block", F.expr("pmod(xxhash64(node), blocks)"))
+        .withColumn("own_tile", F.expr("if(component = main, -1L, pmod(xxhash64(node, 1), tiles))"))
+        .withColumn(
+            "cell",
+            F.explode(
+                F.expr(
+                    """array_union(
+                        transform(sequence(0L, tiles - 1), t -> struct(t AS tile, own_block AS block)),
+                        if(own_tile < 0, array(),
+                           transform(sequence(0L, blocks - 1), b -> struct(own_tile AS tile, b AS block))))"""
+                )
+            ),
+        )
+        .select(
+            F.xxhash64("region", "cell").alias("cell"),
+            "tree",
+            "node",
+            "component",
+            (F.col("cell.tile") == F.col("own_tile")).alias("asks"),
+            (F.col("cell.block") == F.col("own_block")).alias("meets"),
+        )
+    )
+
+
+_CELL = "cell long, tree int, node long, component long, asks boolean, meets boolean"
+# The signature values that make up each tree's regions.
+_REGION_VALUES = np.array([[_start(t) + i for i in range(DEPTH)] for t in range(TREES)])
+
+
+def _may_join(
+    rows: dict[str, np.ndarray], values: np.ndarray, threshold: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each asking member of a block with those of other groups that may be similar enough.
+
+    Two members are compared only in the first tree in which they share a region.
+    Groups joined in ``component`` meanwhile count as one.
+    """
+    least = _agreement(threshold, -4) * HASHES
+    # One byte of each value: equal values agree in it, so nothing is missed.
+    low = np.ascontiguousarray(values.astype(np.uint8).T)
+    component, size, meets = rows["component"], rows["n_shingles"], rows["meets"]
+    earlier = _REGION_VALUES[: rows["tree"][0]]
+    for one in np.flatnonzero(rows["asks"]):
+        other = meets & (component != component[one])
+        if not other.any():
+            continue
+        agree = (low == low[:, one, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        near = np.flatnonzero(other & (agree >= least))
+        small, large = np.minimum(size[near], size[one]), np.maximum(size[near], size[one])
+        near = near[100 * small >= threshold * large]
+        same = values[near] == values[one]
+        near = near[(same.sum(axis=1) >= least) & ~same[:, earlier].all(axis=2).any(axis=1)]
+        if len(near):
+            yield int(one), near
+
+
+def _blocks_of(batches: Iterator[pa.RecordBatch]):
+    """Each block's rows as a table, as columns, and their signatures."""
+    for table in whole_groups(batches, "cell"):
+        edges = bounds(table["cell"].to_numpy())
+        for first, last in zip(edges, edges[1:], strict=False):
+            block = table.slice(first, last - first)
+            names = ["tree", "component", "n_shingles", "asks", "meets"]
+            rows = {name: block[name].to_numpy().copy() for name in names}
+            raw = b"".join(block["signature"].to_pylist())
+            yield block, rows, np.frombuffer(raw, ">u4").reshape(-1, HASHES).astype(np.uint32)
+
+
+def _searched(threshold: int):
+    """The members of blocks that have a partner in another group worth comparing."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows, values in _blocks_of(batches):
+            wanted = np.zeros(len(values), bool)
+            for one, near in _may_join(rows, values, threshold):
+                wanted[one] = wanted[near] = True
+            if wanted.any():
+                chosen = block.select(["cell", "tree", "node", "component", "asks", "meets"])
+                yield from chosen.filter(pa.array(wanted)).combine_chunks().to_batches()
+
+    return search
+
+
+def _joined(threshold: int):
+    """Links between members of different groups, enough to join all groups that have one."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows, values in _blocks_of(batches):
+            sets = [np.frombuffer(own, np.uint64) for own in block["shingles"].to_pylist()]
+            codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+            size = np.array([len(own) for own in sets])
+            codes = np.split(codes, np.cumsum(size)[:-1])
+            has = np.zeros(1 + max(int(own.max()) for own in codes), np.int64)
+            component, links = rows["component"], []
+            for one, near in _may_join(rows, values, threshold):
+                has[codes[one]] = 1
+                starts = np.cumsum([0, *size[near[:-1]]])
+                shared = np.add.reduceat(has[np.concatenate([codes[i] for i in near])], starts)
+                has[codes[one]] = 0
+                similar = 100 * shared >= threshold * (size[near] + size[one] - shared)
+                for other in near[similar]:
+                    if component[other] != component[one]:
+                        component[component == component[other]] = component[one]
+                        links.append((one, other))
+            if links:
+                node = block["node"].to_numpy()
+                a, b = node[np.array(links).T]
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return join
+
+
+def missing_links(
+    classes: DataFrame, grouped: DataFrame, full_sets, threshold: int = THRESHOLD, part: int = PART
+) -> DataFrame:
+    """Links (``a``, ``b``) that join the components ``grouped`` further.
+
+    ``full_sets`` gives the ``shingles`` of a table of nodes.
+    """
+    labelled = classes.join(grouped, "node", "left").select(
+        "node", "n_shingles", "signature", F.coalesce("component", "node").alias("component")
+    )
+
+    def in_order(cells: DataFrame) -> DataFrame:
+        return cells.repartition("cell").sortWithinPartitions("cell")
+
+    sketches = classes.select("node", "n_shingles", "signature")
+    near = stored(
+        in_order(_in_blocks(labelled, part).join(sketches, "node")).mapInArrow(
+            _searched(threshold), _CELL
+        ),
+        "near-groups",
+    )
+    sets = full_sets(near.select("node").distinct())
+    return in_order(near.join(sketches, "node").join(sets, "node")).mapInArrow(
+        _joined(threshold), "a long, b long"
+    )
+
+
 def groups(
     docs: DataFrame, size: int = SHINGLE, threshold: int = THRESHOLD, part: int = PART
 ) -> DataFrame:
@@ -318,7 +496,7 @@ def groups(
     ).where("node IS NOT NULL")
     pairs = stored(candidates(classes, threshold, part), "pairs")
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].cast(pa.binary()).to_pylist()
             sets = [own.tobytes() for own in shingle_sets(texts, size)]
@@ -326,14 +504,16 @@ def groups(
                 [batch["doc_id"], pa.array(sets, pa.binary())], ["node", "shingles"]
             )
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ends = stored(ends, "ends")
-    sets = stored(
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .join(ends, "doc_id")
-        .mapInArrow(full_sets, "node long, shingles binary"),
-        "sets",
-    )
+    def full_sets(nodes: DataFrame) -> DataFrame:
+        ends = stored(nodes.withColumnRenamed("node", "doc_id"), "ends")
+        return stored(
+            docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            .join(ends, "doc_id")
+            .mapInArrow(read, "node long, shingles binary"),
+            "sets",
+        )
+
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     either = pairs.union(pairs.select("b", "a", "alike"))
     closest = (
         either.groupBy("a")
@@ -351,7 +531,11 @@ def groups(
         .join(of_b, "b", "left")
         .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     )
-    grouped = components(links.union(confirmed(open_pairs, sets, threshold)))
+    links = stored(links.union(confirmed(open_pairs, sets, threshold)), "confirmed")
+    grouped = components(links)
+    missing = stored(missing_links(classes, grouped, full_sets, threshold, part), "missing")
+    if not missing.isEmpty():
+        grouped = components(links.union(missing))
     of_class = classes.join(grouped, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component")
     )

@@ -307,6 +307,15 @@ def test_neighbours_in_a_cut_region_stay_candidates(spark):
     assert len(expected) > 50 and expected <= found
 
 
+@pytest.mark.parametrize("part", [4096, 32])
+def test_groups_find_every_link_in_a_crowd(spark, part):
+    """Each text is half-similar to all others of the crowd and linked with one."""
+    texts = _crowd(1, 150)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.groups(docs, 2, part=part).collect()}
+    assert [found[i] for i in range(len(texts))] == _linked_groups(texts)
+
+
 def test_repeated_rows_do_not_use_up_neighbours(spark):
     """The query's own row and its nearest neighbour's both occur more often than ids are asked for."""
     vectors = np.random.default_rng(12).standard_normal((300, 16))
