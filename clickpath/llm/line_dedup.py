@@ -26,9 +26,9 @@ shuffled, and counted by partial aggregation after it, so a line that fills a
 large part of the corpus burdens no single task.
 
 Defined results: lines without words match nothing and stay; a null text stays
-null, and an empty one empty; the lines of documents with one id are compared
-in text order; an empty table stays empty; other columns pass through
-unchanged.
+null, and an empty one empty; rows that repeat an id are documents of their own,
+in text order, and rows without an id come last; an empty table stays empty;
+other columns pass through unchanged.
 """
 
 from __future__ import annotations
@@ -458,7 +458,10 @@ def _asked_again(
 
 
 def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """``doc_id`` and ``line`` (from 0) of every line that matches an earlier one."""
+    """``doc_id`` and ``line`` (from 0) of every line that matches an earlier one.
+
+    Each row needs an id of its own; :func:`without_repeats` takes any table.
+    """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
         "doc_id IS NOT NULL"
     )
@@ -496,10 +499,26 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     return found.distinct()
 
 
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` as struct ``doc``, each with an ``own_id`` in the order of the corpus."""
+    rows = docs.select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
+        docs["doc_id"].cast("long").alias("own_id"),
+    )
+    if rows.groupBy("own_id").count().where("own_id IS NULL OR count > 1").isEmpty():
+        return rows
+    # The last key spreads equal rows over the tasks.
+    in_order = rows.withColumn("row", F.monotonically_increasing_id()).orderBy(
+        F.asc_nulls_last("own_id"), F.col("doc.text").cast("string"), "row"
+    )
+    return stored(in_order.select("doc", F.monotonically_increasing_id().alias("own_id")), "numbered")
+
+
 def without_repeats(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """``docs`` as struct ``doc``, with the text that is left and how many lines went."""
+    rows = _with_own_ids(docs)
     gone = (
-        repeated_lines(docs, threshold)
+        repeated_lines(rows.select(F.col("own_id").alias("doc_id"), "doc.text"), threshold)
         .groupBy(F.col("doc_id").alias("of_doc"))
         .agg(F.collect_list("line").alias("gone"))
     )
@@ -514,10 +533,6 @@ def without_repeats(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
             left.append(text)
         return pd.Series(left, dtype=object)
 
-    rows = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
-        docs["doc_id"].cast("long").alias("own_id"),
-    )
     return rows.join(gone, F.col("own_id") == F.col("of_doc"), "left").select(
         "doc",
         rest(F.col("doc.text").cast("string"), "gone").alias("text"),

@@ -325,3 +325,22 @@ def test_repeated_rows_do_not_use_up_neighbours(spark):
     found = neighbours.nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [r["rank"] for r in found] == [1, 2, 3, 4, 5]
     assert found[0]["vec_id"] == 1 and len({r["vec_id"] for r in found}) == 5
+
+
+def test_lines_of_rows_that_share_or_lack_an_id(spark):
+    rows = [
+        (1, "a b c\nu v w"),
+        (1, "a b c\nu v w"),
+        (2, "same words again\nunique thing now"),
+        (2, "first line here\nsame words again"),
+        (None, "a b c\nlast one stays"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r["doc"]["doc_id"], r["text"]) for r in line_dedup.without_repeats(docs).collect()]
+    assert sorted(left, key=repr) == [
+        (1, ""),
+        (1, "a b c\nu v w"),
+        (2, "first line here\nsame words again"),
+        (2, "unique thing now"),
+        (None, "last one stays"),
+    ]
