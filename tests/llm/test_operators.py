@@ -308,8 +308,13 @@ def test_neighbours_in_a_cut_region_stay_candidates(spark):
 
 
 @pytest.mark.parametrize("part", [4096, 32])
-def test_groups_find_every_link_in_a_crowd(spark, part):
-    """Each text is half-similar to all others of the crowd and linked with one."""
+def test_groups_find_every_link_in_a_crowd(spark, monkeypatch, part):
+    """Each text is half-similar to all others of the crowd and linked with one.
+
+    The full search of the regions finds them all, even if no candidate came before it.
+    """
+    none = spark.createDataFrame([], "a long, b long, alike double")
+    monkeypatch.setattr(near_duplicates, "candidates", lambda *_: none)
     texts = _crowd(1, 150)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates.groups(docs, 2, part=part).collect()}
