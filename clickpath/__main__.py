@@ -19,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from clickpath import config
+from clickpath.functions.attributes import ATTRIBUTE_FORMATS
 from clickpath.plans import jobs
 
 
@@ -49,15 +50,26 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", required=True)
     run.add_argument("--limit", type=int, default=config.TOP_CAMPAIGNS_LIMIT)
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    for command in (projection, run):
+        command.add_argument("--attributes", choices=tuple(ATTRIBUTE_FORMATS), default="dict")
+        command.add_argument("--strict", action="store_true", help="stop on malformed attributes")
+        command.add_argument("--enforce-header", action="store_true", help="stop on other CSV columns")
     return parser
 
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"clickpath-{args.command}").getOrCreate()
+    if args.command in ("projection", "run"):
+        options = {
+            "input_format": args.format,
+            "attributes": args.attributes,
+            "strict": args.strict,
+            "enforce_header": args.enforce_header,
+        }
     if args.command == "projection":
         result = jobs.projection_job(
-            spark, args.clickstream, args.purchases, args.projection, rule=args.rule, input_format=args.format
+            spark, args.clickstream, args.purchases, args.projection, rule=args.rule, **options
         )
     elif args.command == "top-campaigns":
         result = jobs.top_campaigns_job(spark, args.projection, args.output, args.limit)
@@ -73,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
             f"{out}/top_campaigns",
             f"{out}/top_channels",
             n=args.limit,
-            input_format=args.format,
+            **options,
         )
     result.show(20, truncate=False)
     return 0

@@ -26,3 +26,4 @@ DEFAULT_CHUNK_SECONDS = 3600
 APP_EVENTS = "app_events"
 PURCHASE_RECORDS = "purchase_records"
 ATTRIBUTED_PURCHASES = "attributed_purchases"
+DEVICE_SIGN_INS = "device_sign_ins"

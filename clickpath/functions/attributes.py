@@ -121,17 +121,30 @@ def decode_attributes(text: Column | str, strict: bool = False) -> Column:
 
 
 def decode_attributes_json(text: Column | str) -> Column:
-    """Decode attribute text as lenient JSON (single or double quotes, bare numbers).
+    """Decode attribute text as a JSON object whose strings may also stand in single quotes.
 
     Unlike :func:`decode_attributes` this keeps spaces, commas and colons
     inside values (``'Google Ads'`` stays ``Google Ads``, a referrer URL
-    survives).  Text that is not a JSON object gives null.
+    survives).  A repeated key keeps its last value.  The whole text must be
+    one object: with anything behind it, or with names that are not quoted, it
+    gives null, like other text that is no object.
     """
-    return F.from_json(
-        _col(text),
-        MAP_TYPE,
-        {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true", "mode": "PERMISSIVE"},
-    )
+    text = _col(text)
+    # The parser stops at the end of the first value.  Inside a list, what
+    # follows the object must be exactly the element added here.
+    mark = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(', {"mark": "'), mark, F.lit('"}]'))
+    options = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+    def only_object(found: Column) -> Column:
+        whole = (F.size(found) == 2) & (F.get(found, F.lit(1))["mark"] == mark)
+        return F.when(whole, _last_wins(F.map_entries(F.get(found, F.lit(0)))))
+
+    return _let(F.from_json(listed, f"array<{MAP_TYPE}>", options), only_object)
+
+
+# How attribute text can be written, and what decodes it.
+ATTRIBUTE_FORMATS = {"dict": decode_attributes, "json": decode_attributes_json}
 
 
 def attribute(attrs: Column | str, key: str) -> Column:

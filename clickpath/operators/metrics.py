@@ -112,12 +112,19 @@ def unbeaten_channels(projection: DataFrame) -> DataFrame:
 
 
 # Top campaigns as SQL.  SUM follows SQL: null costs are skipped and a
-# campaign whose confirmed costs are all null has null revenue, ranked last.
+# campaign whose confirmed costs are all null has null revenue, ranked last;
+# with :null_cost_as_zero they count as 0.  Costs are summed as decimals, and
+# those too large for one as doubles.
 TOP_CAMPAIGNS_SQL = """
+WITH costs AS (
+  SELECT campaignId, IF(:null_cost_as_zero, COALESCE(billingCost, 0D), billingCost) AS cost
+  FROM {projection}
+  WHERE isConfirmed
+)
 SELECT campaignId,
-       CAST(SUM(CAST(billingCost AS DECIMAL(20,6))) AS DOUBLE) AS revenue
-FROM {projection}
-WHERE isConfirmed
+       CAST(SUM(IF(ABS(cost) >= 1E20, 0, CAST(cost AS DECIMAL(28,8)))) AS DOUBLE)
+         + SUM(IF(ABS(cost) < 1E20, 0D, cost)) AS revenue
+FROM costs
 GROUP BY campaignId
 ORDER BY revenue DESC NULLS LAST, campaignId ASC NULLS LAST
 LIMIT :n
@@ -139,10 +146,14 @@ SELECT campaignId, channelId FROM ranked WHERE rk = 1
 
 
 def top_campaigns_sql(
-    spark: SparkSession, projection: DataFrame, n: int = config.TOP_CAMPAIGNS_LIMIT
+    spark: SparkSession,
+    projection: DataFrame,
+    n: int = config.TOP_CAMPAIGNS_LIMIT,
+    null_cost_as_zero: bool = False,
 ) -> DataFrame:
     """Top campaigns by confirmed revenue, as SQL over the given projection."""
-    return spark.sql(TOP_CAMPAIGNS_SQL, args={"n": int(n)}, projection=projection)
+    args = {"n": int(n), "null_cost_as_zero": null_cost_as_zero}
+    return spark.sql(TOP_CAMPAIGNS_SQL, args=args, projection=projection)
 
 
 def top_channels_sql(spark: SparkSession, projection: DataFrame) -> DataFrame:

@@ -18,10 +18,13 @@ splits skewed partitions).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath import config
+from clickpath.functions.attributes import decode_attributes
 from clickpath.functions.calendar import session_id
 from clickpath.operators.sessions import (
     ORDER,
@@ -36,23 +39,27 @@ from clickpath.sources.schemas import PROJECTION_COLUMNS
 ORPHAN_RULES = ("drop", "keep", "first_as_open")
 
 
-def join_purchases(attributions: DataFrame, purchases: DataFrame, keep_user: bool = False) -> DataFrame:
+def join_purchases(
+    attributions: DataFrame, purchases: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Join attribution rows (purchaseId, sessionId, campaignId, channelId) to typed purchases.
 
-    With ``keep_user`` the attribution rows' ``userId`` is kept as a last column.
+    ``keep`` names further columns of the attribution rows to carry along.
     """
     billing = purchases.select("purchaseId", "purchaseTime", "billingCost", "isConfirmed")
-    extra = ["userId"] if keep_user else []
-    return attributions.join(billing, on="purchaseId", how="inner").select(*PROJECTION_COLUMNS, *extra)
+    return attributions.join(billing, on="purchaseId", how="inner").select(*PROJECTION_COLUMNS, *keep)
 
 
 def session_attributions(
     raw_clicks: DataFrame,
     orphans: str = "drop",
     chunk_seconds: int = config.DEFAULT_CHUNK_SECONDS,
+    decode: Callable[[Column | str], Column] = decode_attributes,
 ) -> DataFrame:
     """Attribution rows of purchase events under the session-level rule.
 
+    Columns: userId, eventTime, purchaseId, sessionId, campaignId, channelId.
+
     ``orphans`` decides purchase events that come before the user's first open:
 
     * ``"drop"``: they are left out;
@@ -61,14 +68,17 @@ def session_attributions(
       with the empty id; its first event is taken for the session's open and
       yields no row, and later purchases take campaign and channel from that
       first event's attributes.
+
+    ``decode`` turns attribute text into a map.
     """
     if orphans not in ORPHAN_RULES:
         raise ValueError(f"orphans must be one of {ORPHAN_RULES}")
     events = used_events(raw_clicks)
     sessions = assign_sessions(events, chunk_seconds, with_position=orphans == "first_as_open")
-    purchases = with_attributes(sessions.where(~F.col("isOpen")))
-    attributed = with_open_attributes(purchases.where(F.col("seq") > 0)).select(
+    purchases = with_attributes(sessions.where(~F.col("isOpen")), decode=decode)
+    attributed = with_open_attributes(purchases.where(F.col("seq") > 0), decode).select(
         "userId",
+        "eventTime",
         "purchaseId",
         "sessionId",
         F.col("openCampaignId").alias("campaignId"),
@@ -81,6 +91,7 @@ def session_attributions(
         return attributed.unionByName(
             early.select(
                 "userId",
+                "eventTime",
                 "purchaseId",
                 F.lit(None).cast("string").alias("sessionId"),
                 F.lit(None).cast("string").alias("campaignId"),
@@ -100,6 +111,7 @@ def session_attributions(
         .join(head, on="userId", how="inner")
         .select(
             "userId",
+            "eventTime",
             "purchaseId",
             F.lit("").alias("sessionId"),
             F.col("headCampaignId").alias("campaignId"),
@@ -115,16 +127,18 @@ def purchase_projection(
     orphans: str = "drop",
     chunk_seconds: int = config.DEFAULT_CHUNK_SECONDS,
     keep_user: bool = False,
+    decode: Callable[[Column | str], Column] = decode_attributes,
 ) -> DataFrame:
     """Session-level attribution projection from raw clickstream and billing rows.
 
     One row per purchase event and billing row with equal purchase ids.
     ``purchaseTime`` is the billing row's parsed time.  See
-    :func:`session_attributions` for ``orphans``.  With ``keep_user`` the
+    :func:`session_attributions` for ``orphans`` and ``decode``.  With ``keep_user`` the
     purchasing user is kept as a last column.
     """
-    attributions = session_attributions(raw_clicks, orphans, chunk_seconds)
-    return join_purchases(attributions, type_purchases(raw_purchases), keep_user)
+    attributions = session_attributions(raw_clicks, orphans, chunk_seconds, decode)
+    keep = ("userId",) if keep_user else ()
+    return join_purchases(attributions, type_purchases(raw_purchases), keep)
 
 
 def merged_user_attributes(events: DataFrame) -> DataFrame:
@@ -152,13 +166,15 @@ def merged_user_attributes(events: DataFrame) -> DataFrame:
     return events.groupBy("userId").agg(*aggs)
 
 
-def user_attributions(raw_clicks: DataFrame) -> DataFrame:
+def user_attributions(
+    raw_clicks: DataFrame, decode: Callable[[Column | str], Column] = decode_attributes
+) -> DataFrame:
     """Attribution rows under the user-level rule: at most one purchase id per user.
 
     ``sessionId`` is ``<user>#all``; the campaign may come from an open that
     happened after the purchase.
     """
-    merged = merged_user_attributes(with_attributes(used_events(raw_clicks)))
+    merged = merged_user_attributes(with_attributes(used_events(raw_clicks), decode=decode))
     return merged.where(F.col("purchaseId").isNotNull()).select(
         "userId",
         "purchaseId",
@@ -168,6 +184,10 @@ def user_attributions(raw_clicks: DataFrame) -> DataFrame:
     )
 
 
-def purchase_projection_by_user(raw_clicks: DataFrame, raw_purchases: DataFrame) -> DataFrame:
+def purchase_projection_by_user(
+    raw_clicks: DataFrame,
+    raw_purchases: DataFrame,
+    decode: Callable[[Column | str], Column] = decode_attributes,
+) -> DataFrame:
     """User-level attribution projection from raw clickstream and billing rows."""
-    return join_purchases(user_attributions(raw_clicks), type_purchases(raw_purchases))
+    return join_purchases(user_attributions(raw_clicks, decode), type_purchases(raw_purchases))

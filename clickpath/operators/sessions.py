@@ -13,7 +13,9 @@ names (case and spaces matter), are not used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath import config
@@ -61,9 +63,13 @@ def used_events(
     )
 
 
-def with_attributes(df: DataFrame, text: str = "attributesText") -> DataFrame:
+def with_attributes(
+    df: DataFrame,
+    text: str = "attributesText",
+    decode: Callable[[Column | str], Column] = decode_attributes,
+) -> DataFrame:
     """Decode attribute text once and add attributes, campaignId, channelId, purchaseId."""
-    decoded = df.withColumn("attributes", decode_attributes(text))
+    decoded = df.withColumn("attributes", decode(text))
     return decoded.withColumns(
         {
             "campaignId": attribute("attributes", config.CAMPAIGN_ID),
@@ -115,13 +121,15 @@ def assign_sessions(
     )
 
 
-def with_open_attributes(sessions: DataFrame) -> DataFrame:
+def with_open_attributes(
+    sessions: DataFrame, decode: Callable[[Column | str], Column] = decode_attributes
+) -> DataFrame:
     """Add openCampaignId and openChannelId, decoded from the session's open.
 
     A session's campaign and channel always come from its own open, null when
     that open has none (never from an earlier open).
     """
-    decoded = sessions.withColumn("openMap", decode_attributes(F.col("open.openAttributes")))
+    decoded = sessions.withColumn("openMap", decode(F.col("open.openAttributes")))
     return decoded.withColumns(
         {
             "openCampaignId": attribute("openMap", config.CAMPAIGN_ID),

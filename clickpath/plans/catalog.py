@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickpath import config
 from clickpath.functions import attributes as attribute_functions
-from clickpath.operators import metrics, models, multitouch, projection, reports, sessions, sketches
+from clickpath.operators import accounts, metrics, models, multitouch, projection, reports, sessions, sketches
 from clickpath.plans import jobs
 from clickpath.session import fresh_path
 from clickpath.sources import readers
@@ -79,31 +79,50 @@ def purchase_event_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_rule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases whose campaign differs between session-level and user-level attribution.
+    """Purchases whose campaigns differ between session-level and user-level attribution.
 
-    Both projections are reduced per purchase id first (a distinct list of
-    campaigns and one user-level campaign), then compared with a full outer
-    join on the id.
+    Both projections are reduced to a sorted list of campaigns per purchase
+    id first, then compared with a full outer join on the id.  The rules agree
+    on equal lists that are not empty.
     """
-    by_session = (
-        purchase_projection(spark, data_dir)
-        .groupBy("purchaseId")
-        .agg(F.array_sort(F.collect_set("campaignId")).alias("session_campaigns"))
-    )
-    by_user = (
-        purchase_projection_by_user(spark, data_dir)
-        .groupBy("purchaseId")
-        .agg(F.max("campaignId").alias("user_campaign"))
+
+    def campaigns(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("purchaseId").agg(F.array_sort(F.collect_set("campaignId")).alias(name))
+
+    names = ("session_campaigns", "user_campaigns")
+    both = campaigns(purchase_projection(spark, data_dir), names[0]).join(
+        campaigns(purchase_projection_by_user(spark, data_dir), names[1]), "purchaseId", "full_outer"
     )
-    both = by_session.join(by_user, on="purchaseId", how="full_outer").select(
-        "purchaseId",
-        F.coalesce("session_campaigns", F.array().cast("array<string>")).alias("session_campaigns"),
-        "user_campaign",
+    none = F.array().cast("array<string>")
+    compared = both.select("purchaseId", *[F.coalesce(n, none).alias(n) for n in names])
+    return compared.where((F.size(names[0]) == 0) | (F.col(names[0]) != F.col(names[1])))
+
+
+# --- accounts and devices -------------------------------------------------------
+
+
+def sign_ins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's log of accounts signing in on devices."""
+    return readers.read_parquet(spark, table_path(data_dir, config.DEVICE_SIGN_INS))
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts grouped by the devices they share, directly or through others."""
+    return accounts.linked_accounts(sign_ins(spark, data_dir))
+
+
+def cross_account_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases credited to the latest open by any account that shares devices with the buyer."""
+    return accounts.cross_account_attribution(
+        raw_clicks(spark, data_dir), raw_purchases(spark, data_dir), sign_ins(spark, data_dir)
     )
-    agree = F.col("user_campaign").isNotNull() & (
-        F.col("session_campaigns") == F.array(F.col("user_campaign"))
+
+
+def platform_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed purchases and revenue by platform, campaign and channel."""
+    return accounts.platform_attribution(
+        raw_clicks(spark, data_dir), raw_purchases(spark, data_dir), sign_ins(spark, data_dir)
     )
-    return both.where(~agree)
 
 
 # --- metrics over the stored projection ---------------------------------------
@@ -537,7 +556,7 @@ def merge_user_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session attribution rows joined to typed billing rows on the purchase id."""
     return projection.join_purchases(
-        projection.session_attributions(raw_clicks(spark, data_dir)).drop("userId"),
+        projection.session_attributions(raw_clicks(spark, data_dir)).drop("userId", "eventTime"),
         readers.type_purchases(raw_purchases(spark, data_dir)),
     )
 

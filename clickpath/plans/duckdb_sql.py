@@ -750,13 +750,15 @@ ATTRIBUTION_RULE_DIFF = (
   SELECT purchaseId, list_sort(list_distinct(list(campaignId) FILTER (WHERE campaignId IS NOT NULL))) AS sc
   FROM proj GROUP BY purchaseId
 ), u AS (
-  SELECT b.purchaseId, MAX(m.campaign_id) AS uc
+  SELECT b.purchaseId,
+         list_sort(list_distinct(list(m.campaign_id) FILTER (WHERE m.campaign_id IS NOT NULL))) AS uc
   FROM merged m JOIN billing b ON b.purchaseId = m.purchase_id GROUP BY b.purchaseId
 )
 SELECT coalesce(s.purchaseId, u.purchaseId) AS purchaseId, coalesce(s.sc, []::VARCHAR[]) AS session_campaigns,
-       u.uc AS user_campaign
+       coalesce(u.uc, []::VARCHAR[]) AS user_campaigns
 FROM s FULL OUTER JOIN u ON s.purchaseId = u.purchaseId
-WHERE NOT (u.uc IS NOT NULL AND coalesce(s.sc, []::VARCHAR[]) = [u.uc])
+WHERE len(coalesce(s.sc, []::VARCHAR[])) = 0
+   OR coalesce(s.sc, []::VARCHAR[]) <> coalesce(u.uc, []::VARCHAR[])
 """
 )
 

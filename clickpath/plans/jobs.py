@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath import config
+from clickpath.functions.attributes import ATTRIBUTE_FORMATS
 from clickpath.functions.calendar import PARTITION_COLUMNS, with_calendar_columns
 from clickpath.operators import metrics, quality
 from clickpath.operators.projection import purchase_projection, purchase_projection_by_user
@@ -34,17 +35,29 @@ def build_projection(
     raw_purchases: DataFrame,
     rule: str = "session",
     chunk_seconds: int = config.DEFAULT_CHUNK_SECONDS,
+    attributes: str = "dict",
 ) -> DataFrame:
     """Projection rows with their year, month and day-of-month partition columns."""
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
+    decode = ATTRIBUTE_FORMATS[attributes]
     if rule == "session":
-        rows = purchase_projection(raw_clicks, raw_purchases, chunk_seconds=chunk_seconds)
+        rows = purchase_projection(
+            raw_clicks, raw_purchases, chunk_seconds=chunk_seconds, decode=decode
+        )
     else:
-        rows = purchase_projection_by_user(raw_clicks, raw_purchases)
+        rows = purchase_projection_by_user(raw_clicks, raw_purchases, decode)
     return with_calendar_columns(rows)
 
 
+def require_decodable(raw_clicks: DataFrame, attributes: str = "dict") -> None:
+    """Fail if any event has attribute text that is not in the given format."""
+    unread = ATTRIBUTE_FORMATS[attributes]("attributes").isNull()
+    found = raw_clicks.where(F.col("attributes").isNotNull() & unread).select("eventId", "attributes").first()
+    if found is not None:
+        raise ValueError(f"malformed attributes in event {found['eventId']}: {found['attributes'][:200]}")
+
+
 def projection_job(
     spark: SparkSession,
     clickstream_path: str,
@@ -53,17 +66,28 @@ def projection_job(
     rule: str = "session",
     input_format: str = "parquet",
     chunk_seconds: int = config.DEFAULT_CHUNK_SECONDS,
+    attributes: str = "dict",
+    strict: bool = False,
+    enforce_header: bool = False,
 ) -> DataFrame:
     """Raw clickstream and billing files to a projection partitioned by year, month, date.
 
     ``rule`` is ``"session"`` (session-level attribution) or ``"user"``.
     ``input_format`` is ``"parquet"`` or ``"csv"`` (gzip CSV folders).
+    ``attributes`` is ``"dict"`` (dict-style text) or ``"json"``; with
+    ``strict`` an event whose text has another form stops the job before it
+    writes, instead of having no attributes.  ``enforce_header`` stops it on a
+    CSV file whose header names other columns or has them in another order.
     """
+    if attributes not in ATTRIBUTE_FORMATS:
+        raise ValueError(f"attributes must be one of {tuple(ATTRIBUTE_FORMATS)}")
     writers.require_inputs(spark, [clickstream_path, purchases_path])
     writers.require_absent(spark, [projection_path])
-    clicks = readers.read_raw_clickstream(spark, clickstream_path, input_format)
-    purchases = readers.read_raw_purchases(spark, purchases_path, input_format)
-    table = build_projection(clicks, purchases, rule, chunk_seconds)
+    clicks = readers.read_raw_clickstream(spark, clickstream_path, input_format, enforce_header)
+    purchases = readers.read_raw_purchases(spark, purchases_path, input_format, enforce_header)
+    if strict:
+        require_decodable(clicks, attributes)
+    table = build_projection(clicks, purchases, rule, chunk_seconds, attributes)
     writers.write_atomically(
         spark, projection_path, lambda loc: writers.write_partitioned(table, loc, PARTITION_COLUMNS)
     )
@@ -126,16 +150,20 @@ def attribution_reports_run(
     top_channels_path: str,
     n: int = config.TOP_CAMPAIGNS_LIMIT,
     input_format: str = "parquet",
+    **options,
 ) -> DataFrame:
     """One run: raw files to the projection, then top campaigns and leading channels.
 
     Every input and output is checked before anything is written.  Both
-    metrics read the projection just written and run side by side.
+    metrics read the projection just written and run side by side.  Further
+    ``options`` are those of :func:`projection_job`.
     Returns the top campaigns ranking.
     """
     writers.require_inputs(spark, [clickstream_path, purchases_path])
     writers.require_absent(spark, [projection_path, top_campaigns_path, top_channels_path])
-    projection_job(spark, clickstream_path, purchases_path, projection_path, input_format=input_format)
+    projection_job(
+        spark, clickstream_path, purchases_path, projection_path, input_format=input_format, **options
+    )
     with ThreadPoolExecutor(max_workers=2) as pool:
         campaigns = pool.submit(top_campaigns_job, spark, projection_path, top_campaigns_path, n)
         channels = pool.submit(top_channels_job, spark, projection_path, top_channels_path)

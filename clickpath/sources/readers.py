@@ -23,6 +23,7 @@ def read_csv_gz(
 ) -> DataFrame:
     """Read a folder's gzip CSV files (with a header) using a fixed schema.
 
+    An empty field is null, but a quoted one is empty text.
     Other files in the folder are ignored.  Gzip files cannot be split, so
     scan parallelism is bounded by the number of files.
     """
@@ -31,6 +32,8 @@ def read_csv_gz(
         .option("header", "true")
         .option("enforceSchema", "false" if enforce_header else "true")
         .option("pathGlobFilter", "*.csv.gz")
+        # With a mark that no field holds, only fields that are missing read as null.
+        .option("nullValue", "\0")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

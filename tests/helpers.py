@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("app_events", "purchase_records", "attributed_purchases")
+TABLES = ("app_events", "purchase_records", "attributed_purchases", "device_sign_ins")
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -164,3 +164,45 @@ def test_command_line_run(spark, small_dir, scratch):
         assert os.path.isdir(f"{scratch}/out/{name}")
     with pytest.raises(FileExistsError):
         main(["top-campaigns", "--projection", f"{scratch}/out/projection", "--output", f"{scratch}/out/top_campaigns"])
+
+
+def _feed(spark, folder: str, texts: list[str], header: str = "userId,eventId,eventType,eventTime,attributes") -> tuple[str, str]:
+    """A made-up CSV feed: per text, an open that carries it and a purchase a minute later."""
+    lines = [header]
+    for i, text in enumerate(texts):
+        lines.append(f'u{i},a{i},app_open,2021-07-26 08:00:00,"{text}"')
+        lines.append(f"u{i},b{i},purchase,2021-07-26 08:01:00,{{'purchase_id': 'p{i}'}}")
+    bills = [f"p{i},2021-07-26 08:01:00,1.5,true" for i in range(len(texts))]
+    _write_gz(f"{folder}/clicks/part-0.csv.gz", lines)
+    _write_gz(f"{folder}/purchases/part-0.csv.gz", ["purchaseId,purchaseTime,billingCost,isConfirmed", *bills])
+    return f"{folder}/clicks", f"{folder}/purchases"
+
+
+def test_projection_from_json_style_feed(spark, scratch):
+    texts = ["{'campaign_id': 7, 'channel_id': 'Search, Ads: x', 'campaign_id': 8}", "{'campaign_id': 7} tail",
+             "{campaign_id: 7}", "{'campaign_id': 7}] }", "{'campaign_id': 7}, {'channel_id': 'x'}", "[]", "{}"]
+    clicks, purchases = _feed(spark, f"{scratch}/feed", texts)
+    options = {"input_format": "csv", "attributes": "json", "enforce_header": True}
+    stored = jobs.projection_job(spark, clicks, purchases, f"{scratch}/fed", **options)
+    found = {r["purchaseId"]: (r["campaignId"], r["channelId"]) for r in stored.collect()}
+    assert found == {"p0": ("8", "Search, Ads: x"), **{f"p{i}": (None, None) for i in range(1, 7)}}
+    with pytest.raises(ValueError, match="malformed attributes"):
+        jobs.projection_job(spark, clicks, purchases, f"{scratch}/strict/out", strict=True, **options)
+    with pytest.raises(ValueError):
+        jobs.projection_job(spark, clicks, purchases, f"{scratch}/strict/out", attributes="xml")
+    good, purchases = _feed(spark, f"{scratch}/good", texts[:1])
+    jobs.projection_job(spark, good, purchases, f"{scratch}/strict-good", strict=True, **options)
+    assert not os.path.exists(f"{scratch}/strict")
+
+
+@pytest.mark.parametrize("header", [
+    "userId,eventId,eventTime,eventType,attributes",
+    "userId,eventId,eventType,eventTime,attribute",
+    "userId,eventId,eventType,eventTime,attributes,arrived_at",
+])
+def test_wrong_header_stops_the_job_before_it_writes(spark, scratch, header):
+    folder = f"{scratch}/{len(header)}{header[-1]}"
+    clicks, purchases = _feed(spark, folder, ["{}"], header)
+    with pytest.raises(Exception, match="CSV header|FAILED_READ_FILE"):
+        jobs.projection_job(spark, clicks, purchases, f"{folder}/out/table", input_format="csv", enforce_header=True)
+    assert not [name for _, _, files in os.walk(f"{folder}/out") for name in files]

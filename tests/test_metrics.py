@@ -98,3 +98,14 @@ def test_revenue_law(spark, small_dir):
     top = _ranked(metrics.top_campaigns(proj, 5))
     ordered = sorted(_ranked(metrics.campaign_revenue(proj)), key=lambda x: (-x[1], x[0] is None, x[0] or ""))
     assert top == ordered[:5]
+
+
+def test_both_rankings_take_any_amount(spark):
+    rows = [("1", 2e14, True, "s", "a", "x"), ("2", 1e21, True, "s", "b", "x"), ("3", None, True, "s", "c", "x"),
+            ("4", 1.25, True, "s", "a", "x"), ("5", float("inf"), True, "s", "d", "x")]
+    stored = projection_rows(spark, rows)
+    expected = [("d", float("inf")), ("b", 1e21), ("a", 2e14 + 1.25)]
+    ranked = [tuple(r) for r in metrics.top_campaigns(stored).collect()]
+    assert ranked == [*expected, ("c", 0.0)]
+    assert [tuple(r) for r in metrics.top_campaigns_sql(spark, stored, null_cost_as_zero=True).collect()] == ranked
+    assert [tuple(r) for r in metrics.top_campaigns_sql(spark, stored).collect()] == [*expected, ("c", None)]
