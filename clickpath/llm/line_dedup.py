@@ -15,11 +15,12 @@ too.  Matches are found by an exact set-similarity join:
 * what is left is verified on the full word sets.
 
 A line needs only one earlier match.  The first round therefore takes, per
-shared word, the nearest earlier line that passes the filters.  Lines for which
-all of these fail verification are asked again in a second round, in blocks:
-what passes the filters against any line of a block is gathered once for the
-block and compared there, so large groups of half-similar lines are never
-written out as pairs.
+shared word, the nearest earlier lines that pass the filters: one for short
+lines, which the bitmap tells apart well, and up to ``PARTNERS`` for others.
+If all of these fail verification and the word has further earlier lines, the
+line is asked again in a second round, in blocks: what passes the filters
+against any line of a block is gathered once for the block and compared there,
+so large groups of half-similar lines are never written out as pairs.
 
 Lines with the same set of words are merged within a task before anything is
 shuffled, and counted by partial aggregation after it, so a line that fills a
@@ -53,6 +54,10 @@ SLOTS = 1 << 22
 # Bytes of word hashes of asked lines, and of their candidates, that one task compares.
 BLOCK = 1 << 22
 _AT_ONCE = 1 << 20
+# Earlier lines that a line is compared with at first per shared word, and up to
+# how many words one is enough.
+PARTNERS = 8
+SHORT = 40
 
 
 class Lines:
@@ -282,30 +287,36 @@ def _in_order(table: pa.Table, names: list[str]) -> tuple[dict[str, np.ndarray],
 
 
 def _nearest_earlier(threshold: int):
-    """Pairs of a line and the nearest earlier one that shares a prefix word and passes the filters."""
+    """Pairs of a line and the nearest earlier ones that share a prefix word and pass the filters.
+
+    ``more`` marks a pair after which earlier lines of the word were left out.
+    """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "word"):
             rows, position = _in_order(table, _COLUMNS)
+            wanted = np.where(rows["size"] <= SHORT, 1, PARTNERS)
             later = np.flatnonzero(position > 0)
             found, back = [], 1
-            # Step back through each word's lines; who has found a partner is done.
+            # Step back through each word's lines; who has found enough partners is done.
             while len(later):
-                good = _passes(rows, later, later - back, threshold)
-                found.append((later[good], later[good] - back))
+                good = later[_passes(rows, later, later - back, threshold)]
+                wanted[good] -= 1
+                found.append((good, good - back, (wanted[good] == 0) & (position[good] > back)))
                 back += 1
-                later = later[(position[later] >= back) & ~good]
+                later = later[(position[later] >= back) & (wanted[later] > 0)]
             if found:
-                a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+                a, b, more = (np.concatenate(side) for side in zip(*found, strict=True))
+                columns = [rows[name][side] for side in (a, b) for name in ("doc_id", "line")]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows[name][side]) for side in (a, b) for name in ("doc_id", "line")],
-                    ["doc_id", "line", "by_doc", "by_line"],
+                    [*map(pa.array, columns), pa.array(more)],
+                    ["doc_id", "line", "by_doc", "by_line", "more"],
                 )
 
     return meet
 
 
-_PAIRS = "doc_id long, line int, by_doc long, by_line int"
+_PAIRS = "doc_id long, line int, by_doc long, by_line int, more boolean"
 
 
 def _candidates(threshold: int):
@@ -483,13 +494,17 @@ def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         prefixes.repartition("word")
         .sortWithinPartitions("word")
         .mapInArrow(_nearest_earlier(threshold), _PAIRS)
-        .distinct(),
+        .groupBy("doc_id", "line", "by_doc", "by_line")
+        .agg(F.max("more").alias("more")),
         "line-pairs",
     )
     sets = _sets_of(docs, pairs)
     near = stored(_verified(pairs, sets, threshold), "near-lines")
     failed = stored(
-        pairs.select("doc_id", "line").distinct().join(near, ["doc_id", "line"], "left_anti"),
+        pairs.where("more")
+        .select("doc_id", "line")
+        .distinct()
+        .join(near, ["doc_id", "line"], "left_anti"),
         "failed-lines",
     )
     found = exact.union(near)
