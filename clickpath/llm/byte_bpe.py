@@ -3,7 +3,8 @@
 ``tokenizers`` defines the ids.  Latin text, the bulk of most corpora, is
 encoded with the same vocabulary by ``tiktoken``, several times faster and
 with equal ids; a text with any other letters goes through ``tokenizers``
-itself, whose tables decide what counts as a letter there.
+itself, whose tables decide what counts as a letter there.  So does one with a
+very long run of white space, which exceeds the limits of the fast encoder.
 
 The tokenizer file is read once where the job is planned and sent along with
 the tasks, so executors need no copy of it.
@@ -22,7 +23,7 @@ import numpy as np
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-_BEYOND_LATIN = re.compile("[^\x00-ſ‐-‧]")
+_NOT_FAST = re.compile(r"[^\x00-ſ‐-‧]|\s{10000}")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -66,7 +67,7 @@ class BytePairEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, without added special tokens."""
-        if _BEYOND_LATIN.search(text):
+        if _NOT_FAST.search(text):
             return np.array(self._exact.encode(text, add_special_tokens=False).ids, np.uint32)
         return np.asarray(self._fast.encode_to_numpy(text, allowed_special="all"), np.uint32)
 

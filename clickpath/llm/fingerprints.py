@@ -6,8 +6,10 @@ threshold is the same for every text, so fingerprints can be merged by union
 and compared between texts of very unequal length: the share of one
 fingerprint found in another estimates how much of that text the other holds.
 
-A text whose hashes all lie above the threshold keeps its smallest one, and a
-text shorter than a shingle is one shingle, so equal short texts match too.
+A text whose hashes all lie above the threshold keeps none of them.  Beside the
+empty set stands its smallest hash, which tells short texts apart and takes no
+part once a merged fingerprint holds others.  A text shorter than a shingle is
+one shingle.
 
 Defined results: a null or empty text has an empty fingerprint, which is like
 another empty one (1) and unlike all others (0); equal texts have equal
@@ -19,6 +21,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,53 +56,71 @@ def _shingle_hashes(data: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def fingerprint(text: str) -> np.ndarray:
-    """Sorted distinct hashes of a text that lie below the threshold, as 32-bit numbers."""
+class Fingerprint(NamedTuple):
+    """The hashes below the threshold, sorted, and the smallest hash of a text that has none there."""
+
+    hashes: np.ndarray
+    smallest: int | None = None
+
+
+def fingerprint(text: str) -> Fingerprint:
+    """The fingerprint of a text; its hashes are kept as 32-bit numbers."""
     data = np.frombuffer(text.encode(), np.uint8)
     if not len(data):
-        return np.zeros(0, np.uint32)
+        return Fingerprint(np.zeros(0, np.uint32))
     if len(data) < SHINGLE:
         data = np.concatenate([data, np.zeros(SHINGLE - len(data), np.uint8)])
-    limit, smallest, kept = np.uint64((1 << 64) // SCALE), None, []
+    limit, smallest, kept = np.uint64((1 << 64) // SCALE), (1 << 64) - 1, []
     for start in range(0, len(data) - SHINGLE + 1, CHUNK):
         hashes = _shingle_hashes(data[start : start + CHUNK + SHINGLE - 1])
         kept.append(hashes[hashes < limit])
-        smallest = min(hashes.min(), smallest) if smallest is not None else hashes.min()
+        smallest = min(int(hashes.min()), smallest)
     hashes = np.concatenate(kept)
-    if not len(hashes):
-        hashes = np.array([smallest // np.uint64(SCALE)], np.uint64)
     # The leading bits of a kept hash are zero; the next 32 tell it apart.
-    return np.unique((hashes >> np.uint64(32 - SCALE.bit_length() + 1)).astype(np.uint32))
+    hashes = np.unique((hashes >> np.uint64(32 - SCALE.bit_length() + 1)).astype(np.uint32))
+    return Fingerprint(hashes, None if len(hashes) else smallest)
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Jaccard similarity of two fingerprints."""
-    if not len(a) or not len(b):
-        return float(len(a) == len(b))
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared / (len(a) + len(b) - shared)
+def likeness(a: Fingerprint, b: Fingerprint) -> float:
+    """Jaccard similarity of two fingerprints; without hashes, whether they are equal."""
+    if not len(a.hashes) or not len(b.hashes):
+        return float(len(a.hashes) == len(b.hashes) and a.smallest == b.smallest)
+    shared = len(np.intersect1d(a.hashes, b.hashes, assume_unique=True))
+    return shared / (len(a.hashes) + len(b.hashes) - shared)
 
 
-def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of the first fingerprint that the second one holds."""
-    if not len(a):
+def containment(a: Fingerprint, b: Fingerprint) -> float:
+    """Share of the first fingerprint that the second one holds.
+
+    A text without hashes below the threshold counts as held unless the second
+    fingerprint rules it out.
+    """
+    if len(a.hashes):
+        return len(np.intersect1d(a.hashes, b.hashes, assume_unique=True)) / len(a.hashes)
+    if a.smallest is None or len(b.hashes):
         return 1.0
-    return len(np.intersect1d(a, b, assume_unique=True)) / len(a)
+    return float(b.smallest is not None and b.smallest <= a.smallest)
 
 
-def encode(hashes: np.ndarray) -> str:
-    """A fingerprint as text: base64 of its little-endian 32-bit numbers."""
-    return base64.b64encode(hashes.astype("<u4").tobytes()).decode()
+def encode(own: Fingerprint) -> str:
+    """A fingerprint as text: base64 of its little-endian 32-bit numbers, or ``:`` and the smallest hash."""
+    if own.smallest is not None:
+        return f":{own.smallest:x}"
+    return base64.b64encode(own.hashes.astype("<u4").tobytes()).decode()
 
 
-def decode(text: str) -> np.ndarray:
+def decode(text: str) -> Fingerprint:
     """The fingerprint that :func:`encode` wrote."""
-    return np.frombuffer(base64.b64decode(text), "<u4")
+    if text.startswith(":"):
+        return Fingerprint(np.zeros(0, np.uint32), int(text[1:], 16))
+    return Fingerprint(np.frombuffer(base64.b64decode(text), "<u4"))
 
 
-def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Fingerprint of both texts together."""
-    return np.union1d(a, b)
+def merge(a: Fingerprint, b: Fingerprint) -> Fingerprint:
+    """Fingerprint of the shingles of both texts."""
+    hashes = np.union1d(a.hashes, b.hashes)
+    small = [own.smallest for own in (a, b) if own.smallest is not None]
+    return Fingerprint(hashes, min(small) if small and not len(hashes) else None)
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:

@@ -544,12 +544,19 @@ def groups(
     )
 
 
-def keep_one(docs: DataFrame, size: int = SHINGLE, threshold: int = THRESHOLD) -> DataFrame:
+def keep_one(
+    docs: DataFrame,
+    size: int = SHINGLE,
+    threshold: int = THRESHOLD,
+    texts: DataFrame | None = None,
+) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the smallest id stays.
 
+    Groups are found among ``texts`` (``doc_id`` and ``text`` of the same
+    documents), by default among ``docs`` itself.
     Of rows that repeat an id one stays; documents without an id all stay.
     """
-    grouped = groups(docs, size, threshold)
+    grouped = groups(docs if texts is None else texts, size, threshold)
     dropped = stored(
         grouped.groupBy("doc_id")
         .agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -140,7 +141,7 @@ def test_token_ids_are_those_of_the_tokenizer():
 
     content = tokenizer_file("byte_bpe_50k.json")
     exact, fast = Tokenizer.from_str(content.decode()), byte_pair_encoder(content)
-    for text in ["", "Ein  Satz,\n\n über's <|endoftext|> 12", "日本語 🙂 x", "a\x00\xa0b\t ", *_texts(3, 20)]:
+    for text in ["", "Ein  Satz,\n\n über's <|endoftext|> 12", "日本語 🙂 x", "a\x00\xa0b\t ", "x" + "\n" * 1_200_000 + "y" + " " * 3_000_000, *_texts(3, 20)]:
         assert fast.encode(text).tolist() == exact.encode(text, add_special_tokens=False).ids
 
 
@@ -212,9 +213,42 @@ def test_fingerprints_estimate_overlap():
     a, b = " ".join(_texts(9, 40)), " ".join(_texts(10, 40))
     one, other = fingerprints.fingerprint(a), fingerprints.fingerprint(a + b)
     assert fingerprints.containment(one, other) > 0.99
-    assert fingerprints.decode(fingerprints.encode(one)).tolist() == one.tolist()
     assert fingerprints.likeness(one, fingerprints.fingerprint(b)) < 0.1
-    assert set(fingerprints.merge(one, fingerprints.fingerprint(b))) <= set(other) | set(one)
+
+
+def test_fingerprints_of_short_texts_merge_and_are_contained():
+    pick = random.Random(12)
+    read = fingerprints.fingerprint
+    for size in [*range(1, 60), 200] * 3:
+        short, long = ("".join(pick.choices("abcdef ", k=n)) for n in (size, pick.choice([30, 3000])))
+        own, whole = read(short), read(long + short)
+        assert fingerprints.encode(fingerprints.decode(fingerprints.encode(own))) == fingerprints.encode(own)
+        assert fingerprints.likeness(own, own) == 1
+        if size >= fingerprints.SHINGLE:
+            assert fingerprints.containment(own, whole) == 1
+            # The joint text has the shingles of both and those across the seam.
+            seam = read(long[1 - fingerprints.SHINGLE :] + short[: fingerprints.SHINGLE - 1])
+            merged = fingerprints.merge(fingerprints.merge(own, read(long)), seam)
+            assert fingerprints.encode(merged) == fingerprints.encode(whole)
+    assert fingerprints.likeness(read("one short text"), read("another short text")) == 0
+
+
+def test_compared_texts(spark):
+    texts = {1: "ab", 4: None, 7: "xyz" * 30, 9: "日本語 🙂!", 12: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in fingerprints.compare_with_next(docs, run=2).collect()}
+    order = sorted(texts, reverse=True)
+    for doc_id, after in zip(order, [*order[1:], order[0]]):
+        text, following = texts[doc_id] or "", texts[after] or ""
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        sketches = [fingerprints.fingerprint(t) for t in (text, edited, following)]
+        row = found[doc_id]
+        assert row["n_chars"] == len(text)
+        assert row["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert [row["fingerprint"], row["edited_fingerprint"]] == [*map(fingerprints.encode, sketches[:2])]
+        assert row["near_edited"] == fingerprints.likeness(*sketches[:2])
+        assert row["near_next"] == fingerprints.likeness(sketches[0], sketches[2])
 
 
 def test_quality_is_learnt_from_labels(spark, data_root):
