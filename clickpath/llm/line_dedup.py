@@ -538,15 +538,17 @@ def without_repeats(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         .agg(F.collect_list("line").alias("gone"))
     )
 
-    @F.pandas_udf("string")
-    def rest(texts, gone):
-        left = []
-        for text, numbers in zip(texts, gone, strict=True):
-            if text is not None and numbers is not None:
-                dropped = set(numbers)
-                text = "\n".join(t for i, t in enumerate(text.split("\n")) if i not in dropped)
-            left.append(text)
-        return pd.Series(left, dtype=object)
+    @F.arrow_udf("string")
+    def rest(texts: pa.Array, gone: pa.Array) -> pa.Array:
+        def left():
+            for text, numbers in zip(texts, gone, strict=True):
+                text, numbers = text.as_py(), numbers.as_py()
+                if text is not None and numbers is not None:
+                    dropped = set(numbers)
+                    text = "\n".join(t for i, t in enumerate(text.split("\n")) if i not in dropped)
+                yield text
+
+        return pa.array(left(), pa.string())
 
     return rows.join(gone, F.col("own_id") == F.col("of_doc"), "left").select(
         "doc",

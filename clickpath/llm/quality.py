@@ -144,15 +144,14 @@ def with_score(docs: DataFrame, model: NeighbourVote) -> DataFrame:
     """The rows of ``docs`` as struct ``doc`` with their ``score``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        vote, scores = shared.value, []
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        vote, scores = shared.value, [np.zeros(0)]
         for start in range(0, len(texts), 500):
-            block = [term_counts(t or "") for t in texts.iloc[start : start + 500]]
+            # One text at a time: a batch of long ones would not fit in memory as strings.
+            block = [term_counts(t.as_py() or "") for t in texts.slice(start, 500)]
             scores.append(vote.score(np.stack(block)))
-        return pd.Series(np.concatenate(scores) if scores else [], dtype="float64")
+        return pa.array(np.concatenate(scores), pa.float64())
 
     return docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("doc"), score(docs["text"]).alias("score")
