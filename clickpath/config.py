@@ -13,6 +13,8 @@ EVENT_TYPES = (APP_OPEN, SEARCH_PRODUCT, VIEW_PRODUCT_DETAILS, PURCHASE, APP_CLO
 CAMPAIGN_ID = "campaign_id"
 CHANNEL_ID = "channel_id"
 PURCHASE_ID = "purchase_id"
+# Product views carry the product.
+PRODUCT_ID = "product_id"
 
 # Default number of campaigns in the top-campaigns report.
 TOP_CAMPAIGNS_LIMIT = 10

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from clickpath import config
 from clickpath.functions import attributes as attribute_functions
-from clickpath.operators import accounts, metrics, models, multitouch, projection, reports, sessions, sketches
+from clickpath.operators import accounts, metrics, models, multitouch, products, projection, reports
+from clickpath.operators import sessions, sketches, value
 from clickpath.plans import jobs
 from clickpath.session import fresh_path
 from clickpath.sources import readers
@@ -413,6 +414,16 @@ def user_journey_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.user_journey_paths(raw_clicks(spark, data_dir))
 
 
+def abandoned_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products each user viewed without buying anything since."""
+    return products.abandoned_product_views(raw_clicks(spark, data_dir))
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often viewed in the same sessions as each product."""
+    return products.related_products(raw_clicks(spark, data_dir))
+
+
 # --- multi-touch attribution -----------------------------------------------------
 
 
@@ -468,6 +479,13 @@ def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.purchase_propensity(raw_clicks(spark, data_dir), fresh_path(spark, "model-propensity"))
 
 
+def user_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on history before the cut, save the model, estimate each user's next thirty days."""
+    return value.user_value(
+        raw_clicks(spark, data_dir), _billing(spark, data_dir), fresh_path(spark, "model-value")
+    )
+
+
 def confirmation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on purchases before the cut, save the model, score later purchases."""
     return models.confirmation_risk(raw_purchases(spark, data_dir), fresh_path(spark, "model-confirmation"))
