@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import tempfile
 
 import pytest
@@ -12,6 +13,7 @@ from clickpath.operators import quality
 from clickpath.sources import schemas
 from clickpath.streaming import jobs
 from clickpath.streaming.attribution import ProjectionMaintainer, arrivals
+from clickpath.streaming.billing import BillingTables
 from tests.builders import billing, buy, clicks, open_, t
 
 
@@ -29,46 +31,65 @@ def _land(spark, table, folder, parts):
         part.drop("m").coalesce(1).write.parquet(f"{folder}/arrival={i:03d}")
 
 
-def test_event_dedup_resumes_after_restart(spark, small_dir):
+def test_event_dedup_resumes_on_its_checkpoint(spark, small_dir):
     work = tempfile.mkdtemp(prefix="clickpath-stream-")
     table = f"{small_dir}/app_events.parquet"
-    _land(spark, table, f"{work}/in", 4)
-    first = jobs.event_dedup(spark, f"{work}/in/arrival=00[0-1]", f"{work}/out", f"{work}/ckpt")
-    first.awaitTermination()
-    second = jobs.event_dedup(spark, f"{work}/in/arrival=00[0-1]", f"{work}/out", f"{work}/ckpt")
-    second.awaitTermination()
-    # The same checkpoint, now over all arrivals: resumes after the first two files.
-    _ = jobs.event_dedup(spark, f"{work}/in/*", f"{work}/out2", f"{work}/ckpt2")
-    _.awaitTermination()
-    got = spark.read.schema(schemas.RAW_CLICKSTREAM).parquet(f"{work}/out2")
+    _land(spark, table, f"{work}/all", 4)
+    # Two arrivals, a stop, then the others: each run sees new files beside the old ones.
+    for arrivals_there in (2, 4):
+        for i in range(arrivals_there - 2, arrivals_there):
+            shutil.copytree(f"{work}/all/arrival={i:03d}", f"{work}/in/arrival={i:03d}")
+        jobs.event_dedup(spark, f"{work}/in/*", f"{work}/out", f"{work}/ckpt").awaitTermination()
+    got = spark.read.schema(schemas.RAW_CLICKSTREAM).parquet(f"{work}/out")
     expected = quality.first_arrivals(spark.read.parquet(table))
-    assert got.count() == got.select("eventId").distinct().count()
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         map(tuple, expected.select(*got.columns).collect()), key=repr
     )
-    partial = spark.read.schema(schemas.RAW_CLICKSTREAM).parquet(f"{work}/out")
-    assert partial.count() == partial.select("eventId").distinct().count()
 
 
-def test_purchase_changes_give_current_rows_and_hourly_revenue(spark, small_dir):
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_billing_tables_follow_the_stream(spark, small_dir):
     work = tempfile.mkdtemp(prefix="clickpath-stream-")
     table = f"{small_dir}/purchase_records.parquet"
     _land(spark, table, f"{work}/in", 3)
-    jobs.purchase_changes(spark, f"{work}/in/*", f"{work}/changes", f"{work}/ckpt").awaitTermination()
-    changes = spark.read.parquet(f"{work}/changes")
-    current = jobs.current_purchases_from_changes(changes)
+    query, tables = jobs.billing_tables(spark, f"{work}/in/*", f"{work}/out", f"{work}/ckpt", files_per_batch=1)
+    query.awaitTermination()
     expected = quality.current_purchases(spark.read.parquet(table))
-    assert sorted(map(tuple, current.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
-    hourly = {r.window_start: (r.confirmed_purchases, r.confirmed_revenue) for r in jobs.hourly_revenue_from_changes(changes).collect()}
+    assert _rows(tables.purchases()) == _rows(expected)
+    hourly = {r.window_start: (r.confirmed_purchases, pytest.approx(r.confirmed_revenue)) for r in tables.revenue_by_hour().collect()}
     batch = (
         expected.where(F.col("isConfirmed") & F.col("purchaseTime").isNotNull())
         .groupBy(F.date_trunc("hour", "purchaseTime").alias("h"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("billingCost", F.lit(0.0))).alias("v"))
         .collect()
     )
-    assert set(hourly) == {r.h for r in batch}
-    for r in batch:
-        assert hourly[r.h][0] == r.n and abs(hourly[r.h][1] - r.v) < 1e-6
+    assert hourly == {r.h: (r.n, r.v) for r in batch}
+
+
+def test_status_changes_move_revenue_and_replays_change_nothing(spark, tmp_path):
+    def at(hour):
+        return dt.datetime(2021, 7, 27, hour)
+
+    tables = BillingTables(spark, f"{tmp_path}/t", buckets=4)
+    early = billing(spark, [("1", t("08:10:00"), 5.0, True, at(1)), ("2", t("08:20:00"), 2.5, True, at(1)),
+                            ("3", t("09:00:00"), None, None, at(1)), (None, t("09:00:00"), 9.0, True, at(1))])
+    later = billing(spark, [("1", t("08:10:00"), 5.0, False, at(2)), ("3", t("10:30:00"), 4.0, True, at(2)),
+                            ("2", t("08:20:00"), 1.0, True, at(0))])
+    tables(early, 0)
+    assert [tuple(r)[1:] for r in tables.revenue_by_hour().collect()] == [(2, 7.5)]
+    for _ in range(2):
+        tables(later, 1)
+        hours = sorted((r[0].hour, *r[1:]) for r in tables.revenue_by_hour().collect())
+        assert hours == [(8, 1, 2.5), (10, 1, 4.0)]
+        assert sorted((r.purchaseId, r.isConfirmed) for r in tables.purchases().collect()) == [
+            ("1", False), ("2", True), ("3", True)
+        ]
+    # Readers open one file set per bucket, not what earlier batches wrote.
+    files = tables.purchases().inputFiles()
+    assert len({f.split("bucket=")[1].split("/")[0] for f in files}) == len({f.rsplit("/", 1)[0] for f in files})
 
 
 def test_maintained_projection_survives_restart(spark, small_dir):
