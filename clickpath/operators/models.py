@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath import config
@@ -178,19 +178,46 @@ def user_segments(raw_clicks: DataFrame, k: int = 5, seed: int = 7) -> DataFrame
     return assigned.select("userId", *FEATURES, F.col("cluster").cast("int").alias("cluster"))
 
 
-def daily_revenue_forecast(projection: DataFrame, horizon_days: int = 14) -> DataFrame:
+def _covered_days(daily: DataFrame, most_idle_days: int):
+    """First and last day of the longest stretch without a gap of more than ``most_idle_days``.
+
+    A few purchases with a wrong date lie far from all others and open stretches
+    of their own.  There is one row per calendar day, so one task orders them.
+    """
+    in_order = Window.orderBy("day")
+    gap = F.date_diff("day", F.lag("day").over(in_order)) > most_idle_days
+    return (
+        daily.select("day")
+        .distinct()
+        .withColumn("opens", F.coalesce(gap.cast("int"), F.lit(0)))
+        .withColumn("stretch", F.sum("opens").over(in_order))
+        .groupBy("stretch")
+        .agg(F.count(F.lit(1)).alias("days"), F.min("day").alias("first"), F.max("day").alias("last"))
+        .orderBy(F.desc("days"), F.desc("last"))
+        .select("first", "last")
+        .first()
+    )
+
+
+def daily_revenue_forecast(
+    projection: DataFrame, horizon_days: int = 14, most_idle_days: int = 90
+) -> DataFrame:
     """Forecast each campaign's daily confirmed revenue for the next ``horizon_days`` days.
 
     Seasonal mean: the forecast for a future day is the mean confirmed revenue
     of the same weekday over the whole history (days without purchases count
-    as 0).  History runs from the first to the last day in the data.  Columns: campaignId, day, forecast_revenue.
+    as 0).  History runs from the first to the last day in the data; days that lie
+    more than ``most_idle_days`` apart from the rest, such as a purchase dated
+    years ahead, are left out.
+    Columns: campaignId, day, forecast_revenue.
     """
     rows = projection.where(F.col("purchaseTime").isNotNull() & F.col("campaignId").isNotNull())
     confirmed_flag = F.coalesce(F.col("isConfirmed"), F.lit(False))
     daily = rows.groupBy("campaignId", F.to_date("purchaseTime").alias("day")).agg(
         exact_sum_if(confirmed_flag, "billingCost").alias("revenue")
     )
-    first_day, last_day = daily.agg(F.min("day"), F.max("day")).first()
+    first_day, last_day = _covered_days(daily, most_idle_days) or (None, None)
+    daily = daily.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
     first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     # How often the weekday occurs from the first to the last day.
     skipped = F.pmod(F.col("weekday") - F.weekday(first), F.lit(7))

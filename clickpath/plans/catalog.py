@@ -1,7 +1,8 @@
 """Table-level entry points: each function reads the tables of a data folder.
 
 Every function takes a session and a folder holding ``app_events``,
-``purchase_records`` and ``attributed_purchases`` Parquet tables and returns
+``purchase_records``, ``attributed_purchases`` and, for reports across accounts
+and platforms, ``device_sign_ins`` Parquet tables and returns
 a DataFrame (lazily; nothing is collected).  They are thin compositions of
 the operators, named after the report or table they produce.
 """

@@ -12,6 +12,8 @@ def test_forecast_is_the_weekday_mean_of_all_history(spark):
         ("c", day + dt.timedelta(days=7), 20.0, True),
         ("c", day + dt.timedelta(days=63), 30.0, True),
         ("c", day + dt.timedelta(days=63), 99.0, False),
+        # A wrong date.
+        ("c", dt.datetime(2099, 1, 1), 50.0, True),
     ]
     sales = spark.createDataFrame(
         rows, "campaignId string, purchaseTime timestamp, billingCost double, isConfirmed boolean"
