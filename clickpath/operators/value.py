@@ -28,13 +28,23 @@ def _days(earlier: Column, later: Column) -> Column:
     return (F.unix_seconds(later) - F.unix_seconds(earlier)) / 86400
 
 
-def user_history(events: DataFrame, conversions: DataFrame, until: Column, days: int = DAYS) -> DataFrame:
+def log_start(events: DataFrame) -> Column:
+    """When the log begins; a few events with much earlier, wrong dates don't matter."""
+    seconds = events.agg(F.percentile_approx(F.unix_seconds("eventTime"), 0.001, 10_000)).first()[0]
+    return F.timestamp_seconds(F.lit(seconds).cast("long"))
+
+
+def user_history(
+    events: DataFrame, conversions: DataFrame, until: Column, start: Column, days: int = DAYS
+) -> DataFrame:
     """Features of every user with an event before ``until``, from what happened before it.
 
-    Only the last ``days`` count.  Users seen earlier have features too, but no
-    feature grows with the time the log covers, so a model learnt at one day
-    holds at a later one.
+    Counts cover the last ``days``, the last week, and the whole log since
+    ``start`` as a rate per ``days``.  No feature grows with the time the log
+    covers, so a model learnt at one day holds at a later one.
     """
+    # How many times ``days`` the log covers.
+    covered = F.greatest(F.coalesce(_days(start, until), F.lit(0.0)) / days, F.lit(1.0))
     spans = {"month": days, "week": 7}
     since = {
         name: F.col("eventTime") >= until - F.make_dt_interval(F.lit(span)) for name, span in spans.items()
@@ -45,6 +55,10 @@ def user_history(events: DataFrame, conversions: DataFrame, until: Column, days:
             for name, within in since.items()
             for kind in config.EVENT_TYPES
         ],
+        *[
+            F.log1p(F.count_if(F.col("eventType") == kind) / covered).alias(f"usual_{kind}")
+            for kind in config.EVENT_TYPES
+        ],
         F.log1p(F.least(_days(F.max("eventTime"), until), F.lit(float(days)))).alias("idle"),
         F.log1p(F.least(_days(F.min("eventTime"), until), F.lit(float(days)))).alias("known"),
     )
@@ -111,10 +125,11 @@ def user_value(
     conversions = RoundTable("conversions").write(
         purchase_conversions(raw_clicks, purchases).where(known).select("userId", "eventTime", "billingCost")
     )
-    past = user_history(events, conversions, before, days).join(
+    start = log_start(events)
+    past = user_history(events, conversions, before, start, days).join(
         revenue_from(conversions, before, days), "userId", "left"
     )
     model = fit_user_value(RoundTable("user-history").write(past.na.fill(0.0, ["revenue"])))
     model.write().overwrite().save(model_path)
-    scored = PipelineModel.load(model_path).transform(user_history(events, conversions, at, days))
+    scored = PipelineModel.load(model_path).transform(user_history(events, conversions, at, start, days))
     return scored.select("userId", "predicted_revenue")

@@ -65,20 +65,20 @@ def test_related_products_equal_brute_force(spark, data_root, monkeypatch, per_c
     assert found == expected
 
 
-def test_value_model_tells_payers_and_meets_the_total(spark, data_root):
-    folder = f"{data_root}/sf0.1"
+@pytest.mark.parametrize("size, users", [("sf0.01", 500), ("sf0.1", 5000)])
+def test_value_model_tells_payers_and_meets_the_total(spark, data_root, size, users):
+    folder = f"{data_root}/{size}"
     found = catalog.user_value_model(spark, folder)
     conversions = catalog.reports.purchase_conversions(
         catalog.raw_clicks(spark, folder), catalog._billing(spark, folder)
     )
     actual = value.revenue_from(conversions, F.lit(value.CUT).cast("timestamp"))
     rows = found.join(actual, "userId", "left").na.fill(0.0).toPandas()
-    assert len(rows) > 5000 and rows["userId"].is_unique
+    assert len(rows) > users and rows["userId"].is_unique
     assert (rows["predicted_revenue"] >= 0).all()
     pays = rows["revenue"] > 0
     ranks = rows["predicted_revenue"].rank()
     area = (ranks[pays].sum() - pays.sum() * (pays.sum() + 1) / 2) / (pays.sum() * (~pays).sum())
-    print("area", area, "total", rows["predicted_revenue"].sum() / rows["revenue"].sum())
     assert area >= 0.62
     assert 0.5 < rows["predicted_revenue"].sum() / rows["revenue"].sum() < 2
 
@@ -89,6 +89,7 @@ def test_value_model_without_revenue(spark):
         events.select("userId", "eventType", F.col("eventTime").cast("timestamp").alias("eventTime")),
         spark.createDataFrame([], "userId string, eventTime timestamp, billingCost double"),
         F.lit("2023-12-01").cast("timestamp"),
+        F.lit("2023-10-01").cast("timestamp"),
     )
     model = value.fit_user_value(history.withColumn("revenue", F.lit(0.0)))
     assert {r["userId"]: r["predicted_revenue"] for r in model.transform(history).collect()} == {"a": 0, "b": 0}
