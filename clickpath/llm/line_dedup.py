@@ -60,6 +60,20 @@ PARTNERS = 8
 SHORT = 40
 
 
+def _by_line_and_hash(line: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The order of words by line, then by hash."""
+    if not len(line):
+        return np.zeros(0, np.int64)
+    # One sort of the line above the first bits of the hash is enough unless they tie.
+    bits = np.uint64(max(int(line[-1]).bit_length(), 1))
+    keys = line.astype(np.uint64) << (np.uint64(64) - bits) | hashes >> bits
+    order = np.argsort(keys)
+    keys, sorted_hashes = keys[order], hashes[order]
+    if ((keys[1:] == keys[:-1]) & (sorted_hashes[1:] != sorted_hashes[:-1])).any():
+        return np.lexsort((hashes, line))
+    return order
+
+
 class Lines:
     """The distinct words of every line with words in a group of texts."""
 
@@ -68,8 +82,7 @@ class Lines:
         words = hash_words(data)
         breaks = np.flatnonzero(data == 10)
         line = np.searchsorted(breaks, words.starts)
-        order = np.argsort(words.hashes)
-        order = order[np.argsort(line[order], kind="stable")]
+        order = _by_line_and_hash(line, words.hashes)
         line, hashes = line[order], words.hashes[order]
         new = np.ones(len(line), bool)
         new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
