@@ -563,6 +563,8 @@ def without_repeats(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 
         return pa.array(left(), pa.string())
 
+    # A filter on the result would otherwise be moved below it and run the function once more.
+    rest = rest.asNondeterministic()
     return rows.join(gone, F.col("own_id") == F.col("of_doc"), "left").select(
         "doc",
         rest(F.col("doc.text").cast("string"), "gone").alias("text"),
