@@ -25,6 +25,8 @@ active one user is.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,13 @@ def _seconds(ts):
     return F.unix_seconds(ts)
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the work folder and read back, as it is needed more than once."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def conversion_groups(events: DataFrame, purchases_typed: DataFrame) -> DataFrame:
     """Conversions grouped by user and second: total value V and count K.
 
@@ -187,26 +196,23 @@ def _credit_opens(opens: DataFrame, diffs: DataFrame) -> DataFrame:
     )
 
 
-def linear_attribution(
-    raw_clicks: DataFrame, purchases_typed: DataFrame, lookback: int = LOOKBACK_SECONDS
-) -> DataFrame:
-    """Split each confirmed purchase's value equally among its touches."""
-    events = used_events(raw_clicks)
-    opens, ranges = touch_ranges(events, conversion_groups(events, purchases_typed), lookback)
+def _linear_credit(opens: DataFrame, ranges: DataFrame) -> DataFrame:
     n, lo, hi = F.col("n"), F.col("lo"), F.col("hi")
     diffs = _range_adds(ranges, [(n >= 1, lo, hi, F.col("V") / n, F.col("K") / n, True)])
     return _credit_opens(opens, diffs)
 
 
-def position_based_attribution(
+def linear_attribution(
     raw_clicks: DataFrame, purchases_typed: DataFrame, lookback: int = LOOKBACK_SECONDS
 ) -> DataFrame:
-    """40% to the first and last touch, 20% shared by the touches between.
-
-    One touch gets everything; two touches get half each.
-    """
+    """Split each confirmed purchase's value equally among its touches."""
     events = used_events(raw_clicks)
-    opens, ranges = touch_ranges(events, conversion_groups(events, purchases_typed), lookback)
+    return _linear_credit(
+        *touch_ranges(events, conversion_groups(events, purchases_typed), lookback)
+    )
+
+
+def _position_credit(opens: DataFrame, ranges: DataFrame) -> DataFrame:
     n, lo, hi = F.col("n"), F.col("lo"), F.col("hi")
     V, K = F.col("V"), F.col("K")
     middle = F.lit(0.2) / (n - 2)
@@ -227,6 +233,19 @@ def position_based_attribution(
     return _credit_opens(opens, diffs)
 
 
+def position_based_attribution(
+    raw_clicks: DataFrame, purchases_typed: DataFrame, lookback: int = LOOKBACK_SECONDS
+) -> DataFrame:
+    """40% to the first and last touch, 20% shared by the touches between.
+
+    One touch gets everything; two touches get half each.
+    """
+    events = used_events(raw_clicks)
+    return _position_credit(
+        *touch_ranges(events, conversion_groups(events, purchases_typed), lookback)
+    )
+
+
 def _decayed_sums(
     rows: DataFrame, probes: DataFrame, values: list[str], lookback: int, half_life: int
 ) -> DataFrame:
@@ -292,31 +311,15 @@ def _decayed_sums(
     )
 
 
-def time_decay_attribution(
-    spark: SparkSession,
-    raw_clicks: DataFrame,
-    purchases_typed: DataFrame,
-    lookback: int = LOOKBACK_SECONDS,
-    half_life: int = HALF_LIFE_SECONDS,
-) -> DataFrame:
-    """Credit touches in proportion to 2^(-age / half_life), normalised per conversion.
-
-    A conversion's weights are added up over its touches; an open's credit is
-    the decayed sum of value over weight of the conversions that follow it
-    within the lookback.  The second sum is the first one with time reversed.
-    """
-    events = used_events(raw_clicks)
-    conversions = conversion_groups(events, purchases_typed).select(
-        "userId", _seconds("eventTime").alias("at"), "V", "K"
-    )
-    opens = (
-        with_attributes(events.where("isOpen"))
-        .groupBy("userId", _seconds("eventTime").alias("at"), "campaignId", "channelId")
-        .agg(F.count(F.lit(1)).cast("double").alias("opens"))
+def _decay_credit(opens: DataFrame, conversions: DataFrame, lookback: int, half_life: int) -> DataFrame:
+    """Time-decay credit of decoded ``opens`` for conversions grouped by user and second."""
+    conversions = conversions.select("userId", _seconds("eventTime").alias("at"), "V", "K")
+    opens = _kept(
+        opens.groupBy("userId", _seconds("eventTime").alias("at"), "campaignId", "channelId").agg(
+            F.count(F.lit(1)).cast("double").alias("opens")
+        ),
+        "opens",
     )
-    path = fresh_path(spark, "opens")
-    opens.write.parquet(path)
-    opens = spark.read.schema(opens.schema).parquet(path)
 
     weights = _decayed_sums(
         opens, conversions.select("userId", "at"), ["opens"], lookback, half_life
@@ -339,6 +342,77 @@ def time_decay_attribution(
     )
 
 
+def time_decay_attribution(
+    spark: SparkSession,
+    raw_clicks: DataFrame,
+    purchases_typed: DataFrame,
+    lookback: int = LOOKBACK_SECONDS,
+    half_life: int = HALF_LIFE_SECONDS,
+) -> DataFrame:
+    """Credit touches in proportion to 2^(-age / half_life), normalised per conversion.
+
+    A conversion's weights are added up over its touches; an open's credit is
+    the decayed sum of value over weight of the conversions that follow it
+    within the lookback.  The second sum is the first one with time reversed.
+    """
+    events = used_events(raw_clicks)
+    return _decay_credit(
+        with_attributes(events.where("isOpen")),
+        conversion_groups(events, purchases_typed),
+        lookback,
+        half_life,
+    )
+
+
+def _end_credit(opens: DataFrame, ranges: DataFrame, end: str) -> DataFrame:
+    """All of a conversion's value to the touch at one ``end`` (``lo`` or ``hi``) of its range."""
+    values = (
+        ranges.where("n >= 1")
+        .groupBy("userId", F.col(end).alias("seq"))
+        .agg(F.sum(F.col("V").cast("double")).alias("value"))
+    )
+    return (
+        opens.join(values, ["userId", "seq"])
+        .groupBy("campaignId", "channelId")
+        .agg(F.sum("value").alias("credited_revenue"))
+    )
+
+
+def attribution_model_comparison(
+    raw_clicks: DataFrame,
+    purchases_typed: DataFrame,
+    lookback: int = LOOKBACK_SECONDS,
+    half_life: int = HALF_LIFE_SECONDS,
+) -> DataFrame:
+    """What each campaign and channel earns under five attribution models, side by side.
+
+    Last touch and first touch give a conversion's whole value to one open;
+    linear, time decay and position based split it.  All five share one
+    preparation of opens and conversions, so their columns have equal totals.
+    """
+    events = used_events(raw_clicks)
+    opens, ranges = touch_ranges(events, conversion_groups(events, purchases_typed), lookback)
+    opens, ranges = _kept(opens, "touches"), _kept(ranges.where("n >= 1"), "touch-ranges")
+    credits = {
+        "last_touch": _end_credit(opens, ranges, "hi"),
+        "first_touch": _end_credit(opens, ranges, "lo"),
+        "linear": _linear_credit(opens, ranges),
+        "time_decay": _decay_credit(opens, ranges, lookback, half_life),
+        "position_based": _position_credit(opens, ranges),
+    }
+    rows = [
+        credit.select("campaignId", "channelId", F.lit(model).alias("model"), "credited_revenue")
+        for model, credit in credits.items()
+    ]
+    return (
+        functools.reduce(DataFrame.unionByName, rows)
+        .groupBy("campaignId", "channelId")
+        .pivot("model", list(credits))
+        .agg(F.sum("credited_revenue"))
+        .fillna(0.0, list(credits))
+    )
+
+
 # --- journeys: Markov removal effects and Shapley values ----------------------------
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"

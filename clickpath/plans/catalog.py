@@ -447,6 +447,11 @@ def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return multitouch.time_decay_attribution(spark, raw_clicks(spark, data_dir), _billing(spark, data_dir))
 
 
+def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each campaign and channel under five attribution models."""
+    return multitouch.attribution_model_comparison(raw_clicks(spark, data_dir), _billing(spark, data_dir))
+
+
 def channel_assisted_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converting journeys each channel assists and closes."""
     return reports.channel_assisted_conversions(raw_clicks(spark, data_dir))
