@@ -11,9 +11,9 @@ counted by text:
    so none is lost.  Phrases are 32-bit hashes here, grouped in buckets, and
    each unit of text sends one entry per distinct phrase.
 2. the frequent phrases of all shards together are the candidates.  Each unit
-   gets back those that it holds, counts them by their text, and the sums over
-   all units are exact.  Two phrases with one hash only make a candidate too
-   many, which its count removes.
+   gets back those that it holds, tells them apart by 64-bit hashes, and the
+   sums over all units go by text.  Two phrases with one 32-bit hash only make a
+   candidate too many, which its own count removes.
 
 A unit is a few megabytes of text and a bucket gets about as many entries as a
 unit, so every task stays small however large the corpus or a shard is.  The
@@ -85,6 +85,7 @@ class Unit:
         # The upper half of the hash chooses the bucket, the lower half is the key there.
         bucket = ((found >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
         self.keys = (bucket << np.uint64(32)) | (found & _LOW)
+        self.hashes = found
         self.first = np.concatenate(first)
         self.length = np.concatenate(length)
 
@@ -94,6 +95,14 @@ class Unit:
         return b" ".join(self.data[self.starts[start] : self.starts[end]].tobytes().split()).decode()
 
 
+def _among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which of ``keys`` are ``wanted``."""
+    if not len(wanted):
+        return np.zeros(len(keys), bool)
+    wanted = np.sort(wanted)
+    return wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
+
+
 def _by_bucket(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of sorted keys, and where each begins, with the end."""
     buckets = keys >> np.uint64(32)
@@ -173,13 +182,15 @@ def phrase_counts(docs: DataFrame, support: int = 30, shards: int = SHARDS) -> D
         if not texts.num_rows:
             return pa.Table.from_pylist([], COUNTS)
         unit = Unit(texts, parts)
-        keys, first, counts = np.unique(unit.keys, return_index=True, return_counts=True)
         wanted = [
             np.frombuffer(blob, np.uint32).astype(np.uint64) | np.uint64(bucket << 32)
             for bucket, blob in zip(returned["bucket"].to_pylist(), returned["keys"].to_pylist())
         ]
-        at = np.searchsorted(keys, np.concatenate([np.zeros(0, np.uint64), *wanted]))
-        spoken = [unit.langs[unit.text[unit.first[i]]] for i in first[at]]
+        # Different phrases may share a key, so occurrences are counted by their whole hash.
+        found = np.flatnonzero(_among(unit.keys, np.concatenate([np.zeros(0, np.uint64), *wanted])))
+        _, first, counts = np.unique(unit.hashes[found], return_index=True, return_counts=True)
+        first = found[first]
+        spoken = [unit.langs[unit.text[unit.first[i]]] for i in first]
         totals: dict[str, int] = {}
         for text, words in enumerate(np.bincount(unit.text, minlength=len(unit.langs))):
             lang = unit.langs[text]
@@ -187,8 +198,8 @@ def phrase_counts(docs: DataFrame, support: int = 30, shards: int = SHARDS) -> D
         return pa.table(
             [
                 pa.array([*spoken, *totals], pa.string()),
-                pa.array([*(unit.phrase(i) for i in first[at]), *[""] * len(totals)], pa.string()),
-                np.append(counts[at], list(totals.values())).astype(np.int64),
+                pa.array([*(unit.phrase(i) for i in first), *[""] * len(totals)], pa.string()),
+                np.append(counts, list(totals.values())).astype(np.int64),
             ],
             COUNTS,
         )

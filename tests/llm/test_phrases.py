@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickpath.llm import phrases as module
@@ -82,6 +84,17 @@ def test_no_frequent_phrase_is_lost(spark, monkeypatch, rows):
     assert found == {k: a for k, a in counted(rows).items() if a and (a >= 5 or not k[1])}
 
 
+def test_phrases_that_share_a_key_are_counted_apart(spark):
+    words = [f"w{i}" for i in range(300_000)]
+    keys = module.Unit(pa.table({"text": [",".join(words)], "lang": ["en"]}), 1).keys
+    order = np.argsort(keys)
+    same = np.flatnonzero(keys[order][1:] == keys[order][:-1])[0]
+    often, seldom = words[order[same]], words[order[same + 1]]
+    docs = spark.createDataFrame([(1, f"{seldom}," + f"{often}," * 20, "en")], "doc_id long, text string, lang string")
+    found = {r["phrase"]: r["a"] for r in phrase_counts(docs, support=5).collect()}
+    assert found == {often: 20, "": 21}
+
+
 def test_no_texts(spark):
     assert top_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
     assert top_phrases(spark.createDataFrame([(1, None, None, None, None, None)], SCHEMA)).count() == 0
