@@ -66,6 +66,7 @@ def ordered_scan(
     lasts_before: dict[str, Column] | None = None,
     firsts: dict[str, Column] | None = None,
     rows_per_task: int = ROWS_PER_TASK,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add running sums, last and first non-null values over each key's rows in order.
 
@@ -87,6 +88,8 @@ def ordered_scan(
         firsts: output name -> column; the output is the first non-null value
             over the key's rows up to and including the row.
         rows_per_task: keys with more rows than this are scanned in chunks.
+        counted: rows to count instead of those of ``df``, with at least as
+            many of each key; spares computing a costly ``df`` twice.
 
     Returns:
         ``df`` with one extra column per entry of ``sums``, ``lasts``,
@@ -118,7 +121,7 @@ def ordered_scan(
                 outputs[n] = F.coalesce(F.col(f"__o_{n}"), outputs[n])
         return rows.withColumns(outputs).select(*df.columns, *sums, *latest, *firsts)
 
-    large = _large_keys(df, key, rows_per_task)
+    large = _large_keys(df if counted is None else counted, key, rows_per_task)
     if large is None:
         return running(staged, key, carried=False)
 

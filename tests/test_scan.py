@@ -60,3 +60,12 @@ def test_ordinary_keys_are_read_once(spark, rows, tmp_path):
                        F.floor(F.col("t") / 7), sums={"s": F.col("v")}, lasts={"last": F.col("v")})
     plan = got._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_costly_rows_are_not_computed_to_be_counted(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2)], "k string, t long")
+    costly = rows.where(F.raise_error(F.lit("computed")).isNull())
+    scanned = ordered_scan(
+        costly, ["k"], [F.col("t")], F.col("t"), sums={"s": F.col("t")}, counted=rows.select("k")
+    )
+    assert scanned.columns == ["k", "t", "s"]
