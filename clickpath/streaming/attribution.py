@@ -4,7 +4,7 @@ Clickstream and billing rows arrive as files, late rows included.  A late
 open can split a session and a late billing row can complete a join, so the
 projection of a user may change with every arrival.  Each micro-batch:
 
-1. lands its raw rows under a folder named after the batch (a replay
+1. lands its raw rows, of the clickstream opens and purchases only, under a folder named after the batch (a replay
    rewrites the same folder, so landing is idempotent), clickstream rows
    bucketed by user, billing rows and a purchase-id -> user index bucketed
    by purchase id;
@@ -54,8 +54,9 @@ INDEX_SCHEMA = StructType([StructField("purchaseId", StringType()), StructField(
 
 
 def arrivals(events: DataFrame, purchases: DataFrame) -> DataFrame:
-    """One stream of both inputs, tagged by ``kind``."""
-    tagged_events = events.select(F.lit("event").alias("kind"), *EVENT_COLUMNS)
+    """One stream of both inputs, tagged by ``kind``, with only the events that attribution uses."""
+    used = F.col("userId").isNotNull() & F.col("eventType").isin(config.APP_OPEN, config.PURCHASE)
+    tagged_events = events.where(used).select(F.lit("event").alias("kind"), *EVENT_COLUMNS)
     tagged_purchases = purchases.select(
         F.lit("purchase").alias("kind"),
         *[F.col(c).alias(f"p_{c}") for c in PURCHASE_COLUMNS if c != "arrived_at"],
@@ -163,18 +164,18 @@ class ProjectionMaintainer:
         history = self._landed("events", schemas.RAW_CLICKSTREAM, "ub", user_buckets).join(
             affected, "userId", "left_semi"
         )
-        purchase_ids = (
-            with_attributes(used_events(history, (config.PURCHASE,)))
-            .where(F.col("purchaseId").isNotNull())
-            .select("purchaseId")
-            .distinct()
+        # The index has the purchase ids of all landed events, decoded once.
+        purchase_ids = self._landed("index", INDEX_SCHEMA, "pb", list(range(self.buckets))).join(
+            affected, "userId", "left_semi"
         )
         billing = self._landed(
             "purchases", schemas.RAW_PURCHASES, "pb", self._bucket_list(purchase_ids, "purchaseId")
-        ).join(purchase_ids, "purchaseId", "left_semi")
+        )
         rebuilt = with_calendar_columns(purchase_projection(history, billing, keep_user=True)).select(
             *TABLE_COLUMNS
         ).withColumn("ub", _bucket("userId", self.table_buckets))
+        # Read twice: for the partitions that it touches, and for the table.
+        rebuilt.persist()
 
         parts = [*PARTITION_COLUMNS, "ub"]
         table_user_buckets = self._bucket_list_of(affected, "userId", self.table_buckets)
@@ -193,7 +194,9 @@ class ProjectionMaintainer:
             content = kept.select(*TABLE_COLUMNS, "ub").unionByName(rebuilt)
         else:
             content = rebuilt
-        content.write.mode("overwrite").partitionBy(*parts).parquet(staged)
+        # Each day's rows meet first, so that a partition gets few files.
+        content.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(staged)
+        rebuilt.unpersist()
         self._publish(staged)
         affected.unpersist()
         if self.ranking is not None:

@@ -187,3 +187,13 @@ def test_an_event_later_than_allowed_is_dropped_when_files_come_one_by_one(spark
     ).awaitTermination()
     closed = [(r.window_start.hour, r.events) for r in spark.read.parquet(f"{tmp_path}/out").collect()]
     assert sorted(closed) == [(8, 1), (15, 2)]
+
+
+def test_only_events_that_attribution_uses_are_landed(spark, tmp_path):
+    keep = ProjectionMaintainer(spark, f"{tmp_path}/work", f"{tmp_path}/table")
+    search = ("u", "s", "search_product", t("07:30:00"), None, None)
+    keep(_batch(spark, [open_("u", "o", t("07:00:00"), 1, "A"), search, buy("u", "b", t("08:00:00"), "1")],
+                [("1", t("08:00:00"), 5.0, True)]), 0)
+    landed = spark.read.parquet(f"{tmp_path}/work/landing/events")
+    assert sorted(r.eventId for r in landed.collect()) == ["b", "o"]
+    assert [r.purchaseId for r in keep.read_table().collect()] == ["1"]
