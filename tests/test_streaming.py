@@ -6,12 +6,13 @@ import datetime as dt
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clickpath.operators import quality
 from clickpath.sources import schemas
-from clickpath.streaming import jobs
+from clickpath.streaming import jobs, keyed
 from clickpath.streaming.attribution import ProjectionMaintainer, arrivals
 from clickpath.streaming.billing import BillingTables
 from tests.builders import billing, buy, clicks, open_, t
@@ -197,3 +198,15 @@ def test_only_events_that_attribution_uses_are_landed(spark, tmp_path):
     landed = spark.read.parquet(f"{tmp_path}/work/landing/events")
     assert sorted(r.eventId for r in landed.collect()) == ["b", "o"]
     assert [r.purchaseId for r in keep.read_table().collect()] == ["1"]
+
+
+def test_best_copies_of_a_partition(spark):
+    # Made-up events; "a" comes three times, in two record batches.
+    early, late = dt.datetime(2021, 7, 26), dt.datetime(2021, 7, 27)
+    names = keyed.OUTPUT_COLUMNS
+    rows = [("u", "a", "x", "t", None, late), ("v", "a", "x", "t", None, early), ("u", "b", None, None, None, late),
+            (None, "a", "x", "t", None, early)]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in part], schema=pa.schema(
+        [*((n, pa.string()) for n in names[:-1]), (names[-1], pa.timestamp("us"))])) for part in (rows[:2], rows[2:])]
+    found = [tuple(r.values()) for b in keyed._best_copies(iter(batches)) for r in b.to_pylist()]
+    assert sorted(found, key=repr) == sorted([rows[2], rows[3]], key=repr)
