@@ -114,6 +114,10 @@ def touch_ranges(
         [F.col(c) for c in ORDER],
         time_chunk("eventTime", config.DEFAULT_CHUNK_SECONDS),
         sums={"seq": F.col("isOpen").cast("long")},
+        # A purchase event adds two probes at most.
+        counted=events.select(
+            "userId", F.explode(F.array_repeat(F.lit(0), F.when(F.col("isOpen"), 1).otherwise(3)))
+        ),
     )
     opens = with_attributes(scanned.where(F.col("isOpen"))).select(
         "userId", "seq", "eventTime", "campaignId", "channelId"
@@ -185,6 +189,7 @@ def _credit_opens(opens: DataFrame, diffs: DataFrame) -> DataFrame:
         [F.col("seq"), F.col("kind")],
         F.floor(F.col("seq") / F.lit(SEQ_CHUNK)),
         sums={"credit_r": F.col("r"), "credit_k": F.col("k"), "covering": F.col("c")},
+        counted=diffs.select("userId").unionByName(opens.select("userId")),
     )
     return (
         scanned.where((F.col("kind") == 1) & (F.col("covering") > 0))
@@ -247,14 +252,20 @@ def position_based_attribution(
 
 
 def _decayed_sums(
-    rows: DataFrame, probes: DataFrame, values: list[str], lookback: int, half_life: int
+    rows: DataFrame,
+    probes: DataFrame,
+    values: list[str],
+    lookback: int,
+    half_life: int,
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """For each probe, the sum of decayed ``values`` over the rows at most ``lookback`` before it.
 
     ``rows`` (userId, at, values) and ``probes`` (userId, at) lie on a line of
     whole seconds; a row ``d`` seconds before a probe counts 2^(-d / half_life).
     Returns userId, at, the sums and ``met``, the number of rows found; probes
-    that meet none are left out.
+    that meet none are left out.  ``places`` (userId, at) may stand in for
+    ``rows`` where they are only counted, if those are costly to compute.
 
     The line is cut into blocks one second longer than the lookback, so a
     probe reaches into its own block, of which it needs all rows before it,
@@ -293,12 +304,21 @@ def _decayed_sums(
         probes, 1, side(False, block, at), side(True, block - 1, F.lit(lookback) - at),
         [*[F.lit(0.0).alias(v) for v in values], F.lit(0).cast("long").alias("met")],
     )
+
+    def keys(df: DataFrame, back):
+        side = F.explode(F.array(*[
+            F.struct(F.lit(is_back).alias("back"), of_block.cast("long").alias("block"))
+            for is_back, of_block in ((False, block), (True, back))
+        ])).alias("side")
+        return df.select("userId", side).select("userId", "side.*")
+
     scanned = ordered_scan(
         points.unionByName(asked),
         ["userId", "back", "block"],
         [F.col("position"), F.col("kind")],
         F.floor(F.col("position") / F.lit(config.DEFAULT_CHUNK_SECONDS)),
         sums={f"sum_{v}": F.col(v) for v in [*values, "met"]},
+        counted=keys(rows if places is None else places, block).unionByName(keys(probes, block - 1)),
     )
     return (
         scanned.where(F.col("kind") == 1)
@@ -331,7 +351,8 @@ def _decay_credit(opens: DataFrame, conversions: DataFrame, lookback: int, half_
         (F.col("K") / F.col("weight")).cast("double").alias("conversions"),
     )
     times = opens.select("userId", (-F.col("at")).alias("at")).distinct()
-    credits = _decayed_sums(shares, times, ["revenue", "conversions"], lookback, half_life)
+    places = conversions.select("userId", (-F.col("at")).alias("at"))
+    credits = _decayed_sums(shares, times, ["revenue", "conversions"], lookback, half_life, places)
     return (
         opens.join(credits.withColumn("at", -F.col("at")), ["userId", "at"])
         .groupBy("campaignId", "channelId")
