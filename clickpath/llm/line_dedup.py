@@ -43,7 +43,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.runs import bounds, whole_groups
+from clickpath.llm.runs import bounds, larger_tables, whole_groups
 from clickpath.llm.staging import documents, stored
 from clickpath.llm.words import hash_words, joined, mixed
 
@@ -54,24 +54,41 @@ SLOTS = 1 << 22
 # Bytes of word hashes of asked lines, and of their candidates, that one task compares.
 BLOCK = 1 << 22
 _AT_ONCE = 1 << 20
+# Prefix words whose lines are compared in one go.
+MET_AT_ONCE = 1 << 17
 # Earlier lines that a line is compared with at first per shared word, and up to
 # how many words one is enough.
 PARTNERS = 8
 SHORT = 40
 
 
+def _order(line: np.ndarray, values: np.ndarray, bits: int) -> np.ndarray | None:
+    """The stable order by line, then by ``values`` of so many bits, or none if these are too many.
+
+    Both stand above the row's number in one integer, and sorting integers is much
+    faster than sorting row numbers by them.
+    """
+    rows = np.arange(len(line), dtype=np.uint64)
+    below = len(line).bit_length()
+    if int(line[-1]).bit_length() + bits + below > 64:
+        return None
+    keys = line.astype(np.uint64) << np.uint64(bits + below) | values << np.uint64(below) | rows
+    keys.sort()
+    return (keys & np.uint64((1 << below) - 1)).astype(np.int64)
+
+
 def _by_line_and_hash(line: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The order of words by line, then by hash."""
+    """The order of words by line (which rises), then by hash."""
     if not len(line):
         return np.zeros(0, np.int64)
-    # One sort of the line above the first bits of the hash is enough unless they tie.
-    bits = np.uint64(max(int(line[-1]).bit_length(), 1))
-    keys = line.astype(np.uint64) << (np.uint64(64) - bits) | hashes >> bits
-    order = np.argsort(keys)
-    keys, sorted_hashes = keys[order], hashes[order]
-    if ((keys[1:] == keys[:-1]) & (sorted_hashes[1:] != sorted_hashes[:-1])).any():
-        return np.lexsort((hashes, line))
-    return order
+    # The first bits of the hash are enough unless they tie.
+    bits = 64 - int(line[-1]).bit_length() - len(line).bit_length()
+    if bits >= 24:
+        order = _order(line, hashes >> np.uint64(64 - bits), bits)
+        sorted_hashes = hashes[order]
+        if not ((sorted_hashes[1:] < sorted_hashes[:-1]) & (line[1:] == line[:-1])).any():
+            return order
+    return np.lexsort((hashes, line))
 
 
 class Lines:
@@ -81,7 +98,8 @@ class Lines:
         data, places = joined(texts)
         words = hash_words(data)
         breaks = np.flatnonzero(data == 10)
-        line = np.searchsorted(breaks, words.starts)
+        ends = np.searchsorted(words.starts, breaks)
+        line = np.repeat(np.arange(len(breaks) + 1), np.diff(ends, prepend=0, append=len(words.starts)))
         order = _by_line_and_hash(line, words.hashes)
         line, hashes = line[order], words.hashes[order]
         new = np.ones(len(line), bool)
@@ -167,7 +185,10 @@ def _by_rarity(words: np.ndarray, edges: np.ndarray, ranks: np.ndarray, threshol
     sizes = np.diff(edges)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     # Each line's words come in order of their hashes, which settles equal ranks.
-    order = np.argsort(owner * COUNTERS + ranks[_counter(words)], kind="stable")
+    rarity = ranks[_counter(words)]
+    order = _order(owner, rarity.astype(np.uint64), COUNTERS.bit_length()) if len(owner) else owner
+    if order is None:
+        order = np.lexsort((rarity, owner))
     place = np.arange(len(owner)) - edges[owner]
     prefix = sizes - -(-threshold * sizes // 100) + 1
     return order, owner, place, place < prefix[owner]
@@ -271,19 +292,23 @@ def _prefixes(
 
 
 def _passes(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, threshold: int) -> np.ndarray:
-    """Whether lines ``a`` and ``b`` that share a word may reach the threshold."""
+    """Which pairs of lines ``a`` and ``b`` that share a word may reach the threshold, by number."""
+    size_a, size_b = rows["size"][a], rows["size"][b]
+    # Most pairs differ too much in length, so only the others are looked at closer.
+    near = np.flatnonzero(100 * np.minimum(size_a, size_b) >= threshold * np.maximum(size_a, size_b))
+    a, b = (side[near] if np.ndim(side) else side for side in (a, b))
     size_a, size_b = rows["size"][a], rows["size"][b]
     total = size_a + size_b
     # Jaccard t means a symmetric difference of at most (1 - t) / (1 + t) of both sizes.
     most_apart = (100 - threshold) * total // (100 + threshold)
     apart = np.bitwise_count(rows["low"][a] ^ rows["low"][b]).astype(np.int64)
     apart += np.bitwise_count(rows["high"][a] ^ rows["high"][b])
-    follow = np.minimum(size_a - rows["place"][a], size_b - rows["place"][b])
-    return (
-        (100 * np.minimum(size_a, size_b) >= threshold * np.maximum(size_a, size_b))
-        & (apart <= most_apart)
-        & (total - 2 * follow <= most_apart + 2 * np.minimum(rows["place"][a], rows["place"][b]))
-    )
+    place_a, place_b = rows["place"][a], rows["place"][b]
+    follow = np.minimum(size_a - place_a, size_b - place_b)
+    return near[
+        (apart <= most_apart)
+        & (total - 2 * follow <= most_apart + 2 * np.minimum(place_a, place_b))
+    ]
 
 
 _COLUMNS = ["word", "doc_id", "line", "size", "place", "low", "high"]
@@ -306,7 +331,7 @@ def _nearest_earlier(threshold: int):
     """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "word"):
+        for table in larger_tables(whole_groups(batches, "word"), MET_AT_ONCE):
             rows, position = _in_order(table, _COLUMNS)
             wanted = np.where(rows["size"] <= SHORT, 1, PARTNERS)
             later = np.flatnonzero(position > 0)

@@ -8,6 +8,19 @@ import numpy as np
 import pyarrow as pa
 
 
+def larger_tables(tables: Iterator[pa.Table], rows: int) -> Iterator[pa.Table]:
+    """Consecutive tables put together until they have at least so many ``rows``."""
+    held, waiting = [], 0
+    for table in tables:
+        held.append(table)
+        waiting += table.num_rows
+        if waiting >= rows:
+            yield pa.concat_tables(held)
+            held, waiting = [], 0
+    if held:
+        yield pa.concat_tables(held)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup the batches of a partition sorted by ``key`` so that no group is cut.
 

@@ -5,6 +5,7 @@ Words are runs of anything but ASCII white space, with A-Z lower-cased.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -17,7 +18,8 @@ SLICE = 1 << 17
 _IS_SPACE = np.isin(np.arange(256), np.frombuffer(SPACE, np.uint8))
 _LETTERS = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64) * 2 + 1
 _LETTERS[ord("A") : ord("Z") + 1] = _LETTERS[ord("a") : ord("z") + 1]
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
 
 
 class Words(NamedTuple):
@@ -50,8 +52,21 @@ def _slices(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         start = end
 
 
+@functools.cache
+def _powers(factor: int, bits: int) -> np.ndarray:
+    """The first 2 ** ``bits`` powers of a factor, modulo 2 ** 64."""
+    powers = np.full(1 << bits, factor, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
 def hash_words(data: np.ndarray) -> Words:
-    """Words of UTF-8 bytes, in order."""
+    """Words of UTF-8 bytes, in order.
+
+    A word's hash is the sum of its letters' numbers times rising powers of an odd
+    factor.  One running sum over a slice gives all of them: the difference between a
+    word's ends, divided by the power that its first letter had.
+    """
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for offset, part in _slices(data):
         inside = np.concatenate([[False], ~_IS_SPACE[part], [False]])
@@ -59,14 +74,11 @@ def hash_words(data: np.ndarray) -> Words:
         first, end = edges[::2], edges[1::2]
         if not len(first):
             continue
-        lengths = end - first
-        powers = np.full(int(lengths.max()), _FACTOR)
-        powers[0] = 1
-        powers = np.multiply.accumulate(powers)
-        # Only letters: word after word without the space between.
-        within = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        letters = _LETTERS[part[inside[1:-1]]] * powers[within]
-        hashes.append(mixed(np.add.reduceat(letters, np.cumsum(lengths) - lengths)))
+        # Slices are seldom longer than SLICE, so the powers are those at hand.
+        bits = max(len(part), SLICE).bit_length()
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_LETTERS[part] * _powers(_FACTOR, bits)[: len(part)], out=sums[1:])
+        hashes.append(mixed((sums[end] - sums[first]) * _powers(_INVERSE, bits)[first]))
         starts.append(first + offset)
     return Words(np.concatenate(hashes), np.concatenate(starts))
 
