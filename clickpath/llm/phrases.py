@@ -28,6 +28,7 @@ phrases.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,48 +59,58 @@ COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("a", pa.int
 
 
 class Unit:
-    """The phrases of some texts: a key for each occurrence, and where it stands."""
+    """The phrases of some texts.
+
+    They are made anew, one length after the other, whenever they are asked for:
+    a unit has four times as many phrases as words, too many to keep at hand.
+    """
 
     def __init__(self, texts: pa.Table, buckets: int):
         data, text_starts = joined(texts["text"].cast(pa.binary()).to_pylist())
         self.data = _PLAIN[data]
-        words = hash_words(self.data)
-        self.starts = np.append(words.starts, len(self.data))
-        piece = np.cumsum(self.data == ord("\n"), dtype=np.int64)[words.starts]
+        self.buckets = np.uint64(buckets)
+        self.words, starts = hash_words(self.data)
+        self.starts = np.append(starts, len(self.data))
+        self.piece = np.cumsum(self.data == ord("\n"), dtype=np.int32)[starts]
         self.langs = texts["lang"].to_pylist()
-        self.text = np.searchsorted(text_starts, words.starts, side="right") - 1
+        self.text = (np.searchsorted(text_starts, starts, side="right") - 1).astype(np.int32)
+
+    def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, the first word of every phrase and the phrase's hash."""
         salts = {
             lang: int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())
             for lang in set(self.langs)
         }
         salt = np.array([salts[lang] for lang in self.langs], np.uint64)
-        phrase = mixed(words.hashes ^ salt[self.text])
-        keys, first, length = [phrase], [np.arange(len(phrase))], [np.ones(len(phrase), np.int8)]
+        phrase = mixed(self.words ^ salt[self.text])
+        yield 1, np.arange(len(phrase)), phrase
         for more in range(1, LONGEST):
-            phrase = mixed(phrase[:-1] * _FACTOR + words.hashes[more:])
-            whole = np.flatnonzero(piece[more:] == piece[: len(phrase)])
-            keys.append(phrase[whole])
-            first.append(whole)
-            length.append(np.full(len(whole), more + 1, np.int8))
-        found = np.concatenate(keys)
-        # The upper half of the hash chooses the bucket, the lower half is the key there.
-        bucket = ((found >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-        self.keys = (bucket << np.uint64(32)) | (found & _LOW)
-        self.hashes = found
-        self.first = np.concatenate(first)
-        self.length = np.concatenate(length)
-
-    def phrase(self, occurrence: int) -> str:
-        start = self.first[occurrence]
-        end = start + self.length[occurrence]
-        return b" ".join(self.data[self.starts[start] : self.starts[end]].tobytes().split()).decode()
+            phrase = mixed(phrase[:-1] * _FACTOR + self.words[more:])
+            whole = np.flatnonzero(self.piece[more:] == self.piece[: len(phrase)])
+            yield more + 1, whole, phrase[whole]
+
+    def keys_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The upper half of a hash chooses the bucket, the lower half is the key there."""
+        keys = hashes >> np.uint64(32)
+        keys *= self.buckets
+        keys &= ~_LOW
+        keys |= hashes & _LOW
+        return keys
+
+    @property
+    def keys(self) -> np.ndarray:
+        """A key for each occurrence of a phrase."""
+        return np.concatenate([self.keys_of(hashes) for _, _, hashes in self.phrases()])
+
+    def phrase(self, first: int, length: int) -> str:
+        start, end = self.starts[first], self.starts[first + length]
+        return b" ".join(self.data[start:end].tobytes().split()).decode()
 
 
 def _among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Which of ``keys`` are ``wanted``."""
+    """Which of ``keys`` are ``wanted``, which is in order."""
     if not len(wanted):
         return np.zeros(len(keys), bool)
-    wanted = np.sort(wanted)
     return wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
 
 
@@ -118,10 +129,13 @@ def phrase_entries(units: DataFrame, buckets: int, support: int) -> DataFrame:
     width = np.min_scalar_type(support)
 
     def entries(texts: pa.Table) -> pa.Table:
-        keys, counts = np.unique(Unit(texts, buckets).keys, return_counts=True)
+        keys = Unit(texts, buckets).keys
         if not len(keys):
             return pa.Table.from_pylist([], ENTRIES)
-        counts = np.minimum(counts, support).astype(width)
+        keys.sort()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        counts = np.minimum(np.diff(starts, append=len(keys)), support).astype(width)
+        keys = keys[starts]
         low = (keys & _LOW).astype(np.uint32)
         names, starts = _by_bucket(keys)
         spans = list(zip(starts[:-1], starts[1:]))
@@ -147,19 +161,23 @@ def candidates(entries: DataFrame, support: int, shards: int) -> DataFrame:
     width = np.min_scalar_type(support)
 
     def frequent(bucket: pa.Table) -> pa.Table:
-        units = bucket["unit"].to_numpy()
+        shard = bucket["unit"].to_numpy() % shards
         keys = [np.frombuffer(blob, np.uint32) for blob in bucket["keys"].to_pylist()]
         counts = [np.frombuffer(blob, width) for blob in bucket["counts"].to_pylist()]
-        sizes = [len(k) for k in keys]
-        low = np.concatenate(keys)
-        in_shard = (np.repeat(units % shards, sizes).astype(np.uint64) << np.uint64(32)) | low
-        order = np.argsort(in_shard)
-        ordered = in_shard[order]
-        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        local = np.add.reduceat(np.concatenate(counts)[order].astype(np.int64), starts)
-        kept = np.isin(low, (ordered[starts][local >= lowered] & _LOW).astype(np.uint32))
-        ends = np.cumsum(sizes)
-        blobs = [low[e - n : e][kept[e - n : e]].tobytes() for e, n in zip(ends, sizes)]
+        found = [np.zeros(0, np.uint32)]
+        # One shard at a time, each phrase and its count as one number, which sorts in place.
+        for one in np.unique(shard):
+            rows = np.flatnonzero(shard == one)
+            packed = np.concatenate([keys[i] for i in rows]).astype(np.uint64)
+            packed <<= np.uint64(32)
+            packed |= np.concatenate([counts[i] for i in rows])
+            packed.sort()
+            low = (packed >> np.uint64(32)).astype(np.uint32)
+            packed &= _LOW
+            starts = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
+            found.append(low[starts[np.add.reduceat(packed, starts) >= lowered]])
+        wanted = np.unique(np.concatenate(found))
+        blobs = [k[_among(k, wanted)].tobytes() for k in keys]
         return pa.table([bucket["unit"], bucket["bucket"], pa.array(blobs, pa.binary())], RETURNS)
 
     return entries.groupBy("bucket").applyInArrow(frequent, "unit long, bucket long, keys binary")
@@ -186,20 +204,25 @@ def phrase_counts(docs: DataFrame, support: int = 30, shards: int = SHARDS) -> D
             np.frombuffer(blob, np.uint32).astype(np.uint64) | np.uint64(bucket << 32)
             for bucket, blob in zip(returned["bucket"].to_pylist(), returned["keys"].to_pylist())
         ]
-        # Different phrases may share a key, so occurrences are counted by their whole hash.
-        found = np.flatnonzero(_among(unit.keys, np.concatenate([np.zeros(0, np.uint64), *wanted])))
-        _, first, counts = np.unique(unit.hashes[found], return_index=True, return_counts=True)
-        first = found[first]
-        spoken = [unit.langs[unit.text[unit.first[i]]] for i in first]
+        wanted = np.sort(np.concatenate([np.zeros(0, np.uint64), *wanted]))
+        langs, phrases, counts = [], [], []
+        for length, first, hashes in unit.phrases():
+            # Different phrases may share a key, so occurrences are counted by their whole hash.
+            found = np.flatnonzero(_among(unit.keys_of(hashes), wanted))
+            _, places, times = np.unique(hashes[found], return_index=True, return_counts=True)
+            places = first[found[places]]
+            langs += [unit.langs[text] for text in unit.text[places]]
+            phrases += [unit.phrase(place, length) for place in places]
+            counts.append(times)
         totals: dict[str, int] = {}
         for text, words in enumerate(np.bincount(unit.text, minlength=len(unit.langs))):
             lang = unit.langs[text]
             totals[lang] = totals.get(lang, 0) + int(words)
         return pa.table(
             [
-                pa.array([*spoken, *totals], pa.string()),
-                pa.array([*(unit.phrase(i) for i in first), *[""] * len(totals)], pa.string()),
-                np.append(counts, list(totals.values())).astype(np.int64),
+                pa.array([*langs, *totals], pa.string()),
+                pa.array([*phrases, *[""] * len(totals)], pa.string()),
+                np.concatenate([*counts, list(totals.values())]).astype(np.int64),
             ],
             COUNTS,
         )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -95,6 +96,16 @@ def test_phrases_that_share_a_key_are_counted_apart(spark):
     assert found == {often: 20, "": 21}
 
 
+def test_a_unit_takes_little_memory_for_each_phrase():
+    texts = pa.table({"text": ["a bc def " * 1000] * 100, "lang": ["en"] * 100})
+    module.Unit(texts.slice(0, 1), 1)
+    tracemalloc.start()
+    keys = module.Unit(texts, 1).keys
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 32 * len(keys)
+
+
 def test_no_texts(spark):
     assert top_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
     assert top_phrases(spark.createDataFrame([(1, None, None, None, None, None)], SCHEMA)).count() == 0
