@@ -245,9 +245,13 @@ def _prefixes(
             for _, ids, lines in _grouped(batch):
                 if not len(lines):
                     continue
-                order = np.lexsort((lines.number, ids[lines.text]))
-                keys, first = np.unique(lines.keys()[order], return_index=True)
-                first = order[first]
+                keys, of_line = lines.keys(), ids[lines.text]
+                if (of_line[1:] >= of_line[:-1]).all():
+                    keys, first = np.unique(keys, return_index=True)
+                else:
+                    order = np.lexsort((lines.number, of_line))
+                    keys, first = np.unique(keys[order], return_index=True)
+                    first = order[first]
                 doc_ids = ids[lines.text[first]]
                 at = np.searchsorted(seen, keys)
                 known = np.append(seen, 0)[at] == keys
@@ -265,17 +269,19 @@ def _prefixes(
                 )
                 order, owner, place, prefix = ranked
                 # Parity bitmaps: each word flips one of 128 bits.
-                bit = (lines.words >> np.uint64(8)).astype(np.int64) & 127
-                one = np.left_shift(np.uint64(1), (bit & 63).astype(np.uint64))
-                low = np.bitwise_xor.reduceat(np.where(bit < 64, one, 0), lines.edges[:-1])
-                high = np.bitwise_xor.reduceat(np.where(bit < 64, 0, one), lines.edges[:-1])
+                bit = lines.words >> np.uint64(8)
+                one = np.uint64(1) << (bit & np.uint64(63))
+                both = np.bitwise_xor.reduceat(one, lines.edges[:-1])
+                one *= bit >> np.uint64(6) & np.uint64(1)
+                high = np.bitwise_xor.reduceat(one, lines.edges[:-1])
+                low = both ^ high
 
                 taken = prefix & fresh[owner]
                 if met is not None:
                     taken &= met[_slot(lines.words[order], _size_class(sizes)[owner])]
                 line = owner[taken]
                 columns = [
-                    (lines.words[order][taken] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32),
+                    lines.words[order[taken]].astype(np.uint32).view(np.int32),
                     ids[lines.text[line]],
                     lines.number[line].astype(np.int32),
                     sizes[line].astype(np.int32),
@@ -314,13 +320,31 @@ def _passes(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, threshold
 _COLUMNS = ["word", "doc_id", "line", "size", "place", "low", "high"]
 
 
+def _by_place(group: np.ndarray, doc_id: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """The order of lines by ``group`` (which rises), then by their place in the corpus."""
+    if not len(group):
+        return np.zeros(0, np.int64)
+    lowest, bits = doc_id.min(), int(line.max()).bit_length()
+    # As numbers of Python, since the difference may not fit 64 bits.
+    span = int(doc_id.max()) - int(lowest)
+    if span.bit_length() + bits < 64:
+        place = (doc_id - lowest).astype(np.uint64) << np.uint64(bits) | line.astype(np.uint64)
+        order = _order(group, place, span.bit_length() + bits)
+        if order is not None:
+            return order
+    return np.lexsort((line, doc_id, group))
+
+
 def _in_order(table: pa.Table, names: list[str]) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The lines of each word in the order of the corpus, and each one's position among them."""
+    """The lines of each word in the order of the corpus, and each one's position among them.
+
+    Lines of one word already stand together in ``table``.
+    """
     rows = {name: table[name].to_numpy() for name in names}
-    order = np.lexsort((rows["line"], rows["doc_id"], rows["word"]))
+    edges = bounds(rows["word"])
+    order = _by_place(np.repeat(np.arange(len(edges) - 1), np.diff(edges)), rows["doc_id"], rows["line"])
     rows = {name: column[order] for name, column in rows.items()}
     rows |= {name: rows[name].view(np.uint64) for name in ("low", "high")}
-    edges = bounds(rows["word"])
     return rows, np.arange(len(order)) - np.repeat(edges[:-1], np.diff(edges))
 
 

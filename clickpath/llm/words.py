@@ -14,8 +14,9 @@ import numpy as np
 SPACE = b" \t\n\v\f\r"
 # Texts are hashed in slices of about this many bytes, cut between words.
 SLICE = 1 << 17
+# How far to look for the end of a word at once.
+NEAR = 1 << 9
 
-_IS_SPACE = np.isin(np.arange(256), np.frombuffer(SPACE, np.uint8))
 _LETTERS = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64) * 2 + 1
 _LETTERS[ord("A") : ord("Z") + 1] = _LETTERS[ord("a") : ord("z") + 1]
 _FACTOR = 0x9E3779B97F4A7C15
@@ -38,16 +39,23 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def _in_word(data: np.ndarray) -> np.ndarray:
+    """Which bytes are not white space, which is a blank or one of the bytes 9 to 13."""
+    inside = data - np.uint8(9) > 4
+    inside &= data != 32
+    return inside
+
+
 def _slices(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     start = 0
     while start < len(data):
         end = start + SLICE
         while end < len(data):
-            spaces = np.flatnonzero(_IS_SPACE[data[end : end + SLICE]])
+            spaces = np.flatnonzero(~_in_word(data[end : end + NEAR]))
             if len(spaces):
                 end += int(spaces[0])
                 break
-            end += SLICE
+            end += NEAR
         yield start, data[start:end]
         start = end
 
@@ -69,7 +77,7 @@ def hash_words(data: np.ndarray) -> Words:
     """
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for offset, part in _slices(data):
-        inside = np.concatenate([[False], ~_IS_SPACE[part], [False]])
+        inside = np.concatenate([[False], _in_word(part), [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         first, end = edges[::2], edges[1::2]
         if not len(first):

@@ -15,3 +15,10 @@ def test_a_word_has_one_hash_wherever_it_stands():
     first, long, second, other, third = words.hashes
     assert first == second == third
     assert len({first, long, other}) == 3
+
+
+def test_all_white_space_ends_a_word_and_nothing_else_does():
+    data = np.array([n for byte in range(256) for n in (ord("a"), byte, ord("b"), ord(" "))], np.uint8)
+    starts = hash_words(data).starts
+    split = [byte for byte in range(256) if 4 * byte + 2 in starts]
+    assert split == [9, 10, 11, 12, 13, 32]
