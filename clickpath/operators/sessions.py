@@ -83,6 +83,7 @@ def assign_sessions(
     events: DataFrame,
     chunk_seconds: int = config.DEFAULT_CHUNK_SECONDS,
     with_position: bool = False,
+    opens: Column | None = None,
 ) -> DataFrame:
     """Add each event's session to :func:`used_events` rows.
 
@@ -92,7 +93,8 @@ def assign_sessions(
     openTime, openEventId), null before the first open.  Use
     :func:`with_open_attributes` to decode the open's campaign and channel.
     With ``with_position`` also adds ``position``, the event's 1-based place
-    in the user's order.
+    in the user's order.  ``opens`` says how many opens a row stands for, if an
+    open may stand for earlier ones too.
 
     The scan is split into time chunks of ``chunk_seconds`` per user, so a
     user with a huge history is processed by many tasks.
@@ -111,7 +113,7 @@ def assign_sessions(
         order=order_columns(),
         chunk=time_chunk("eventTime", chunk_seconds),
         sums={
-            "seq": F.col("isOpen").cast("long"),
+            "seq": F.col("isOpen").cast("long") if opens is None else opens,
             **({"position": F.lit(1).cast("long")} if with_position else {}),
         },
         lasts={"open": open_info},

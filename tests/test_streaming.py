@@ -210,3 +210,40 @@ def test_best_copies_of_a_partition(spark):
         [*((n, pa.string()) for n in names[:-1]), (names[-1], pa.timestamp("us"))])) for part in (rows[:2], rows[2:])]
     found = [tuple(r.values()) for b in keyed._best_copies(iter(batches)) for r in b.to_pylist()]
     assert sorted(found, key=repr) == sorted([rows[2], rows[3]], key=repr)
+
+
+def test_users_continue_from_earlier_arrivals(spark, tmp_path):
+    from clickpath.operators import projection
+
+    keep = ProjectionMaintainer(spark, f"{tmp_path}/work", f"{tmp_path}/table")
+    # Made-up events: "u" only goes on, "v" gets a late open, "w" is billed late, "x" buys before any open.
+    steps = [
+        ([open_("u", "o1", t("07:00:00"), 1, "A"), buy("u", "b1", t("07:10:00"), "1"),
+          open_("v", "p1", t("07:00:00"), 1, "A"), buy("v", "c1", t("07:30:00"), "2"),
+          open_("w", "q1", t("07:00:00"), 3, "C"), buy("w", "d1", t("07:10:00"), "3"),
+          buy("x", "e1", t("07:00:00"), "4")],
+         [(n, t("08:00:00"), 5.0, True) for n in ("1", "2", "4", "5")]),
+        ([buy("u", "b2", t("08:00:00"), "5"), open_("u", "o2", t("08:10:00"), 2, "B"),
+          open_("v", "p2", t("07:20:00"), 2, "B"), open_("x", "r1", t("09:00:00"), 4, "D")],
+         [("3", t("08:00:00"), 5.0, True)]),
+        ([buy("u", "b3", t("09:00:00"), "6"), buy("x", "e2", t("09:10:00"), "7")],
+         [(n, t("09:00:00"), 5.0, True) for n in ("6", "7")]),
+    ]
+    histories, landed = [], keep._landed
+
+    def spy(kind, schema, column, buckets, before=None):
+        if kind == "events":
+            histories.append(len(buckets))
+        return landed(kind, schema, column, buckets, before)
+
+    keep._landed = spy
+    for number, (events, bills) in enumerate(steps):
+        # The second time as after a restart, which must change nothing.
+        keep(_batch(spark, events, bills), number)
+        keep(_batch(spark, events, bills), number)
+    whole = projection.purchase_projection(
+        clicks(spark, [e for events, _ in steps for e in events]), billing(spark, [b for _, bills in steps for b in bills])
+    )
+    assert _rows(keep.read_table().select(*whole.columns)) == _rows(whole)
+    # Only "v" and "w" were scanned from their first event on.
+    assert histories == [0, 2, 0]
